@@ -9,11 +9,19 @@ back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmart.operators import rollup
+from obsmart.functions import conform
+from obsmart.functions.time import column_utc_date
+from obsmart.operators import dimensions, quality, rollup
+from obsmart.operators import runs as runs_ops
+from obsmart.plans import models
+from obsmart.schemas import FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
 from obsmart.session import new_run_dir
-from obsmart.sinks.tables import overwrite_table
+from obsmart.sinks.tables import append_by_name, append_fact, overwrite_table, read_fact
+from obsmart.sources import json_records, seed
 from obsmart.sources.tables import read_table, scan_locations, scan_table
 
 
@@ -25,6 +33,14 @@ def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "location_dim")
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_table(spark, data_dir, "landed_readings")
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_table(spark, data_dir, "ingest_runs")
+
+
 # Scans
 
 
@@ -83,3 +99,284 @@ def daily_condition_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_country_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly country figures with per-country and overall subtotals."""
     return rollup.monthly_country_summary(_fact(spark, data_dir), _locations(spark, data_dir))
+
+
+# Quality checks
+
+
+def not_null_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for every column of the fact and location tables."""
+    fact, locs = _fact(spark, data_dir), _locations(spark, data_dir)
+    return quality.not_null_report(
+        {"weather_fact": (fact, FACT_COLUMNS), "location_dim": (locs, LOCATION_COLUMNS)}
+    )
+
+
+def primary_key_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL keys of the location and condition dimensions."""
+    return quality.primary_key_check(
+        {
+            "location_dim": (_locations(spark, data_dir), "location_id"),
+            "weather_condition_dim": (scan_table(spark, data_dir, "weather_condition_dim"), "condition_id"),
+        }
+    )
+
+
+FRESHNESS_AS_OF = dt.datetime(2026, 1, 2, 0, 0)
+
+
+def source_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of the newest reading of the fact and of the landings, classed 24 h / 48 h."""
+    return quality.source_freshness(
+        {
+            "weather_fact": (_fact(spark, data_dir), "validdate"),
+            "landed_readings": (_landed(spark, data_dir), "validdate"),
+        },
+        as_of=FRESHNESS_AS_OF,
+        warn_after_hours=24.0,
+        error_after_hours=48.0,
+    )
+
+
+def duplicate_hours_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-hours held more than once and whether the copies agree."""
+    return quality.duplicate_hours_report(_fact(spark, data_dir))
+
+
+def duplicate_location_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places entered more than once under different ids."""
+    return quality.duplicate_location_report(_locations(spark, data_dir))
+
+
+def unknown_location_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact location ids missing from the location dimension."""
+    return quality.unknown_location_report(_fact(spark, data_dir), _locations(spark, data_dir))
+
+
+def unmapped_condition_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition codes in readings without a label."""
+    conditions = scan_table(spark, data_dir, "weather_condition_dim")
+    return quality.unmapped_condition_codes(_fact(spark, data_dir), conditions)
+
+
+def quarantine_bad_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean readings and quarantined readings (with reason) to two tables.
+
+    Returns the quarantine table as stored.
+    """
+    clean, bad = quality.split_bad_readings(_fact(spark, data_dir))
+    run = new_run_dir(spark, "quarantine")
+    overwrite_table(clean, f"{run}/weather_fact_clean")
+    overwrite_table(bad, f"{run}/weather_fact_quarantine")
+    return spark.read.parquet(f"{run}/weather_fact_quarantine")
+
+
+def hourly_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with readings per location and UTC day."""
+    return quality.hourly_coverage(_fact(spark, data_dir))
+
+
+def batch_retry_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed batches that arrived more than once."""
+    return quality.batch_retry_report(_landed(spark, data_dir))
+
+
+def load_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations found, rows fetched and rows loadable per landed batch."""
+    return quality.load_metrics(_landed(spark, data_dir))
+
+
+def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per batch that landed more than two days after their hour."""
+    return quality.late_arrival_report(_landed(spark, data_dir))
+
+
+def run_model_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared not-null tests of the two base models and the daily summary."""
+    fact, locs = _fact(spark, data_dir), _locations(spark, data_dir)
+    summary = rollup.daily_summary(fact, locs)
+    return quality.not_null_report(
+        {
+            "staging_weather_fact_base": (fact, ("validdate", "lat", "lon")),
+            "base_prod_weather_fact": (fact, ("validdate", "lat", "lon")),
+            "ops_staging_weather_daily": (summary, ("location_id", "observation_date")),
+        },
+        label="model",
+    )
+
+
+# Dimensions and calendars
+
+
+def row_number_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free zero-based index of location rows."""
+    return dimensions.row_number_index(_locations(spark, data_dir))
+
+
+def surrogate_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys 1..n for the distinct (city, address) places."""
+    return dimensions.surrogate_key(_locations(spark, data_dir))
+
+
+def calendar_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar attributes of every date with readings."""
+    return dimensions.calendar_parts(_fact(spark, data_dir))
+
+
+def weekend_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend and weekday dates per month with readings."""
+    return dimensions.weekend_days(_fact(spark, data_dir))
+
+
+def date_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension over the span of dates with readings."""
+    return dimensions.date_dim_for_readings(_fact(spark, data_dir))
+
+
+DATE_BOUND = "2024-12-31"
+
+
+def filter_date_bound_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows dated on or before the inclusive bound."""
+    return dimensions.filter_date_bound(_fact(spark, data_dir), DATE_BOUND)
+
+
+def run_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar attributes of each run's window-end date."""
+    return dimensions.run_calendar(_runs(spark, data_dir))
+
+
+def load_store_seed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the seed into the stores table and a table of rejected lines.
+
+    Returns the stores table as stored.
+    """
+    lines = read_table(spark, data_dir, "store_seed")
+    parsed = seed.parse_seed_lines(lines)
+    run = new_run_dir(spark, "store_seed")
+    overwrite_table(parsed.where("status = 'row'").select("line_no", *STORE_COLUMNS), f"{run}/stores")
+    overwrite_table(parsed.where("status = 'rejected'").select("line_no", "reason"), f"{run}/stores_rejected")
+    return spark.read.parquet(f"{run}/stores")
+
+
+def _location_copy(spark: SparkSession, data_dir: str, label: str) -> str:
+    path = new_run_dir(spark, label) + "/location_dim"
+    overwrite_table(_locations(spark, data_dir), path)
+    return path
+
+
+def insert_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert every seed row into the location table with generated ids; return them."""
+    path = _location_copy(spark, data_dir, "insert_columns")
+    current = spark.read.parquet(path)
+    rows = seed.seed_rows(read_table(spark, data_dir, "store_seed"))
+    inserted = dimensions.insert_columns(rows, current)
+    append_by_name(spark, inserted, path)
+    return inserted
+
+
+def load_location_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add unseen seed places to the location table with new ids; return them."""
+    path = _location_copy(spark, data_dir, "load_location_dim")
+    current = spark.read.parquet(path)
+    rows = seed.seed_rows(read_table(spark, data_dir, "store_seed"))
+    inserted = dimensions.load_location_dim(rows, current)
+    append_by_name(spark, inserted, path)
+    return inserted
+
+
+# Runs and windows
+
+
+def trailing_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch window of each run."""
+    return runs_ops.run_windows(_runs(spark, data_dir))
+
+
+def hourly_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 hourly instants each run requests."""
+    return runs_ops.run_hourly_grid(_runs(spark, data_dir))
+
+
+def fetch_request_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider request of the hourly fetch runs."""
+    return runs_ops.fetch_request_plan(_runs(spark, data_dir), _locations(spark, data_dir))
+
+
+def missed_run_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a successful run per job and target."""
+    return runs_ops.missed_run_days(_runs(spark, data_dir))
+
+
+# Conforming landed batches
+
+
+def select_required_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten required columns of the landed batches."""
+    return conform.select_required(_landed(spark, data_dir))
+
+
+def rename_parameters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed batches with parameter and other column names upper-cased."""
+    return conform.rename_parameters(_landed(spark, data_dir))
+
+
+def uppercase_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location table with upper-case column names."""
+    return conform.uppercase_columns(_locations(spark, data_dir))
+
+
+def enforce_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed batches conformed to fact types; fails on a NULL time or coordinate."""
+    return conform.enforce_schema(_landed(spark, data_dir))
+
+
+def union_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows and conformed landed rows together, matched by column name."""
+    landed = conform.conform_landed(_landed(spark, data_dir), keep=("batch_id", "fetched_at"))
+    return _fact(spark, data_dir).unionByName(landed, allowMissingColumns=True)
+
+
+def to_observation_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC calendar date of each landed reading."""
+    landed = _landed(spark, data_dir)
+    return landed.select("batch_id", "validdate", column_utc_date(landed, "validdate").alias("observation_date"))
+
+
+# Sinks
+
+
+def append_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the conformed landed batches to a fact table and return the table.
+
+    The fact table starts as a copy of the source fact in a fresh run
+    folder (the source folder is read-only); the landed rows are then
+    appended by column name into its date partitions.
+    """
+    path = new_run_dir(spark, "append_fact") + "/weather_fact"
+    append_fact(spark, _fact(spark, data_dir), path)
+    append_fact(spark, conform.enforce_schema(_landed(spark, data_dir)), path)
+    return read_fact(spark, path).select(*FACT_COLUMNS)
+
+
+def overwrite_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the base model over its table twice; the table holds one copy."""
+    path = new_run_dir(spark, "overwrite_table") + "/staging_weather_fact_base"
+    for _ in range(2):
+        overwrite_table(_fact(spark, data_dir).select(*FACT_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
+def write_json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact as JSON lines and return the lines as stored."""
+    path = new_run_dir(spark, "json_records") + "/weather_fact_json"
+    records = json_records.fact_to_json_records(_fact(spark, data_dir))
+    records.write.mode("overwrite").text(path)
+    return spark.read.text(path).withColumnRenamed("value", "json")
+
+
+def refresh_models_job(spark: SparkSession, data_dir: str, namespace: str = "staging") -> DataFrame:
+    """Rebuild both base tables and then the daily summary in ``namespace``."""
+    root = new_run_dir(spark, "models")
+    models.refresh_models(spark, _fact(spark, data_dir), _locations(spark, data_dir), root, namespace)
+    return spark.read.parquet(models.model_path(root, namespace, "ops_staging_weather_daily"))
