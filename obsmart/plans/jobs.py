@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.functions import conform
 from obsmart.functions.time import column_utc_date
-from obsmart.operators import dimensions, quality, rollup
+from obsmart.operators import dimensions, merge, quality, rollup, series, sketches, spatial
 from obsmart.operators import runs as runs_ops
 from obsmart.plans import models
 from obsmart.schemas import FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
 from obsmart.session import new_run_dir
 from obsmart.sinks.tables import append_by_name, append_fact, overwrite_table, read_fact
 from obsmart.sources import json_records, seed
-from obsmart.sources.tables import read_table, scan_locations, scan_table
+from obsmart.sources.tables import read_table, scan_locations, scan_table, table_path
+from obsmart.streaming import jobs as streams
+from obsmart.streaming.landing import landed_stream
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,3 +382,131 @@ def refresh_models_job(spark: SparkSession, data_dir: str, namespace: str = "sta
     root = new_run_dir(spark, "models")
     models.refresh_models(spark, _fact(spark, data_dir), _locations(spark, data_dir), root, namespace)
     return spark.read.parquet(models.model_path(root, namespace, "ops_staging_weather_daily"))
+
+
+# Sketches
+
+
+def approx_daily_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reporting locations per UTC day."""
+    return sketches.approx_daily_locations(_fact(spark, data_dir))
+
+
+def approx_temperature_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile temperature per location and month."""
+    return sketches.approx_temperature_quantiles(_fact(spark, data_dir))
+
+
+def heavy_hitter_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations holding at least 1 % of all readings."""
+    return sketches.heavy_hitter_locations(_fact(spark, data_dir))
+
+
+# Series
+
+
+def wet_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive wet hours per location."""
+    return series.wet_spells(_fact(spark, data_dir))
+
+
+def fill_hourly_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature series with gaps filled by linear interpolation."""
+    return series.fill_hourly_gaps(_fact(spark, data_dir))
+
+
+def temperature_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their location-month mean."""
+    return series.temperature_anomalies(_fact(spark, data_dir))
+
+
+# Spatial
+
+
+def location_proximity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of locations chained by neighbours under one kilometre apart."""
+    return spatial.location_proximity_clusters(_locations(spark, data_dir))
+
+
+def stores_nearest_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest fetchable location for each store of the seed."""
+    stores = seed.seed_rows(read_table(spark, data_dir, "store_seed"))
+    return spatial.nearest_location(stores, _locations(spark, data_dir))
+
+
+# Merges
+
+
+def upsert_hourly_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all landed batches into a current-readings table keyed by location and hour."""
+    table = merge.VersionedTable(spark, new_run_dir(spark, "current_readings"))
+    return merge.upsert_hourly_readings(table, _landed(spark, data_dir))
+
+
+def forecast_revision_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions of stored location-hours by later landings."""
+    return merge.forecast_revision_report(_landed(spark, data_dir))
+
+
+# Streaming
+
+
+def _landing_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed-readings table: its folder, or its file inside ``data_dir``."""
+    path = table_path(data_dir, "landed_readings")
+    if path.endswith(".parquet") and not _is_dir(path):
+        return landed_stream(spark, data_dir, file_glob=path.rsplit("/", 1)[-1])
+    return landed_stream(spark, path)
+
+
+def _is_dir(path: str) -> bool:
+    import os
+
+    return os.path.isdir(path.removeprefix("file:"))
+
+
+def incremental_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed batches into a fresh fact table exactly once; return the table."""
+    run = new_run_dir(spark, "incremental_ingest")
+    streams.incremental_ingest(_landing_source(spark, data_dir), f"{run}/weather_fact", f"{run}/_checkpoint")
+    return streams.read_ingested_fact(spark, f"{run}/weather_fact")
+
+
+def streaming_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed batches into a continuously updated daily summary; return it."""
+    run = new_run_dir(spark, "streaming_daily_summary")
+    path = f"{run}/ops_staging_weather_daily"
+    streams.streaming_daily_summary(
+        _landing_source(spark, data_dir), _locations(spark, data_dir), path, f"{run}/_checkpoint"
+    )
+    return spark.read.parquet(path).select(*rollup.DAILY_SUMMARY_COLUMNS)
+
+
+def streaming_dedup_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed batches, passing each location-hour once; return what passed."""
+    run = new_run_dir(spark, "streaming_dedup")
+    path = f"{run}/readings_first_landing"
+    streams.streaming_dedup_readings(_landing_source(spark, data_dir), path, f"{run}/_checkpoint")
+    return streams.read_epoch_table(spark, path, streams.DEDUP_COLUMNS)
+
+
+def streaming_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed batches, routing late rows to their own table; return the late rows."""
+    run = new_run_dir(spark, "streaming_late_rows")
+    streams.streaming_late_rows(
+        _landing_source(spark, data_dir),
+        f"{run}/late_readings",
+        f"{run}/weather_fact",
+        f"{run}/_progress",
+        f"{run}/_checkpoint",
+    )
+    return streams.read_epoch_table(
+        spark, f"{run}/late_readings", ("batch_id", "location_id", "validdate", "fetched_at", "lag_hours")
+    )
+
+
+def streaming_arrival_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed batches and count arrivals per hour; return the counts."""
+    run = new_run_dir(spark, "streaming_arrivals")
+    streams.streaming_arrival_counts(_landing_source(spark, data_dir), f"{run}/arrival_pairs", f"{run}/_checkpoint")
+    return streams.arrival_counts(spark.read.parquet(f"{run}/arrival_pairs"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsmart.functions.time import column_utc_date
+from obsmart.session import ensure_checkpoint_dir
 
 FACT_PARTITION = "observation_date"
 
@@ -92,3 +93,34 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def is_empty_batch(df: DataFrame) -> bool:
     """True when a batch holds no rows (reads at most one row)."""
     return df.isEmpty()
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_col: str,
+) -> None:
+    """Replace the rows of ``keys`` present in ``updates``, rewriting only their partitions.
+
+    Existing rows of the touched partitions whose key is not updated are
+    kept. The merged partitions are checkpointed before the write, so the
+    dynamic partition overwrite never reads the files it replaces, and
+    repeating the same update gives the same table.
+    """
+    ensure_checkpoint_dir(spark)
+    schema = existing_schema(spark, path)
+    merged = updates
+    if schema is not None:
+        touched = updates.select(partition_col).distinct()
+        current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
+        kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
