@@ -128,3 +128,48 @@ def validate_keys(conformed: DataFrame) -> None:
 def fact_projection(df: DataFrame) -> DataFrame:
     """The ten fact columns, in table order."""
     return df.select(*FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB). NaN is recognised through its text form because
+# DuckDB may fold isnan() using Parquet statistics, which leave NaN out.
+
+
+def _nan_null_sql(c: str) -> str:
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END"
+
+
+CONFORMED_LANDED_SQL = (
+    "SELECT location_id, timezone('UTC', validdate) AS validdate, lat, lon, "
+    + ", ".join(f"{_nan_null_sql(m)} AS {m}" for m in MEASURES)
+    + f", TRY_CAST(trunc({_nan_null_sql(SYMBOL)}) AS INTEGER) AS {SYMBOL}"
+    + "{extra} FROM landed_readings"
+)
+
+ENFORCE_SCHEMA_SQL = CONFORMED_LANDED_SQL.format(extra="")
+
+APPEND_FACT_SQL = "SELECT * FROM weather_fact UNION ALL " + ENFORCE_SCHEMA_SQL
+
+UNION_BATCHES_SQL = (
+    "SELECT *, CAST(NULL AS BIGINT) AS batch_id, CAST(NULL AS TIMESTAMPTZ) AS fetched_at "
+    "FROM weather_fact UNION ALL " + CONFORMED_LANDED_SQL.format(extra=", batch_id, fetched_at")
+)
+
+SELECT_REQUIRED_SQL = "SELECT " + ", ".join(REQUIRED_LANDED_COLUMNS) + " FROM landed_readings"
+
+RENAME_PARAMETERS_SQL = (
+    "SELECT batch_id AS BATCH_ID, fetched_at AS FETCHED_AT, lat AS LAT, lon AS LON, "
+    "validdate AS VALIDDATE, t_2m_c AS T_2M_C, msl_pressure_hpa AS MSL_PRESSURE_HPA, "
+    "precip_1h_mm AS PRECIP_1H_MM, wind_speed_10m_ms AS WIND_SPEED_10M_MS, "
+    "wind_dir_10m_d AS WIND_DIR_10M_D, weather_symbol_1h_idx AS WEATHER_SYMBOL_1H_IDX, "
+    "location_id AS LOCATION_ID FROM landed_readings"
+)
+
+UPPERCASE_COLUMNS_SQL = (
+    "SELECT location_id AS LOCATION_ID, city AS CITY, address AS ADDRESS, latitude AS LATITUDE, "
+    "longitude AS LONGITUDE, country AS COUNTRY FROM location_dim"
+)
+
+TO_OBSERVATION_DATE_SQL = (
+    "SELECT batch_id, validdate, CAST(timezone('UTC', validdate) AS DATE) AS observation_date "
+    "FROM landed_readings"
+)

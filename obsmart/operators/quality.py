@@ -381,15 +381,33 @@ SELECT * FROM (
   SELECT *, CASE
     WHEN location_id IS NULL THEN 'null_location'
     WHEN lat IS NULL OR lon IS NULL THEN 'null_coordinate'
-    WHEN t_2m_c = -999 OR isnan(t_2m_c) OR msl_pressure_hpa = -999 OR isnan(msl_pressure_hpa)
-      OR precip_1h_mm = -999 OR isnan(precip_1h_mm)
-      OR wind_speed_10m_ms = -999 OR isnan(wind_speed_10m_ms)
-      OR wind_dir_10m_d = -999 OR isnan(wind_dir_10m_d)
-      OR weather_symbol_1h_idx = -999 THEN 'invalid_value' END AS reason
+    WHEN t_2m_c = -999 OR msl_pressure_hpa = -999 OR precip_1h_mm = -999
+      OR wind_speed_10m_ms = -999 OR wind_dir_10m_d = -999 OR weather_symbol_1h_idx = -999
+      OR lower(CAST(t_2m_c AS VARCHAR)) = 'nan' OR lower(CAST(msl_pressure_hpa AS VARCHAR)) = 'nan'
+      OR lower(CAST(precip_1h_mm AS VARCHAR)) = 'nan'
+      OR lower(CAST(wind_speed_10m_ms AS VARCHAR)) = 'nan'
+      OR lower(CAST(wind_dir_10m_d AS VARCHAR)) = 'nan' THEN 'invalid_value' END AS reason
   FROM weather_fact)
 WHERE reason IS NOT NULL
 """
 
+RUN_MODEL_TESTS_SQL = """
+WITH s AS (
+  SELECT a.location_id, a.observation_date
+  FROM (SELECT location_id, CAST(validdate AS DATE) AS observation_date FROM weather_fact
+        GROUP BY 1, 2) a
+  LEFT JOIN location_dim l ON a.location_id = l.location_id)
+SELECT m AS model, c AS column_name, n AS null_count, n = 0 AS passed FROM (
+  SELECT 'staging_weather_fact_base' AS m, 'validdate' AS c, count(*) - count(validdate) AS n FROM weather_fact
+  UNION ALL SELECT 'staging_weather_fact_base', 'lat', count(*) - count(lat) FROM weather_fact
+  UNION ALL SELECT 'staging_weather_fact_base', 'lon', count(*) - count(lon) FROM weather_fact
+  UNION ALL SELECT 'base_prod_weather_fact', 'validdate', count(*) - count(validdate) FROM weather_fact
+  UNION ALL SELECT 'base_prod_weather_fact', 'lat', count(*) - count(lat) FROM weather_fact
+  UNION ALL SELECT 'base_prod_weather_fact', 'lon', count(*) - count(lon) FROM weather_fact
+  UNION ALL SELECT 'ops_staging_weather_daily', 'location_id', count(*) - count(location_id) FROM s
+  UNION ALL SELECT 'ops_staging_weather_daily', 'observation_date', count(*) - count(observation_date) FROM s)
+"""
+
 HOURLY_COVERAGE_SQL = """
 SELECT location_id, CAST(validdate AS DATE) AS observation_date,
        CAST(count(DISTINCT validdate) AS INTEGER) AS hours_present,

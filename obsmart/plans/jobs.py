@@ -17,7 +17,7 @@ from obsmart.functions import conform
 from obsmart.functions.time import column_utc_date
 from obsmart.operators import dimensions, merge, quality, rollup, series, sketches, spatial
 from obsmart.operators import runs as runs_ops
-from obsmart.plans import models
+from obsmart.plans import ingest, models
 from obsmart.schemas import FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
 from obsmart.session import new_run_dir
 from obsmart.sinks.tables import append_by_name, append_fact, overwrite_table, read_fact
@@ -510,3 +510,17 @@ def streaming_arrival_counts_job(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "streaming_arrivals")
     streams.streaming_arrival_counts(_landing_source(spark, data_dir), f"{run}/arrival_pairs", f"{run}/_checkpoint")
     return streams.arrival_counts(spark.read.parquet(f"{run}/arrival_pairs"))
+
+
+# Point hand-off
+
+
+def read_json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the JSON point batches handed over by the point fetch."""
+    return ingest.read_json_records(read_table(spark, data_dir, "point_batches"))
+
+
+def ingest_raw_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the point batches' rows under raw names into a created-or-appended raw table."""
+    raw_table = new_run_dir(spark, "raw_points") + "/weather_raw"
+    return ingest.ingest_raw_points(spark, read_table(spark, data_dir, "point_batches"), raw_table)

@@ -124,3 +124,17 @@ def upsert_partitions(
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def append_unless_empty(
+    spark: SparkSession, batch: DataFrame, path: str, partition_by: Sequence[str] = ()
+) -> bool:
+    """Append a batch by column name; an empty batch writes nothing and is not an error.
+
+    Returns whether anything was appended. The emptiness check reads at
+    most one row.
+    """
+    if batch.isEmpty():
+        return False
+    append_by_name(spark, batch, path, partition_by)
+    return True
