@@ -6,6 +6,8 @@ so a job run from a driver in another zone still rolls readings up by UTC day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,15 @@ from pyspark.sql import types as T
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def wall_time_literal(value: dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal holding exactly this wall-clock time.
+
+    ``F.lit(datetime)`` makes a zoned literal, whose cast to wall-clock time
+    depends on the session zone; parsing the text form does not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def utc_wall_time(col: Column | str, dtype: T.DataType) -> Column:
     """UTC wall time (``TIMESTAMP_NTZ``) of a timestamp column.
 
@@ -79,19 +90,27 @@ def calendar_columns(d: Column) -> dict[str, Column]:
     }
 
 
-def _micros_diff(later: Column, earlier: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+def _ntz_micros(c: Column) -> Column:
+    # Built from the wall-clock parts, which never consult the session zone
+    # (timestamp_diff on wall-clock values does, and drifts across DST).
+    day = F.unix_date(F.to_date(c)).cast("long")
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later``; both UTC wall times."""
-    return _micros_diff(later, earlier) / F.lit(3_600_000_000.0)
+    return (_ntz_micros(later) - _ntz_micros(earlier)) / F.lit(3_600_000_000.0)
 
 
 def ntz_epoch_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a UTC wall-clock timestamp."""
     col = F.col(c) if isinstance(c, str) else c
-    return _micros_diff(col, F.expr(_EPOCH_NTZ))
+    return _ntz_micros(col)
 
 
 def ntz_epoch_millis(c: Column | str) -> Column:

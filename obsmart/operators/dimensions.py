@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsmart.functions.time import calendar_columns, column_utc_date, floor_hour
+from obsmart.functions.time import calendar_columns, column_utc_date, floor_hour, wall_time_literal
 from obsmart.operators.quality import trim_space
 from obsmart.session import ensure_checkpoint_dir
 
@@ -185,7 +185,7 @@ def filter_date_bound(df: DataFrame, bound: str, column: str = "validdate") -> D
         return df.where(F.col(column) <= F.lit(limit))
     nxt = dt.datetime.combine(limit + dt.timedelta(days=1), dt.time())
     if dtype == "timestamp_ntz":
-        return df.where(F.col(column) < F.lit(nxt).cast("timestamp_ntz"))
+        return df.where(F.col(column) < wall_time_literal(nxt))
     return df.where(column_utc_date(df, column) <= F.lit(limit))
 
 

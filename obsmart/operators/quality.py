@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.conform import nan_to_null
-from obsmart.functions.time import column_utc_date, column_utc_wall_time, hours_between
+from obsmart.functions.time import column_utc_date, column_utc_wall_time, hours_between, wall_time_literal
 from obsmart.schemas import INVALID_SENTINEL, MEASURES, SYMBOL
 
 # --- not-null checks -------------------------------------------------------
@@ -92,7 +92,7 @@ def source_freshness(
     ``status`` is 'error' beyond ``error_after_hours``, 'warn' beyond
     ``warn_after_hours``, else 'pass'; an empty source is an error.
     """
-    ref = F.lit(as_of).cast("timestamp_ntz")
+    ref = wall_time_literal(as_of)
     parts = []
     for name, (df, col) in sources.items():
         newest = df.agg(F.max(column_utc_wall_time(df, col)).alias("newest"))

@@ -70,9 +70,8 @@ def fill_hourly_gaps(fact: DataFrame) -> DataFrame:
         F.lead("validdate").over(w).alias("next_at"),
         F.lead("v").over(w).alias("next_v"),
     )
-    gap = F.coalesce(
-        (F.timestamp_diff("HOUR", F.col("validdate"), F.col("next_at"))).cast("int"), F.lit(1)
-    )
+    hours_to_next = (ntz_epoch_micros("next_at") - ntz_epoch_micros("validdate")) / F.lit(_HOUR_MICROS)
+    gap = F.coalesce(F.floor(hours_to_next).cast("int"), F.lit(1))
     steps = spans.select(
         "location_id",
         "validdate",

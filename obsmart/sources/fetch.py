@@ -69,10 +69,16 @@ def _fetch_partition(
     model: str,
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     columns = [f.name for f in fetched_schema(parameters).fields]
+    dtypes = {c: "float64" for c in columns}
+    dtypes.update(location_id="Int64", validdate="datetime64[ns]", error="object")
+
+    def typed(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame[columns].astype(dtypes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
+            failures = []
             for row in batch.itertuples(index=False):
                 point = pd.DataFrame({"location_id": [row.location_id], "lat": [row.lat], "lon": [row.lon]})
                 try:
@@ -82,16 +88,16 @@ def _fetch_partition(
                     missing = [c for c in columns if c not in got.columns]
                     if missing:
                         raise KeyError(f"provider result lacks {missing}")
-                    out.append(got[columns])
+                    out.append(typed(got))
                 except Exception as exc:
-                    failed = {c: [None] for c in columns}
-                    failed.update(location_id=[row.location_id], lat=[row.lat], lon=[row.lon])
-                    failed["error"] = [f"{type(exc).__name__}: {exc}"]
-                    out.append(pd.DataFrame(failed, columns=columns))
+                    failures.append(
+                        {"location_id": row.location_id, "lat": row.lat, "lon": row.lon,
+                         "error": f"{type(exc).__name__}: {exc}"}
+                    )
+            if failures:
+                out.append(typed(pd.DataFrame(failures).reindex(columns=columns)))
             if out:
-                frame = pd.concat(out, ignore_index=True)
-                frame["validdate"] = pd.to_datetime(frame["validdate"])
-                yield frame
+                yield pd.concat(out, ignore_index=True)
 
     return run
 
