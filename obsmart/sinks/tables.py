@@ -64,10 +64,25 @@ def append_by_name(
     out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def by_date_ranges(df: DataFrame, date_col: str, *then: str) -> DataFrame:
+    """Range-partition rows by date (then the given keys) before a partitioned write.
+
+    Each task then holds a contiguous run of dates, so it writes one file per
+    date it covers instead of one per date in the whole batch, while a large
+    date still spreads over several tasks by the following keys. The range
+    count is the session's shuffle-partition setting, stated explicitly so
+    adaptive execution does not fold the ranges into a few tasks that would
+    each write hundreds of date folders one after another.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in then])
+
+
 def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str) -> None:
     """Append readings to the fact table, partitioned by UTC date of ``validdate``."""
     with_day = fact_rows.withColumn(FACT_PARTITION, column_utc_date(fact_rows, "validdate"))
-    append_by_name(spark, with_day, path, partition_by=(FACT_PARTITION,))
+    ranged = by_date_ranges(with_day, FACT_PARTITION, "location_id", "validdate")
+    append_by_name(spark, ranged, path, partition_by=(FACT_PARTITION,))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -117,7 +132,7 @@ def upsert_partitions(
         current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
         kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    merged = merged.checkpoint(eager=True)
+    merged = by_date_ranges(merged, partition_col, *keys).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

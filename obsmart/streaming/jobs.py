@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.conform import conform_landed, missing_key_filter
 from obsmart.operators.rollup import DAY_KEYS, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
-from obsmart.sinks.tables import FACT_PARTITION, existing_schema, upsert_partitions
+from obsmart.sinks.tables import FACT_PARTITION, by_date_ranges, existing_schema, upsert_partitions
 from obsmart.streaming.landing import run_to_completion
 
 REFUSED = "micro-batch refused: a row has NULL validdate, lat or lon"
@@ -39,6 +39,8 @@ def incremental_ingest(stream: DataFrame, fact_path: str, checkpoint: str) -> No
     """
     conformed = _guard_keys(conform_landed(stream))
     out = conformed.withColumn(FACT_PARTITION, F.to_date("validdate"))
+    # A backlog micro-batch can span many dates; date ranges keep files per date few.
+    out = by_date_ranges(out, FACT_PARTITION, "location_id", "validdate")
     query = (
         out.writeStream.format("parquet")
         .outputMode("append")
