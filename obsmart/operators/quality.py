@@ -194,6 +194,23 @@ def unmapped_condition_codes(fact: DataFrame, conditions: DataFrame) -> DataFram
     )
 
 
+def duplicate_condition_codes(conditions: DataFrame) -> DataFrame:
+    """Condition codes listed more than once, with every label they carry.
+
+    A code entered twice (say with a trailing space or different case) makes
+    any join on the code double its readings.
+    """
+    return (
+        conditions.groupBy("symbol_code")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.array_sort(F.collect_list("main_condition")).alias("labels"),
+        )
+        .where(F.col("entries") > 1)
+        .select(F.col("symbol_code").cast("int"), F.col("entries").cast("long"), "labels")
+    )
+
+
 # --- quarantine ------------------------------------------------------------
 
 
@@ -449,3 +466,8 @@ SELECT city_norm, address_norm, count(DISTINCT location_id) AS id_count, count(*
        list_sort(list(DISTINCT location_id)) AS ids
 FROM n GROUP BY 1, 2 HAVING count(DISTINCT location_id) >= 2
 """
+
+DUPLICATE_CONDITION_CODES_SQL = """
+SELECT symbol_code, count(*) AS entries, list_sort(list(main_condition)) AS labels
+FROM weather_condition_dim GROUP BY symbol_code HAVING count(*) > 1
+"""

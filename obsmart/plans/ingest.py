@@ -146,3 +146,10 @@ SELECT batch_id, run_at, r.lat AS lat, r.lon AS lon,
        r."wind_speed_10m:ms" AS "wind_speed_10m:ms"
 FROM u
 """
+
+POINT_BATCH_REJECTS_SQL = """
+SELECT batch_id, run_at FROM point_batches
+WHERE try(from_json(payload, '[{"lat":"DOUBLE","lon":"DOUBLE","validdate":"BIGINT",
+                                "t_2m:C":"DOUBLE","precip_1h:mm":"DOUBLE",
+                                "wind_speed_10m:ms":"DOUBLE"}]')) IS NULL
+"""

@@ -524,3 +524,13 @@ def ingest_raw_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the point batches' rows under raw names into a created-or-appended raw table."""
     raw_table = new_run_dir(spark, "raw_points") + "/weather_raw"
     return ingest.ingest_raw_points(spark, read_table(spark, data_dir, "point_batches"), raw_table)
+
+
+def point_batch_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point hand-off batches whose payload is not a valid JSON array of records."""
+    return json_records.invalid_point_batches(read_table(spark, data_dir, "point_batches"))
+
+
+def duplicate_condition_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition codes entered more than once in the condition dimension."""
+    return quality.duplicate_condition_codes(scan_table(spark, data_dir, "weather_condition_dim"))
