@@ -130,37 +130,46 @@ def circular_wind_daily(fact: DataFrame, min_resultant: float = 1e-9) -> DataFra
 def daily_condition_mix(fact: DataFrame, conditions: DataFrame) -> DataFrame:
     """Hours per condition label for each location and UTC day.
 
-    The condition dimension is a small lookup and is broadcast; a code listed
-    k times gives k joined rows, an unknown or NULL code a NULL label.
+    Readings first fold to counts per (location, day, code); only those rows
+    meet the (broadcast) condition lookup. A code listed k times gives k
+    labelled copies of its count, an unknown or NULL code a NULL label.
     """
     labels = broadcast_if_bounded(conditions.select("symbol_code", "main_condition"))
-    joined = with_observation_date(fact).join(
-        labels, F.col("weather_symbol_1h_idx") == F.col("symbol_code"), "left"
+    per_code = with_observation_date(fact).groupBy(*DAY_KEYS, "weather_symbol_1h_idx").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    joined = per_code.join(labels, F.col("weather_symbol_1h_idx") == F.col("symbol_code"), "left")
     return joined.groupBy("location_id", "observation_date", "main_condition").agg(
-        F.count(F.lit(1)).alias("hours")
+        F.sum("n").cast("long").alias("hours")
     )
 
 
 def monthly_country_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Readings, mean temperature and precipitation per country and month, with subtotals.
 
-    A single ROLLUP produces the (country, month), per-country and overall
-    levels in one pass; ``grouping_id`` tells a subtotal's NULL from a NULL
+    Readings fold to one row per (location, month) of sums and counts before
+    anything else; the country labels join to those rows (a location listed
+    k times contributes k times, as a row-level join would), and a single
+    ROLLUP over the small table gives the (country, month), per-country and
+    overall levels. ``grouping_id`` tells a subtotal's NULL from a NULL
     country in the data.
     """
-    labels = broadcast_if_bounded(locations.select("location_id", "country"))
-    joined = fact.join(labels, "location_id", "left").select(
-        "country",
-        F.trunc(column_utc_date(fact, "validdate"), "month").alias("month"),
-        "location_id",
-        "t_2m_c",
-        "precip_1h_mm",
+    month = F.trunc(column_utc_date(fact, "validdate"), "month")
+    per_location = fact.groupBy("location_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("t_2m_c").alias("_st"),
+        F.count("t_2m_c").alias("_ct"),
+        F.sum("precip_1h_mm").alias("_sp"),
+        F.count("precip_1h_mm").alias("_cp"),
     )
+    labels = broadcast_if_bounded(locations.select("location_id", "country"))
+    joined = per_location.join(labels, "location_id", "left")
     rolled = joined.rollup("country", "month").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("t_2m_c").alias("avg_t_2m_c"),
-        F.sum("precip_1h_mm").alias("total_precip_1h_mm"),
+        F.sum("_n").alias("readings"),
+        F.sum("_st").alias("_st"),
+        F.sum("_ct").alias("_ct"),
+        F.sum("_sp").alias("_sp"),
+        F.sum("_cp").alias("_cp"),
         F.count_distinct("location_id").alias("locations"),
         F.grouping_id("country", "month").alias("gid"),
     )
@@ -173,9 +182,9 @@ def monthly_country_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
         level.alias("level"),
         "country",
         "month",
-        "readings",
-        "avg_t_2m_c",
-        "total_precip_1h_mm",
+        F.col("readings").cast("long"),
+        F.when(F.col("_ct") > 0, F.col("_st") / F.col("_ct")).alias("avg_t_2m_c"),
+        F.when(F.col("_cp") > 0, F.col("_sp")).alias("total_precip_1h_mm"),
         "locations",
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsmart.functions.time import column_utc_date
+from obsmart.schemas import FACT_SCHEMA
 from obsmart.session import ensure_checkpoint_dir
 
 FACT_PARTITION = "observation_date"
@@ -50,14 +51,17 @@ def append_by_name(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
+    schema: T.StructType | None = None,
 ) -> None:
     """Append ``df`` to the table at ``path``, matching columns by name.
 
-    When the table exists its schema wins: columns are reordered and cast to
-    it, an absent column is written as NULL and an extra column is dropped.
-    When it does not exist it is created from the frame's schema.
+    The table's schema wins: columns are reordered and cast to it, an absent
+    column is written as NULL and an extra column is dropped. The schema is
+    the declared one when given, else read from the table (which lists its
+    files); a table that does not exist yet is created from the frame.
     """
-    schema = existing_schema(spark, path)
+    if schema is None:
+        schema = existing_schema(spark, path)
     out = df
     if schema is not None:
         out = _aligned(df, schema)
@@ -82,7 +86,8 @@ def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str) -> None:
     """Append readings to the fact table, partitioned by UTC date of ``validdate``."""
     with_day = fact_rows.withColumn(FACT_PARTITION, column_utc_date(fact_rows, "validdate"))
     ranged = by_date_ranges(with_day, FACT_PARTITION, "location_id", "validdate")
-    append_by_name(spark, ranged, path, partition_by=(FACT_PARTITION,))
+    declared = T.StructType(FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.DateType())])
+    append_by_name(spark, ranged, path, partition_by=(FACT_PARTITION,), schema=declared)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
