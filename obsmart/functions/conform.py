@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.time import column_utc_wall_time
 from obsmart.schemas import (
-    FACT_COLUMNS,
     MEASURES,
     PARAMETER_RENAMES,
     REQUIRED_LANDED_COLUMNS,
@@ -125,11 +124,6 @@ def validate_keys(conformed: DataFrame) -> None:
         )
 
 
-def fact_projection(df: DataFrame) -> DataFrame:
-    """The ten fact columns, in table order."""
-    return df.select(*FACT_COLUMNS)
-
-
 # Reference SQL (DuckDB). NaN is recognised through its text form because
 # DuckDB may fold isnan() using Parquet statistics, which leave NaN out.
 

@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.functions.conform import nan_to_null
 from obsmart.functions.time import column_utc_date, column_utc_wall_time, hours_between, wall_time_literal
 from obsmart.schemas import INVALID_SENTINEL, MEASURES, SYMBOL
 
@@ -313,11 +312,6 @@ def late_arrival_report(landed: DataFrame, late_after_hours: float = 48.0) -> Da
     )
 
 
-def measures_nan_free(df: DataFrame) -> DataFrame:
-    """Measures with NaN turned into NULL (other values kept)."""
-    return df.select(*[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in df.columns])
-
-
 # Reference SQL (DuckDB) for the checks.
 
 NOT_NULL_REPORT_SQL = """

@@ -110,11 +110,6 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(FACT_PARTITION) if FACT_PARTITION in df.columns else df
 
 
-def is_empty_batch(df: DataFrame) -> bool:
-    """True when a batch holds no rows (reads at most one row)."""
-    return df.isEmpty()
-
-
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,

@@ -69,3 +69,28 @@ def test_missing_parameter_is_a_failed_fetch(spark):
     assert result.appended is None
     assert all("precip_1h:mm" in r.error or "Connection" in r.error for r in result.rejects.collect())
     assert len(MAIN_PARAMETERS) == 6
+
+
+def test_point_fetch_is_all_or_nothing(spark):
+    from obsmart.sources.fetch import fetch_points, fetch_window
+
+    start, end = fetch_window(AS_OF)
+    params = ("t_2m:C", "precip_1h:mm", "wind_speed_10m:ms")
+    points = spark.createDataFrame([(52.0, 4.0), (53.0, 5.0)], "latitude double, longitude double")
+    rows = fetch_points(points, flaky_provider_points, start, end, parameters=params)
+    assert rows.count() == 50
+    assert rows.columns == ["lat", "lon", "validdate", *params]
+    bad = spark.createDataFrame([(52.0, 4.0), (-1.0, 5.0)], "latitude double, longitude double")
+    with pytest.raises(Exception, match="no data for this point"):
+        fetch_points(bad, flaky_provider_points, start, end, parameters=params).collect()
+
+
+def flaky_provider_points(points, start, end, step, parameters, model):
+    """Made-up point readings; a negative latitude stands for a point the provider rejects."""
+    if points.lat.iloc[0] < 0:
+        raise ValueError("no data for this point")
+    hours = pd.date_range(start, end, freq="1h")
+    frame = pd.DataFrame({"validdate": hours, "lat": points.lat.iloc[0], "lon": points.lon.iloc[0]})
+    for p in parameters:
+        frame[p] = 0.5
+    return frame

@@ -53,3 +53,37 @@ def test_incremental_state_equals_full_rebuild(spark, odd_dir):
     full = rollup.daily_summary(fact, locs)
 
     assert canon(inc.collect()) == canon(full.collect())
+
+
+def test_revision_report_matches_brute_force(spark, odd_dir):
+    import math
+
+    import pandas as pd
+
+    path = os.path.join(odd_dir, "landed_readings.parquet")
+    pdf = pd.read_parquet(path)
+    pdf = pdf[pdf.location_id.notna()].copy()
+    pdf["validdate"] = pd.to_datetime(pdf.validdate, utc=True).dt.tz_localize(None)
+    pdf["weather_symbol_1h_idx"] = pdf.weather_symbol_1h_idx.map(lambda v: None if pd.isna(v) else math.trunc(v))
+    measures = list(merge.ALL_MEASURES)
+    per = (
+        pdf.groupby(["location_id", "validdate", "fetched_at", "batch_id"], dropna=False)[measures]
+        .max()
+        .reset_index()
+        .sort_values(["location_id", "validdate", "fetched_at", "batch_id"])
+    )
+    expected = set()
+    for _, g in per.groupby(["location_id", "validdate"]):
+        rows = g.to_dict("records")
+        for prev, cur in zip(rows, rows[1:]):
+            def same(a, b):
+                return (pd.isna(a) and pd.isna(b)) or (not pd.isna(a) and not pd.isna(b) and a == b)
+
+            if not all(same(prev[m], cur[m]) for m in measures):
+                expected.add((int(cur["location_id"]), cur["validdate"].to_pydatetime(), int(cur["batch_id"])))
+    landed = spark.read.parquet(path)
+    got = {
+        (r.location_id, r.validdate, r.batch_id)
+        for r in merge.forecast_revision_report(landed).select("location_id", "validdate", "batch_id").collect()
+    }
+    assert got == expected
