@@ -126,6 +126,23 @@ def load_location_dim(seed_rows: DataFrame, locations: DataFrame) -> DataFrame:
     return keyed.select("location_id", *cols)
 
 
+def insert_conditions(new_codes: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Condition rows for codes not yet in the dimension, ids after the current maximum.
+
+    ``new_codes`` has ``symbol_code``, ``main_condition`` and ``description``;
+    a code already present (or listed twice in ``new_codes``) is inserted
+    once at most, with ids following code order.
+    """
+    fresh = (
+        new_codes.join(conditions.select("symbol_code").distinct(), "symbol_code", "left_anti")
+        .groupBy("symbol_code")
+        .agg(F.min(F.struct("main_condition", "description")).alias("r"))
+        .select("symbol_code", "r.main_condition", "r.description")
+    )
+    keyed = next_ids_after_max(fresh, conditions, "condition_id", [F.col("symbol_code").asc()])
+    return keyed.select("condition_id", F.col("symbol_code").cast("int"), "main_condition", "description")
+
+
 def reading_dates(fact: DataFrame) -> DataFrame:
     """Distinct UTC dates that have readings."""
     return fact.select(column_utc_date(fact, "validdate").alias("observation_date")).distinct()

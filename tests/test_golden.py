@@ -167,3 +167,33 @@ def test_filter_date_bound_is_inclusive(spark):
             for t in ("2024-12-31 23:00", "2025-01-01 00:00")]
     kept = dimensions.filter_date_bound(spark.createDataFrame(rows, FACT_SCHEMA), "2024-12-31").collect()
     assert [r.validdate for r in kept] == [_ts("2024-12-31 23:00")]
+
+
+def test_half_open_window_drops_the_shared_hour(spark):
+    df = spark.createDataFrame(
+        [(1, _ts("2025-03-02 10:37:11")), (2, _ts("2025-03-03 10:05:00"))], "run_id long, as_of timestamp_ntz"
+    )
+    both = runs.run_hourly_grid(df).groupBy("validdate").count().where("count > 1").count()
+    half = runs.run_hourly_grid(df, include_end=False)
+    assert both == 1
+    assert half.count() == 48 and half.groupBy("validdate").count().where("count > 1").count() == 0
+
+
+def test_unknown_column_is_an_error_not_a_pass(golden_fact):
+    from obsmart.operators import quality
+
+    with pytest.raises(quality.UnknownColumnError):
+        quality.not_null_report({"weather_fact": (golden_fact, ("validdate", "no_such_column"))})
+
+
+def test_condition_insert_skips_present_codes(spark):
+    from obsmart.schemas import CONDITION_SCHEMA
+
+    existing = spark.createDataFrame([(7, 1, "Clear", "Clear sky"), (9, 2, "Mainly Clear", "Mainly clear")], CONDITION_SCHEMA)
+    # Made-up lookup rows: code 2 is already present, code 3 is listed twice.
+    new = spark.createDataFrame(
+        [(2, "Mainly Clear", "Mainly clear"), (3, "Partly Cloudy", "Partly cloudy"), (3, "Partly Cloudy", "Partly cloudy"), (4, "Overcast", "Overcast")],
+        "symbol_code int, main_condition string, description string",
+    )
+    got = sorted(tuple(r) for r in dimensions.insert_conditions(new, existing).collect())
+    assert got == [(10, 3, "Partly Cloudy", "Partly cloudy"), (11, 4, "Overcast", "Overcast")]
