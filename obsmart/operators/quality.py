@@ -117,10 +117,12 @@ VALUE_COLUMNS = ("lat", "lon") + MEASURES + (SYMBOL,)
 def duplicate_hours_report(fact: DataFrame) -> DataFrame:
     """Location-hours held more than once, and how many distinct versions they have.
 
-    Two aggregates: rows collapse to distinct value tuples per location-hour
-    (NULL equals NULL in grouping), then tuples are counted per location-hour.
+    Two aggregates over one shuffle: rows are hashed on (location, hour),
+    collapse to distinct value tuples (NULL equals NULL in grouping), then
+    tuples are counted per location-hour in the same tasks.
     """
-    versions = fact.groupBy("location_id", "validdate", *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    placed = fact.repartition("location_id", "validdate")
+    versions = placed.groupBy("location_id", "validdate", *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_hour = versions.groupBy("location_id", "validdate").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
     )

@@ -84,9 +84,18 @@ def dedup_daily_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """The daily summary after keeping one copy of each fully repeated fact row.
 
     Rows that share location and hour but differ in any value all stay; only
-    exact copies (a retried run appended twice) collapse.
+    exact copies (a retried run appended twice) collapse. Rows are hashed once
+    on (location, UTC day): that placement already groups every set of copies
+    and every day, so the de-duplication and the daily aggregate share a
+    single shuffle (retried copies sit in different files, so a map-side
+    de-duplication before the shuffle would save little).
     """
-    return daily_summary(fact.dropDuplicates(), locations)
+    dated = with_observation_date(fact).repartition(*DAY_KEYS)
+    # observation_date is a function of validdate, so adding it keeps the same
+    # rows while letting the (location, day) placement serve this step too.
+    unique = dated.dropDuplicates([*fact.columns, "observation_date"])
+    aggregates = unique.groupBy(*DAY_KEYS).agg(*_daily_measures())
+    return enrich_location(aggregates, locations).select(*DAILY_SUMMARY_COLUMNS)
 
 
 def row_counts_by_day(fact: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.time import column_utc_date
-from obsmart.session import broadcast_if_bounded
+from obsmart.session import broadcast_if_bounded, ensure_checkpoint_dir
 
 # HLL sketch precision: 2^16 buckets, relative standard error about 0.4 %.
 HLL_LG_K = 16
@@ -33,6 +33,9 @@ def approx_daily_locations(fact: DataFrame, lg_k: int = HLL_LG_K, exact_up_to: i
         F.hll_sketch_estimate(F.hll_sketch_agg("location_id", lg_k)).alias("est"),
         F.count(F.lit(1)).alias("rows"),
     )
+    # One row per day; stored once because the size check and the result both read it.
+    ensure_checkpoint_dir(fact.sparkSession)
+    per_day = per_day.checkpoint(eager=True)
     small_days = per_day.where(F.col("est") <= exact_up_to).select("observation_date")
     exact = (
         dated.where(F.col("location_id").isNotNull())

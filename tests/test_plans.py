@@ -34,3 +34,21 @@ def test_date_filter_reaches_the_scan(spark, sf_small):
 def test_location_scan_reads_three_columns(spark, sf_small):
     plan = _plan(jobs.scan_locations_job(spark, sf_small))
     assert "ReadSchema: struct<location_id:bigint,latitude:double,longitude:double>" in plan
+
+
+def test_dedup_summary_shuffles_once(spark, sf_small):
+    fact = spark.read.parquet(f"{sf_small}/weather_fact.parquet")
+    locs = spark.read.parquet(f"{sf_small}/location_dim.parquet")
+    plan = _plan(rollup.dedup_daily_summary(fact, locs))
+    assert plan.count("Arguments: hashpartitioning(") == 1
+    assert "BroadcastHashJoin" in plan
+
+
+def test_series_windows_run_on_collapsed_hours(spark, sf_small):
+    from obsmart.operators import series
+
+    plan = _plan(series.wet_spells(spark.read.parquet(f"{sf_small}/weather_fact.parquet")))
+    # The window's input is the per-location-hour aggregate, not raw readings.
+    window_at = plan.index("Window")
+    assert "HashAggregate" in plan[window_at:]
+    assert "Python" not in plan
