@@ -268,3 +268,18 @@ SELECT CAST(row_number() OVER (ORDER BY d) AS BIGINT) AS date_id, CAST(d AS DATE
        CAST(weekofyear(d) AS INTEGER) AS week_of_year, dayofweek(d) IN (0, 6) AS is_weekend
 FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(d)
 """
+
+
+def load_condition_sql(codes) -> str:
+    """Reference SQL (DuckDB) inserting the codes absent from the condition dimension."""
+    values = ", ".join(
+        "({}, '{}', '{}')".format(c, m.replace("'", "''"), d.replace("'", "''")) for c, m, d in codes
+    )
+    return (
+        "WITH v(symbol_code, main_condition, description) AS (VALUES " + values + "), "
+        "n AS (SELECT * FROM v WHERE symbol_code NOT IN "
+        "(SELECT symbol_code FROM weather_condition_dim WHERE symbol_code IS NOT NULL)) "
+        "SELECT CAST((SELECT coalesce(max(condition_id), 0) FROM weather_condition_dim) "
+        "+ row_number() OVER (ORDER BY symbol_code) AS BIGINT) AS condition_id, "
+        "CAST(symbol_code AS INTEGER) AS symbol_code, main_condition, description FROM n"
+    )

@@ -269,3 +269,9 @@ SELECT CASE GROUPING(country, month) WHEN 0 THEN 'month' WHEN 1 THEN 'country' E
        sum(precip_1h_mm) AS total_precip_1h_mm, count(DISTINCT location_id) AS locations
 FROM j GROUP BY ROLLUP (country, month)
 """
+
+DAILY_INPUT_SQL = """
+SELECT location_id, CAST(validdate AS DATE) AS observation_date, t_2m_c, msl_pressure_hpa,
+       precip_1h_mm, wind_speed_10m_ms, wind_dir_10m_d
+FROM weather_fact
+"""

@@ -18,7 +18,7 @@ from obsmart.functions.time import column_utc_date
 from obsmart.operators import dimensions, merge, quality, rollup, series, sketches, spatial
 from obsmart.operators import runs as runs_ops
 from obsmart.plans import ingest, models
-from obsmart.schemas import FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
+from obsmart.schemas import CONDITION_CODES, FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
 from obsmart.session import new_run_dir
 from obsmart.sinks.tables import append_by_name, append_fact, overwrite_table, read_fact
 from obsmart.sources import json_records, seed
@@ -534,3 +534,34 @@ def point_batch_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_condition_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition codes entered more than once in the condition dimension."""
     return quality.duplicate_condition_codes(scan_table(spark, data_dir, "weather_condition_dim"))
+
+
+# Base projections and the condition lookup
+
+
+def base_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base model: every fact row with its ten columns, unchanged."""
+    return models.base_model(_fact(spark, data_dir))
+
+
+def daily_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup's input: id, UTC date and the five measures of every reading."""
+    fact = _fact(spark, data_dir)
+    return rollup.with_observation_date(fact).select(
+        "location_id", "observation_date", *rollup.MEAN_MEASURES[:2], "precip_1h_mm", *rollup.MEAN_MEASURES[2:]
+    )
+
+
+def load_condition_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the standard condition lookup into a copy of the condition table; return new rows.
+
+    Codes already present keep their rows; absent codes get ids after the
+    current maximum, in code order.
+    """
+    path = new_run_dir(spark, "condition_dim") + "/weather_condition_dim"
+    overwrite_table(scan_table(spark, data_dir, "weather_condition_dim"), path)
+    current = spark.read.parquet(path)
+    codes = spark.createDataFrame(list(CONDITION_CODES), "symbol_code int, main_condition string, description string")
+    inserted = dimensions.insert_conditions(codes, current)
+    append_by_name(spark, inserted, path)
+    return inserted

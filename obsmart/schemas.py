@@ -169,3 +169,35 @@ TABLE_SCHEMAS = {
     "date_dim": DATE_DIM_SCHEMA,
     "stores": STORE_SCHEMA,
 }
+
+# The condition lookup a fresh deployment loads: (symbol code, main condition,
+# description), codes 1 to 27 in order.
+CONDITION_CODES = (
+    (1, "Clear", "Clear sky"),
+    (2, "Mainly Clear", "Mainly clear"),
+    (3, "Partly Cloudy", "Partly cloudy"),
+    (4, "Overcast", "Overcast"),
+    (5, "Fog", "Fog"),
+    (6, "Depositing Rime Fog", "Depositing rime fog"),
+    (7, "Drizzle", "Drizzle"),
+    (8, "Freezing Drizzle", "Freezing drizzle"),
+    (9, "Rain", "Rain"),
+    (10, "Freezing Rain", "Freezing rain"),
+    (11, "Snow Fall", "Snow fall"),
+    (12, "Snow Grains", "Snow grains"),
+    (13, "Rain Showers", "Rain showers"),
+    (14, "Snow Showers", "Snow showers"),
+    (15, "Thunderstorm", "Thunderstorm"),
+    (16, "Thunderstorm with Hail", "Thunderstorm with hail"),
+    (17, "Isolated Rain Shower", "Isolated rain shower"),
+    (18, "Scattered Rain Showers", "Scattered rain showers"),
+    (19, "Heavy Rain Shower", "Heavy rain shower"),
+    (20, "Isolated Snow Shower", "Isolated snow shower"),
+    (21, "Scattered Snow Showers", "Scattered snow showers"),
+    (22, "Heavy Snow Shower", "Heavy snow shower"),
+    (23, "Isolated Thunderstorm", "Isolated thunderstorm"),
+    (24, "Scattered Thunderstorms", "Scattered thunderstorms"),
+    (25, "Heavy Thunderstorm", "Heavy thunderstorm"),
+    (26, "Hail", "Hail"),
+    (27, "Unknown", "Unknown weather type"),
+)
