@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.time import ntz_epoch_micros
 from obsmart.schemas import INVALID_SENTINEL
-from obsmart.session import broadcast_if_bounded
+from obsmart.operators.joins import keyed_join
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -95,7 +95,9 @@ def temperature_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     location's mean for that calendar month.
 
     Statistics are one row per (location, month 1..12) and are joined back
-    to the readings: a broadcast when bounded, so the readings never shuffle.
+    to the readings: a broadcast when bounded, so the readings never shuffle;
+    beyond that, a join that splits hot (location, month) groups over many
+    tasks, using the group sizes the statistics already counted.
     """
     used = fact.where(
         F.col("location_id").isNotNull()
@@ -103,11 +105,11 @@ def temperature_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
         & (F.col("t_2m_c") != F.lit(INVALID_SENTINEL))
     ).select("location_id", "validdate", "t_2m_c", F.month("validdate").alias("_m"))
     stats = used.groupBy("location_id", "_m").agg(
-        F.avg("t_2m_c").alias("_mean"), F.stddev_pop("t_2m_c").alias("_sd")
+        F.avg("t_2m_c").alias("_mean"), F.stddev_pop("t_2m_c").alias("_sd"), F.count(F.lit(1)).alias("rows")
     ).where(F.col("_sd") > 0)
     z = (F.col("t_2m_c") - F.col("_mean")) / F.col("_sd")
     return (
-        used.join(broadcast_if_bounded(stats), ["location_id", "_m"])
+        keyed_join(used, stats.drop("rows"), ["location_id", "_m"], stats.select("location_id", "_m", "rows"))
         .select("location_id", "validdate", "t_2m_c", z.alias("z"))
         .where(F.abs(F.col("z")) > threshold)
     )

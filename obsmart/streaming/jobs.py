@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions.conform import conform_landed, missing_key_filter
+from obsmart.operators.joins import keyed_join
 from obsmart.operators.rollup import DAY_KEYS, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
 from obsmart.sinks.tables import FACT_PARTITION, by_date_ranges, existing_schema, upsert_partitions
@@ -156,7 +157,7 @@ def late_rows(batch: DataFrame, prior_progress_us: Column | None = None, late_af
     us = batch.withColumns(
         {"_f": F.unix_micros("fetched_at"), "_v": F.unix_micros("validdate")}
     )
-    landings = us.groupBy("_f").agg(F.max("_v").alias("_m")).withColumn(
+    landings = us.groupBy("_f").agg(F.max("_v").alias("_m"), F.count(F.lit(1)).alias("_n")).withColumn(
         "_day", F.floor(F.col("_f") / F.lit(86_400_000_000)).cast("long")
     )
     days = landings.groupBy("_day").agg(F.max("_m").alias("_dm")).withColumn(
@@ -172,7 +173,7 @@ def late_rows(batch: DataFrame, prior_progress_us: Column | None = None, late_af
     progress = within.join(days.select("_day", "_before_day"), "_day").select(
         "_f", F.greatest(*parts).alias("_progress")
     )
-    tagged = us.join(progress, "_f", "left")
+    tagged = keyed_join(us, progress, ["_f"], landings.select("_f", F.col("_n").alias("rows")), how="left")
     lag = (F.col("_progress") - F.col("_v")) / F.lit(3_600_000_000.0)
     late = F.col("_progress").isNotNull() & (F.col("_v") < F.col("_progress") - F.lit(int(late_after_hours * 3_600_000_000)))
     return tagged.withColumn("lag_hours", lag).withColumn("is_late", F.coalesce(late, F.lit(False)))
