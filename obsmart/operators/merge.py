@@ -1,12 +1,12 @@
 """Keyed merges of landed batches, revision reports and incremental rollups.
 
-Parquet has no MERGE, so a keyed table is kept as versions: a merge reads
-the current version, combines it with the new rows and writes the next
-version to its own folder, so no job overwrites what it reads. The
-combination is a reduction that is associative, commutative and idempotent
-(latest landing wins, ties broken by batch id, per-measure maximum within a
-landing), so applying batches one by one, all at once, or twice gives the
-same table.
+Parquet has no MERGE, so keyed tables are stored partitioned by UTC date and
+a merge rewrites only the date partitions its new rows touch: it reads those
+partitions, reduces them together with the new rows and overwrites just
+them. The reductions are associative and commutative, and the current-readings
+one is also idempotent (latest landing wins, ties broken by batch id,
+per-measure maximum within a landing), so applying batches one by one, all
+at once, or twice gives the same table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.conform import conform_landed
 from obsmart.operators.rollup import DAY_KEYS, MEAN_MEASURES, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, MEASURES
+from obsmart.sinks.tables import merge_into_partitions
 
 CURRENT_KEY = ("location_id", "validdate")
 CURRENT_COLUMNS = ("location_id", "validdate", "lat", "lon") + ALL_MEASURES + ("batch_id", "fetched_at")
@@ -52,31 +53,34 @@ def merge_current(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame
     return reduce_current(combined)
 
 
-class VersionedTable:
-    """A keyed table stored as numbered versions below ``root``."""
+CURRENT_PARTITION = "observation_date"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = 0
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+def _dated_current(rows: DataFrame) -> DataFrame:
+    return reduce_current(rows).withColumn(CURRENT_PARTITION, F.to_date("validdate"))
 
-    def current(self) -> DataFrame | None:
-        return None if self.version == 0 else self.spark.read.parquet(self.path(self.version))
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        nxt = self.version + 1
-        df.write.mode("overwrite").parquet(self.path(nxt))
-        self.version = nxt
-        return self.spark.read.parquet(self.path(nxt))
+def upsert_hourly_readings(spark: SparkSession, path: str, landed: DataFrame) -> DataFrame:
+    """Merge landed batches into the current-readings table at ``path``; return the table.
+
+    Matched (location, hour) keys are updated and new keys inserted, by
+    rewriting only the dates the batches touch.
+    """
+    rows = landed_current_rows(landed).withColumn(CURRENT_PARTITION, F.to_date("validdate"))
+    merge_into_partitions(
+        spark,
+        rows,
+        path,
+        CURRENT_PARTITION,
+        lambda both: _dated_current(both.drop(CURRENT_PARTITION)),
+        order_keys=CURRENT_KEY,
+    )
+    return read_current(spark, path)
 
 
-def upsert_hourly_readings(table: VersionedTable, landed: DataFrame) -> DataFrame:
-    """Merge landed batches into the current-readings table and return the new version."""
-    merged = merge_current(table.current(), landed_current_rows(landed))
-    return table.commit(merged)
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current-readings table without its partition column."""
+    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
 
 
 # --- revision report -------------------------------------------------------
@@ -148,11 +152,7 @@ def merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Add a delta state into the state; only keys present in either are kept."""
     if state is None:
         return delta
-    both = state.unionByName(delta)
-    aggs = []
-    for s, n in _STATE_SUMS.values():
-        aggs += [F.sum(s).alias(s), F.sum(n).alias(n)]
-    return both.groupBy(*DAY_KEYS).agg(*aggs)
+    return _sum_states(state.unionByName(delta))
 
 
 def summary_from_state(state: DataFrame, locations: DataFrame) -> DataFrame:
@@ -166,9 +166,24 @@ def summary_from_state(state: DataFrame, locations: DataFrame) -> DataFrame:
     return enrich_location(state.select(*cols), locations).select(*DAILY_SUMMARY_COLUMNS)
 
 
-def apply_changes(state_table: VersionedTable, new_fact_rows: DataFrame) -> DataFrame:
-    """Fold new fact rows into the stored daily state; return the new state version."""
-    return state_table.commit(merge_state(state_table.current(), daily_state(new_fact_rows)))
+def apply_changes(spark: SparkSession, state_path: str, new_fact_rows: DataFrame) -> DataFrame:
+    """Fold new fact rows into the stored daily state, rewriting only touched days."""
+    merge_into_partitions(
+        spark,
+        daily_state(new_fact_rows),
+        state_path,
+        "observation_date",
+        _sum_states,
+        order_keys=("location_id",),
+    )
+    return spark.read.parquet(state_path)
+
+
+def _sum_states(rows: DataFrame) -> DataFrame:
+    aggs = []
+    for s, n in _STATE_SUMS.values():
+        aggs += [F.sum(s).alias(s), F.sum(n).alias(n)]
+    return rows.groupBy(*DAY_KEYS).agg(*aggs)
 
 
 # Reference SQL (DuckDB).

@@ -439,8 +439,8 @@ def stores_nearest_location_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def upsert_hourly_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed batches into a current-readings table keyed by location and hour."""
-    table = merge.VersionedTable(spark, new_run_dir(spark, "current_readings"))
-    return merge.upsert_hourly_readings(table, _landed(spark, data_dir))
+    path = new_run_dir(spark, "current_readings") + "/current_readings"
+    return merge.upsert_hourly_readings(spark, path, _landed(spark, data_dir))
 
 
 def forecast_revision_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

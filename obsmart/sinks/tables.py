@@ -153,3 +153,34 @@ def append_unless_empty(
         return False
     append_by_name(spark, batch, path, partition_by)
     return True
+
+
+def merge_into_partitions(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    path: str,
+    partition_col: str,
+    combine,
+    order_keys: Sequence[str] = (),
+) -> None:
+    """Merge rows into a date-partitioned keyed table, rewriting only touched partitions.
+
+    ``combine(rows)`` reduces the touched partitions' current rows together
+    with ``new_rows`` to the merged rows (it must keep ``partition_col``).
+    The merged partitions are checkpointed before the dynamic partition
+    overwrite, so the write never reads the files it replaces, and a merge
+    whose ``combine`` is idempotent can be repeated safely.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = new_rows
+    if existing_schema(spark, path) is not None:
+        touched = new_rows.select(partition_col).distinct()
+        current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
+        rows = current.unionByName(new_rows.select(*current.columns))
+    merged = by_date_ranges(combine(rows), partition_col, *order_keys).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )

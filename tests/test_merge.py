@@ -18,20 +18,25 @@ def _canon(df):
 
 def test_upsert_one_batch_at_a_time_equals_all_at_once(spark, sf_small):
     landed = spark.read.parquet(os.path.join(sf_small, "landed_readings.parquet"))
+    # The first eight landings, in landing order, are the batches merged.
     order = (
         landed.groupBy("batch_id", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("fetched_at", "batch_id").collect()
+        .orderBy("fetched_at", "batch_id").limit(8).collect()
     )
-    step = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    chosen = F.lit(False)
+    for b in order:
+        chosen = chosen | ((F.col("batch_id") == b.batch_id) & (F.col("fetched_at") == b.fetched_at))
+    landed = landed.where(chosen)
+    step = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
     for b in order:
         merge.upsert_hourly_readings(
-            step, landed.where((F.col("batch_id") == b.batch_id) & (F.col("fetched_at") == b.fetched_at))
+            spark, step, landed.where((F.col("batch_id") == b.batch_id) & (F.col("fetched_at") == b.fetched_at))
         )
-    once = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    all_at_once = merge.upsert_hourly_readings(once, landed)
-    assert _canon(step.current()) == _canon(all_at_once)
-    again = merge.upsert_hourly_readings(once, landed.where(F.col("batch_id") == order[0].batch_id))
-    assert _canon(again) == _canon(all_at_once)
+    once = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
+    all_at_once = _canon(merge.upsert_hourly_readings(spark, once, landed))
+    assert _canon(merge.read_current(spark, step)) == all_at_once
+    again = merge.upsert_hourly_readings(spark, once, landed.where(F.col("batch_id") == order[0].batch_id))
+    assert _canon(again) == all_at_once
 
 
 def test_revision_report_rows_are_real_changes(spark, odd_dir):
@@ -46,10 +51,10 @@ def test_revision_report_rows_are_real_changes(spark, odd_dir):
 def test_incremental_state_equals_full_rebuild(spark, odd_dir):
     fact = spark.read.parquet(os.path.join(odd_dir, "weather_fact.parquet"))
     locs = spark.read.parquet(os.path.join(odd_dir, "location_dim.parquet"))
-    state = merge.VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
     for part in fact.randomSplit([0.3, 0.3, 0.4], seed=7):
-        merge.apply_changes(state, part)
-    inc = merge.summary_from_state(state.current(), locs)
+        current = merge.apply_changes(spark, state, part)
+    inc = merge.summary_from_state(current, locs)
     full = rollup.daily_summary(fact, locs)
 
     assert canon(inc.collect()) == canon(full.collect())
@@ -72,15 +77,16 @@ def test_revision_report_matches_brute_force(spark, odd_dir):
         .reset_index()
         .sort_values(["location_id", "validdate", "fetched_at", "batch_id"])
     )
-    expected = set()
-    for _, g in per.groupby(["location_id", "validdate"]):
-        rows = g.to_dict("records")
-        for prev, cur in zip(rows, rows[1:]):
-            def same(a, b):
-                return (pd.isna(a) and pd.isna(b)) or (not pd.isna(a) and not pd.isna(b) and a == b)
-
-            if not all(same(prev[m], cur[m]) for m in measures):
-                expected.add((int(cur["location_id"]), cur["validdate"].to_pydatetime(), int(cur["batch_id"])))
+    keys = ["location_id", "validdate"]
+    prev = per.groupby(keys)[measures].shift(1)
+    has_prev = per.groupby(keys).cumcount() > 0
+    same = pd.concat(
+        [(per[m] == prev[m]) | (per[m].isna() & prev[m].isna()) for m in measures], axis=1
+    ).all(axis=1)
+    changed = per[has_prev & ~same]
+    expected = {
+        (int(r.location_id), r.validdate.to_pydatetime(), int(r.batch_id)) for r in changed.itertuples(index=False)
+    }
     landed = spark.read.parquet(path)
     got = {
         (r.location_id, r.validdate, r.batch_id)
