@@ -132,7 +132,9 @@ def upsert_partitions(
         current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
         kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    merged = by_date_ranges(merged, partition_col, *keys).checkpoint(eager=True)
+    merged = by_date_ranges(merged, partition_col, *keys)
+    if schema is not None:
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -173,11 +175,14 @@ def merge_into_partitions(
     """
     ensure_checkpoint_dir(spark)
     rows = new_rows
-    if existing_schema(spark, path) is not None:
+    exists = existing_schema(spark, path) is not None
+    if exists:
         touched = new_rows.select(partition_col).distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
         rows = current.unionByName(new_rows.select(*current.columns))
-    merged = by_date_ranges(combine(rows), partition_col, *order_keys).checkpoint(eager=True)
+    merged = by_date_ranges(combine(rows), partition_col, *order_keys)
+    if exists:
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
