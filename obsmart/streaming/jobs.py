@@ -19,6 +19,7 @@ from obsmart.operators.joins import keyed_join
 from obsmart.operators.rollup import DAY_KEYS, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
 from obsmart.sinks.tables import FACT_PARTITION, by_date_ranges, existing_schema, upsert_partitions
+from obsmart.session import ensure_checkpoint_dir
 from obsmart.streaming.landing import run_to_completion
 
 REFUSED = "micro-batch refused: a row has NULL validdate, lat or lon"
@@ -106,10 +107,12 @@ def streaming_dedup_readings(stream: DataFrame, out_path: str, checkpoint: str)
 
     Within a micro-batch the earliest landing per key is a partial-aggregating
     minimum over (fetched_at, batch_id); keys already written are removed
-    with an anti-join against the output, which is also the dedup state that
-    survives restarts. A re-run micro-batch rewrites its own folder.
+    with an anti-join against the output's partitions for the same dates,
+    which are also the dedup state that survives restarts. A re-run
+    micro-batch rewrites its own folder.
     """
     spark = stream.sparkSession
+    ensure_checkpoint_dir(spark)
     conformed = conform_landed(stream, keep=("batch_id", "fetched_at")).where(
         F.col("location_id").isNotNull()
     )
@@ -120,13 +123,24 @@ def streaming_dedup_readings(stream: DataFrame, out_path: str, checkpoint: str)
         )
         rows = first.select(
             "location_id", "validdate", "r.batch_id", "r.fetched_at", *[F.col(f"r.{m}") for m in ALL_MEASURES]
-        )
+        ).withColumn(FACT_PARTITION, F.to_date("validdate"))
+        rows = rows.checkpoint(eager=True)
         if existing_schema(spark, out_path) is not None:
-            seen = spark.read.parquet(out_path).where(F.col("epoch") != epoch_id).select(
-                "location_id", "validdate"
+            # Only the dates this micro-batch touches (a list bounded by its
+            # span of days) are read back, so the check does not grow with history.
+            days = [r[0] for r in rows.select(FACT_PARTITION).distinct().collect()]
+            seen = (
+                spark.read.parquet(out_path)
+                .where((F.col("epoch") != epoch_id) & F.col(FACT_PARTITION).isin(days))
+                .select("location_id", "validdate")
             )
             rows = rows.join(seen, ["location_id", "validdate"], "left_anti")
-        rows.write.mode("overwrite").parquet(_epoch_path(out_path, epoch_id))
+        (
+            by_date_ranges(rows, FACT_PARTITION, "location_id", "validdate")
+            .write.mode("overwrite")
+            .partitionBy(FACT_PARTITION)
+            .parquet(_epoch_path(out_path, epoch_id))
+        )
 
     query = (
         conformed.writeStream.foreachBatch(write_new)
