@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from obsmart.functions.time import column_utc_date
 from obsmart.session import broadcast_if_bounded, ensure_checkpoint_dir
 
-# HLL sketch precision: 2^16 buckets, relative standard error about 0.4 %.
-HLL_LG_K = 16
+# HLL sketch precision: 2^14 buckets, relative standard error about 0.8 %,
+# so the 5 % bound sits some six standard errors out; sketches stay small
+# (at most 16 KB) when each task ships one per day.
+HLL_LG_K = 14
 # Days whose sketch estimate is at most this are counted exactly.
 EXACT_UP_TO = 1000
 
@@ -50,8 +52,9 @@ def approx_daily_locations(fact: DataFrame, lg_k: int = HLL_LG_K, exact_up_to: i
     )
 
 
-# Quantile summaries keep a rank error of at most n / ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Quantile summaries keep a rank error of at most n / ACCURACY, ten times
+# inside the 0.01 n + 1 the estimate must meet.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_temperature_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -76,3 +76,19 @@ def test_heavy_hitters(spark, folder):
         assert counts[lid] >= 0.005 * total
         assert abs(r.est_rows - counts[lid]) <= 0.001 * total
         assert r.share == pytest.approx(r.est_rows / total)
+
+
+def test_sketch_estimate_alone_meets_the_bound(spark):
+    from obsmart.operators.sketches import approx_daily_locations
+
+    path = _path("sf0.1")
+    exact = dict(
+        duckdb.sql(
+            f"SELECT CAST(validdate AS DATE), count(DISTINCT location_id) "
+            f"FROM '{path}/weather_fact.parquet' GROUP BY 1"
+        ).fetchall()
+    )
+    fact = spark.read.parquet(f"{path}/weather_fact.parquet")
+    got = {r.observation_date: r.est_locations for r in approx_daily_locations(fact, exact_up_to=-1).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
