@@ -229,12 +229,27 @@ def bad_reading_reason() -> Column:
     )
 
 
-def split_bad_readings(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, bad rows with ``reason``) from one tagging pass."""
-    tagged = fact.withColumn("reason", bad_reading_reason())
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
-    return clean, bad
+CLEAN = "clean"
+
+
+def write_quarantine(fact: DataFrame, root: str) -> tuple[str, str]:
+    """Tag and store readings in one pass: clean rows and quarantined rows by reason.
+
+    One scan and one write: rows land in ``<root>/status=clean`` (the clean
+    table) or ``<root>/status=<reason>`` (the quarantine partitions), so the
+    fact is read once however many outputs there are. Returns the clean
+    table's path and the root whose non-clean partitions form the
+    quarantine table (see ``read_quarantine``).
+    """
+    tagged = fact.withColumn("status", F.coalesce(bad_reading_reason(), F.lit(CLEAN)))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(root)
+    return f"{root}/status={CLEAN}", root
+
+
+def read_quarantine(spark, root: str) -> DataFrame:
+    """Quarantined readings with their reason (partition-pruned read of the root)."""
+    rows = spark.read.parquet(root).where(F.col("status") != F.lit(CLEAN))
+    return rows.withColumnRenamed("status", "reason")
 
 
 # --- coverage and landings -------------------------------------------------

@@ -162,15 +162,13 @@ def unmapped_condition_codes_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def quarantine_bad_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean readings and quarantined readings (with reason) to two tables.
+    """Write clean readings and quarantined readings (with reason) in one pass.
 
     Returns the quarantine table as stored.
     """
-    clean, bad = quality.split_bad_readings(_fact(spark, data_dir))
-    run = new_run_dir(spark, "quarantine")
-    overwrite_table(clean, f"{run}/weather_fact_clean")
-    overwrite_table(bad, f"{run}/weather_fact_quarantine")
-    return spark.read.parquet(f"{run}/weather_fact_quarantine")
+    root = new_run_dir(spark, "quarantine") + "/weather_fact_checked"
+    quality.write_quarantine(_fact(spark, data_dir), root)
+    return quality.read_quarantine(spark, root).select(*FACT_COLUMNS, "reason")
 
 
 def hourly_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,3 +197,22 @@ def test_condition_insert_skips_present_codes(spark):
     )
     got = sorted(tuple(r) for r in dimensions.insert_conditions(new, existing).collect())
     assert got == [(10, 3, "Partly Cloudy", "Partly cloudy"), (11, 4, "Overcast", "Overcast")]
+
+
+def test_quarantine_splits_in_one_pass(spark, golden_fact):
+    import tempfile
+
+    from obsmart.operators import quality
+
+    # Made-up faults on top of the golden rows: a sentinel and a NULL coordinate.
+    extra = spark.createDataFrame(
+        [(5, _ts("2025-03-03 00:00"), 52.0, 4.0, -999.0, 1000.0, 0.0, 1.0, 1.0, 1),
+         (6, _ts("2025-03-03 00:00"), None, 4.0, 1.0, 1000.0, 0.0, 1.0, 1.0, 1)],
+        FACT_SCHEMA,
+    )
+    fact = golden_fact.unionByName(extra)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/checked"
+    clean_path, _ = quality.write_quarantine(fact, root)
+    bad = {(r.location_id, r.reason) for r in quality.read_quarantine(spark, root).collect()}
+    assert bad == {(None, "null_location"), (5, "invalid_value"), (6, "null_coordinate")}
+    assert spark.read.parquet(clean_path).count() == fact.count() - 3
