@@ -10,6 +10,7 @@ back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -450,19 +451,17 @@ def forecast_revision_report_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _landing_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed-readings table: its folder, or its file inside ``data_dir``."""
+    """Stream the landed-readings table.
+
+    A landing is normally a folder that batches drop files into; a table kept
+    as a single local file is streamed from its folder with a file-name filter.
+    """
     path = table_path(data_dir, "landed_readings")
-    if path.endswith(".parquet") and not _is_dir(path):
+    if os.path.isfile(path.removeprefix("file:")):
         return landed_stream(spark, data_dir, file_glob=path.rsplit("/", 1)[-1])
     return landed_stream(spark, path)
 
 
-def _is_dir(path: str) -> bool:
-    import os
-
-    return os.path.isdir(path.removeprefix("file:"))
-
-
 def incremental_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed batches into a fresh fact table exactly once; return the table."""
     run = new_run_dir(spark, "incremental_ingest")
