@@ -23,7 +23,7 @@ from obsmart.functions.conform import (
     rename_parameters,
     validate_keys,
 )
-from obsmart.schemas import FACT_COLUMNS, REQUIRED_LANDED_COLUMNS
+from obsmart.schemas import FACT_COLUMNS, POINT_PARAMETERS, REQUIRED_LANDED_COLUMNS
 from obsmart.sinks.tables import append_by_name, append_fact, read_fact
 from obsmart.sources.fetch import (
     DEFAULT_MODEL,
@@ -31,9 +31,10 @@ from obsmart.sources.fetch import (
     MAIN_PARAMETERS,
     Provider,
     fetch_per_location,
+    fetch_points,
     fetch_window,
 )
-from obsmart.sources.json_records import parse_point_batches
+from obsmart.sources.json_records import parse_point_batches, point_rows_to_json, read_point_json_lines
 from obsmart.sources.tables import scan_locations
 
 
@@ -114,6 +115,30 @@ def ingest_observations(
     return IngestResult(appended, rejects, metrics, batch_path)
 
 
+def ingest_points_via_handoff(
+    spark: SparkSession,
+    points: DataFrame,
+    provider: Provider,
+    as_of: dt.datetime,
+    handoff_dir: str,
+    raw_table: str,
+    model: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Fetch points (all or nothing), hand the rows over as JSON lines, load them raw.
+
+    The fetch fails as a whole if any point fails, so nothing is handed over
+    or loaded. The hand-off folder holds one JSON object per line, so later
+    readers split it across tasks; it is read back with the declared record
+    schema, restoring the timestamp, and appended to the raw table (created on
+    first load) under the raw parameter names.
+    """
+    start, end = fetch_window(as_of)
+    rows = fetch_points(points, provider, start, end, HOUR, POINT_PARAMETERS, model)
+    point_rows_to_json(rows).write.mode("errorifexists").text(handoff_dir)
+    append_by_name(spark, read_point_json_lines(spark, handoff_dir), raw_table)
+    return spark.read.parquet(raw_table)
+
+
 def read_json_records(batches: DataFrame) -> DataFrame:
     """Rows of the point hand-off: each batch's JSON array of records, typed."""
     return parse_point_batches(batches)

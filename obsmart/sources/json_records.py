@@ -60,3 +60,18 @@ def invalid_point_batches(batches: DataFrame, payload: str = "payload") -> DataF
     """Batches whose payload does not parse as a JSON array of records."""
     arr = F.from_json(F.col(payload), T.ArrayType(POINT_RECORD_SCHEMA))
     return batches.where(arr.isNull()).drop(payload)
+
+
+def point_rows_to_json(rows: DataFrame) -> DataFrame:
+    """Point readings as JSON objects (one per line), ``validdate`` as epoch milliseconds."""
+    fields = [
+        ntz_epoch_millis("validdate").alias("validdate") if c == "validdate" else F.col(f"`{c}`")
+        for c in rows.columns
+    ]
+    return rows.select(F.to_json(F.struct(*fields), _JSON_OPTIONS).alias("json"))
+
+
+def read_point_json_lines(spark, path: str) -> DataFrame:
+    """Point readings back from JSON lines, typed by the record schema (no inference)."""
+    rows = spark.read.schema(POINT_RECORD_SCHEMA).json(path)
+    return rows.withColumn("validdate", ntz_from_epoch_millis("validdate"))

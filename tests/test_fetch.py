@@ -94,3 +94,18 @@ def flaky_provider_points(points, start, end, step, parameters, model):
     for p in parameters:
         frame[p] = 0.5
     return frame
+
+
+def test_point_ingest_round_trips_through_json_lines(spark):
+    from obsmart.plans.ingest import ingest_points_via_handoff
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    points = spark.createDataFrame([(52.0, 4.0), (53.5, 5.25)], "latitude double, longitude double")
+    raw = ingest_points_via_handoff(spark, points, flaky_provider_points, AS_OF, f"{root}/handoff", f"{root}/raw")
+    rows = raw.collect()
+    assert len(rows) == 50
+    assert raw.columns == ["lat", "lon", "validdate", "t_2m:C", "precip_1h:mm", "wind_speed_10m:ms"]
+    assert dict(raw.dtypes)["validdate"] == "timestamp_ntz" and dict(raw.dtypes)["t_2m:C"] == "double"
+    assert min(r.validdate for r in rows) == dt.datetime(2025, 3, 1, 10)
+    again = ingest_points_via_handoff(spark, points, flaky_provider_points, AS_OF, f"{root}/handoff2", f"{root}/raw")
+    assert again.count() == 100
