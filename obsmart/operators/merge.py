@@ -1,7 +1,8 @@
 """Keyed merges of landed batches, revision reports and incremental rollups.
 
-Parquet has no MERGE, so keyed tables are stored partitioned by UTC date and
-a merge rewrites only the date partitions its new rows touch: it reads those
+Parquet has no MERGE, so keyed tables are stored partitioned by time (the
+current readings by UTC day, the small daily state by month) and a merge
+rewrites only the partitions its new rows touch: it reads those
 partitions, reduces them together with the new rows and overwrites just
 them. The reductions are associative and commutative, and the current-readings
 one is also idempotent (latest landing wins, ties broken by batch id,
@@ -136,16 +137,22 @@ def forecast_revision_report(landed: DataFrame) -> DataFrame:
 _STATE_SUMS = {m: (f"sum_{m}", f"n_{m}") for m in MEAN_MEASURES + ("precip_1h_mm",)}
 
 
+STATE_PARTITION = "month"
+
+
 def daily_state(fact_rows: DataFrame) -> DataFrame:
     """Additive state per location and UTC day: sum and count of each measure.
 
     States of disjoint row sets add up, so new rows update the state without
-    rereading old ones.
+    rereading old ones. Each row also carries its month, the state table's
+    partition: the state has one row per location-day, so rewriting the
+    month a batch touches is cheap and keeps the partition count low.
     """
     aggs = []
     for m, (s, n) in _STATE_SUMS.items():
         aggs += [F.sum(m).alias(s), F.count(m).alias(n)]
-    return with_observation_date(fact_rows).groupBy(*DAY_KEYS).agg(*aggs)
+    state = with_observation_date(fact_rows).groupBy(*DAY_KEYS).agg(*aggs)
+    return state.withColumn(STATE_PARTITION, F.trunc("observation_date", "month"))
 
 
 def merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
@@ -172,9 +179,9 @@ def apply_changes(spark: SparkSession, state_path: str, new_fact_rows: DataFrame
         spark,
         daily_state(new_fact_rows),
         state_path,
-        "observation_date",
+        STATE_PARTITION,
         _sum_states,
-        order_keys=("location_id",),
+        order_keys=DAY_KEYS,
     )
     return spark.read.parquet(state_path)
 
@@ -183,7 +190,8 @@ def _sum_states(rows: DataFrame) -> DataFrame:
     aggs = []
     for s, n in _STATE_SUMS.values():
         aggs += [F.sum(s).alias(s), F.sum(n).alias(n)]
-    return rows.groupBy(*DAY_KEYS).agg(*aggs)
+    # The month follows from the day, so grouping by it too changes nothing.
+    return rows.groupBy(*DAY_KEYS, STATE_PARTITION).agg(*aggs)
 
 
 # Reference SQL (DuckDB).
