@@ -116,15 +116,16 @@ def fetch_per_location(
 
     A call that raises yields one row carrying the error and no readings;
     the other locations are unaffected. ``locations`` has ``location_id``,
-    ``latitude`` and ``longitude``.
+    ``latitude`` and ``longitude``. Calls wait on the network, so locations
+    are spread round-robin over ``partitions`` tasks (by default the
+    cluster's parallelism), which also caps concurrent calls.
     """
     points = locations.select(
         F.col("location_id").cast("long").alias("location_id"),
         F.col("latitude").cast("double").alias("lat"),
         F.col("longitude").cast("double").alias("lon"),
     )
-    if partitions:
-        points = points.repartition(partitions)
+    points = points.repartition(partitions or points.sparkSession.sparkContext.defaultParallelism)
     fn = _fetch_partition(provider, start, end, step, list(parameters), model)
     return points.mapInPandas(fn, fetched_schema(parameters))
 
