@@ -48,12 +48,6 @@ def reduce_current(rows: DataFrame) -> DataFrame:
     return latest.select(*CURRENT_KEY, *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS[2:]])
 
 
-def merge_current(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Merge new landed rows into the current-readings table (update or insert by key)."""
-    combined = batch_rows if current is None else current.select(*CURRENT_COLUMNS).unionByName(batch_rows)
-    return reduce_current(combined)
-
-
 CURRENT_PARTITION = "observation_date"
 
 
@@ -155,13 +149,6 @@ def daily_state(fact_rows: DataFrame) -> DataFrame:
     return state.withColumn(STATE_PARTITION, F.trunc("observation_date", "month"))
 
 
-def merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Add a delta state into the state; only keys present in either are kept."""
-    if state is None:
-        return delta
-    return _sum_states(state.unionByName(delta))
-
-
 def summary_from_state(state: DataFrame, locations: DataFrame) -> DataFrame:
     """The daily summary from the additive state (means are sum / count)."""
     cols = [F.col(k) for k in DAY_KEYS]
