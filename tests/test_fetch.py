@@ -109,3 +109,13 @@ def test_point_ingest_round_trips_through_json_lines(spark):
     assert min(r.validdate for r in rows) == dt.datetime(2025, 3, 1, 10)
     again = ingest_points_via_handoff(spark, points, flaky_provider_points, AS_OF, f"{root}/handoff2", f"{root}/raw")
     assert again.count() == 100
+
+
+def test_overlapping_daily_runs_keep_the_shared_hour_twice(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    one = _locations(spark).where("location_id = 1")
+    for as_of in (AS_OF, AS_OF + dt.timedelta(days=1)):
+        result = ingest_observations(spark, one, flaky_provider, as_of, f"{root}/fact", f"{root}/landing")
+    fact = result.appended
+    assert fact.count() == 50
+    assert fact.select("validdate").distinct().count() == 49

@@ -216,3 +216,18 @@ def test_quarantine_splits_in_one_pass(spark, golden_fact):
     bad = {(r.location_id, r.reason) for r in quality.read_quarantine(spark, root).collect()}
     assert bad == {(None, "null_location"), (5, "invalid_value"), (6, "null_coordinate")}
     assert spark.read.parquet(clean_path).count() == fact.count() - 3
+
+
+def test_freshness_of_an_empty_source_is_an_error(spark, golden_fact):
+    from obsmart.operators import quality
+
+    empty = golden_fact.where(F.lit(False))
+    rows = {
+        r.source: r
+        for r in quality.source_freshness(
+            {"fact": (golden_fact, "validdate"), "empty": (empty, "validdate")},
+            as_of=dt.datetime(2025, 3, 3, 0, 0),
+        ).collect()
+    }
+    assert rows["empty"].newest is None and rows["empty"].status == "error"
+    assert rows["fact"].age_hours == pytest.approx(23.0) and rows["fact"].status == "pass"

@@ -93,3 +93,14 @@ def test_dedup_single_arrival_takes_earliest_landing(spark, odd_dir):
         F.min(F.struct("fetched_at", "batch_id")).alias("f")
     ).select("location_id", "validdate", "f.fetched_at", "f.batch_id")
     assert canon(got.select("location_id", "validdate", "fetched_at", "batch_id").collect()) == canon(first.collect())
+
+
+def test_streaming_summary_rerun_without_input_changes_nothing(spark, sf_small):
+    root, landed, parts = _split_landing(spark, os.path.join(sf_small, "landed_readings.parquet"))
+    locs = spark.read.parquet(os.path.join(sf_small, "location_dim.parquet"))
+    landing, out, ckpt = f"{root}/landing", f"{root}/summary", f"{root}/ckpt"
+    _drop(landed, landing, "a")
+    streams.streaming_daily_summary(landed_stream(spark, landing), locs, out, ckpt)
+    first = canon(spark.read.parquet(out).collect())
+    streams.streaming_daily_summary(landed_stream(spark, landing), locs, out, ckpt)
+    assert canon(spark.read.parquet(out).collect()) == first
