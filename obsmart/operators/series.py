@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.time import ntz_epoch_micros
 from obsmart.schemas import INVALID_SENTINEL
-from obsmart.operators.joins import keyed_join
+from obsmart.operators.joins import HOT_ROWS, keyed_join
+from obsmart.session import BROADCAST_MAX_ROWS
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -90,7 +91,12 @@ def fill_hourly_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
-def temperature_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
+def temperature_anomalies(
+    fact: DataFrame,
+    threshold: float = 3.0,
+    hot_rows: int = HOT_ROWS,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their
     location's mean for that calendar month.
 
@@ -109,7 +115,14 @@ def temperature_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     ).where(F.col("_sd") > 0)
     z = (F.col("t_2m_c") - F.col("_mean")) / F.col("_sd")
     return (
-        keyed_join(used, stats.drop("rows"), ["location_id", "_m"], stats.select("location_id", "_m", "rows"))
+        keyed_join(
+            used,
+            stats.drop("rows"),
+            ["location_id", "_m"],
+            stats.select("location_id", "_m", "rows"),
+            hot_rows=hot_rows,
+            broadcast_max_rows=broadcast_max_rows,
+        )
         .select("location_id", "validdate", "t_2m_c", z.alias("z"))
         .where(F.abs(F.col("z")) > threshold)
     )

@@ -29,3 +29,14 @@ def test_bounded_side_is_broadcast(spark):
     rows = large.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
     got = keyed_join(large, small, ["k"], rows)
     assert got.count() == 100
+
+
+def test_anomalies_are_the_same_through_the_salted_join(spark, sf_mid):
+    from obsmart.operators import series
+
+    fact = spark.read.parquet(f"{sf_mid}/weather_fact.parquet")
+    # A low threshold makes every reading an anomaly, so every row goes through the join.
+    plain = series.temperature_anomalies(fact, threshold=-1.0)
+    salted = series.temperature_anomalies(fact, threshold=-1.0, hot_rows=100, broadcast_max_rows=0)
+    assert canon(salted.collect()) == canon(plain.collect())
+    assert plain.count() > 0
