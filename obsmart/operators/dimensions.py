@@ -36,7 +36,11 @@ def dense_index(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Rows tied on every order key may take their indexes in any order, so a
+    # random last key spreads a large tie over several ranges instead of one task.
+    keyed = df.withColumn("_tie", F.rand(seed=17))
+    full_order = [*order, F.col("_tie")]
+    ranged = keyed.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     # monotonically_increasing_id holds the partition id in its upper bits and
     # the row's position inside the partition in the lower 33 bits.
     numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
@@ -58,7 +62,7 @@ def dense_index(
     return (
         numbered.join(F.broadcast(firsts), "_part")
         .withColumn(name, idx)
-        .drop("_part", "_rn", "_first")
+        .drop("_part", "_rn", "_first", "_tie")
     )
 
 

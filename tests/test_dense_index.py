@@ -21,3 +21,11 @@ def test_dense_index_with_ties_and_nulls(spark):
     assert sorted(r.idx for r in rows) == list(range(len(data)))
     by_idx = [r.k for r in sorted(rows, key=lambda r: r.idx)]
     assert by_idx == sorted(by_idx, key=lambda k: (k is not None, k or 0))
+
+
+def test_dense_index_spreads_a_large_tie(spark):
+    df = spark.range(0, 6000).select(F.lit(1).alias("k"), F.col("id").alias("v")).repartition(7)
+    rows = dense_index(df, [F.col("k").asc()], "idx").collect()
+    assert sorted(r.idx for r in rows) == list(range(6000))
+    assert sorted(r.v for r in rows) == list(range(6000))
+    assert "_tie" not in rows[0].asDict()
