@@ -26,7 +26,7 @@ SAMPLE_ROWS = 8192
 PART_ROWS = 128
 NEIGHBOURS = 10
 # Share of the sample's true neighbours that must lie in the parts a query visits.
-WANTED_RECALL = 0.98
+WANTED_RECALL = 0.97
 # Vectors and queries that one task compares at once.
 BLOCK_ROWS, BLOCK_QUERIES = 32_768, 4096
 
@@ -186,22 +186,22 @@ def search(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     schema = T.StructType([*valid.schema.fields, T.StructField("parts", T.ArrayType(T.IntegerType()))])
     placed = stored(valid.mapInArrow(place, schema), "placed-vectors")
     rows = placed.select("vec_id", "embedding", F.col("parts")[0].alias("part"))
-    asked = placed.where("asks").select("vec_id", "embedding", F.explode("parts").alias("part"))
+    asked = placed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("parts").alias("part"))
     # Large parts are dealt into blocks, so that equal vectors, however many, don't meet in one task.
     blocks = lambda df, most, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name))
     grid = blocks(rows, BLOCK_ROWS, "row_blocks").join(blocks(asked, BLOCK_QUERIES, "query_blocks"), "part")
     # One row a part; there are at most SAMPLE_ROWS / PART_ROWS parts.
     grid = F.broadcast(grid)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    rows = rows.join(grid, "part").select("part", own("row_blocks").alias("a"), every("query_blocks").alias("b"), "vec_id", "embedding")
-    asked = asked.join(grid, "part").select("part", every("row_blocks").alias("a"), own("query_blocks").alias("b"), "vec_id", "embedding")
+    own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    rows = rows.join(grid, "part").select("part", own("vec_id", "row_blocks").alias("a"), every("query_blocks").alias("b"), "vec_id", "embedding")
+    asked = asked.join(grid, "part").select("part", every("row_blocks").alias("a"), own("query_id", "query_blocks").alias("b"), "query_id", "query")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         if left.num_rows and right.num_rows:
             ids, x = left.column("vec_id").to_numpy(), _matrix(left.column("embedding").combine_chunks())
-            asks, q = right.column("vec_id").to_numpy(), _matrix(right.column("embedding").combine_chunks())
+            asks, q = right.column("query_id").to_numpy(), _matrix(right.column("query").combine_chunks())
             runs = [_best(q[a : a + 256], asks[a : a + 256], x, ids, k) for a in range(0, len(q), 256)]
             found = tuple(np.concatenate(c) for c in zip(*runs))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
