@@ -7,10 +7,10 @@ digests, and one of their checksums. Subtracting two fingerprints cancels what
 both texts have. A cell left with a single digest gives it away; taking it out
 of its other cells frees more, until all differing digests are recovered.
 
-That fails when too many differ. The comparison is then repeated with a table
-16 times as large, laid out as 16 small ones that each take a share of the
-digests, and again for those of them that still fail. All of it is plain column
-expressions on the rows at hand.
+That fails when too many differ. The comparison is then repeated with a larger
+table, laid out as many small ones that each take a share of the digests, and
+again for those of them that still fail. All of it is plain column expressions
+on the rows at hand.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ PASSAGE_WORDS = 20
 ROWS, WIDTH = 3, 8
 # Unravelling a table this small takes few rounds or doesn't work at all.
 ROUNDS = 6
-SPLIT = 16
+# Digests that a small table should get when a comparison is repeated, and how many tables it has at most.
+SHARE, MOST_TABLES = 12, 32
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,9 +47,9 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(1))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    part = F.call_function("shiftright", digest, (F.floor(cell / WIDTH) * 16).cast("int"))
-    return part.bitwiseAND(F.lit(WIDTH - 1)) == cell % WIDTH
+def _place(digest: Column, row: int) -> Column:
+    """The digest's cell in one of the rows."""
+    return F.shiftright(digest, 16 * row).bitwiseAND(F.lit(WIDTH - 1).cast("long"))
 
 
 def _changed(cell: Column, n: Column, digest: Column) -> Column:
@@ -63,12 +64,15 @@ def _empty() -> Column:
     return F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"))
 
 
+def _by_row(make: Callable[[int], Column]) -> Column:
+    return F.concat(*(make(row) for row in range(ROWS)))
+
+
 def sketch(digests: Column) -> Column:
     """The table's cells for an array of distinct digests."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(ROWS * WIDTH - 1)),
-        lambda i: F.aggregate(F.filter(digests, lambda d: _in_cell(d, i)), _empty(), lambda c, d: _changed(c, F.lit(1), d)),
-    )
+    places = F.sequence(F.lit(0).cast("long"), F.lit(WIDTH - 1).cast("long"))
+    filled = lambda own: F.aggregate(own, _empty(), lambda c, d: _changed(c, F.lit(1), d))
+    return _by_row(lambda row: F.transform(places, lambda i: filled(F.filter(digests, lambda d: _place(d, row) == i))))
 
 
 def as_text(cells: Column) -> Column:
@@ -86,15 +90,20 @@ def recovered(old: Column, new: Column) -> Column:
             (a["n"] - b["n"]).alias("n"), a["digest"].bitwiseXOR(b["digest"]).alias("digest"), a["check"].bitwiseXOR(b["check"]).alias("check")
         )
     )
-    alone = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"]))
+    alone = lambda c: c["n"].isin(1, -1) & (c["check"] == _check(c["digest"]))
 
     def unravel(state: Column, _: Column) -> Column:
         single = F.array_distinct(F.transform(F.filter(state["cells"], alone), lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
-        without = lambda free: F.transform(
-            state["cells"],
-            lambda c, i: F.aggregate(F.filter(free, lambda f: _in_cell(f["digest"], i)), c, lambda c, f: _changed(c, -f["n"], f["digest"])),
+        taken = lambda cell, own: F.aggregate(own, cell, lambda c, f: _changed(c, -f["n"], f["digest"]))
+        without = lambda free: _by_row(
+            lambda row: F.transform(
+                F.slice(state["cells"], row * WIDTH + 1, WIDTH),
+                lambda c, i: taken(c, F.filter(free, lambda f: _place(f["digest"], row) == i)),
+            )
         )
-        return _let(single, lambda free: F.struct(without(free).alias("cells"), F.concat(state["found"], free).alias("found")))
+        # Once nothing is free any more, the remaining rounds cost next to nothing.
+        after = lambda free: F.struct(without(free).alias("cells"), F.concat(state["found"], free).alias("found"))
+        return _let(single, lambda free: F.when(F.size(free) == 0, state).otherwise(after(free)))
 
     start = F.struct(left.alias("cells"), F.expr("cast(array() as array<struct<n:int,digest:bigint>>)").alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, unravel)
@@ -102,27 +111,34 @@ def recovered(old: Column, new: Column) -> Column:
     return _let(end, lambda e: F.when(F.forall(e["cells"], clean), e["found"]))
 
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """Recover the differing digests of each pair of versions.
+def _tried(found: Column, old: Column, new: Column) -> Column:
+    """What a comparison recovered, and both sides' digests if it failed."""
+    return _let(found, lambda f: F.struct(f.alias("found"), F.when(f.isNull(), old).alias("old"), F.when(f.isNull(), new).alias("new")))
+
 
-    ``pairs`` has ``pair``, ``old`` and ``new`` (arrays of distinct digests).
-    Returns ``pair`` and ``found`` (see ``recovered``), with one or more rows a
-    pair that together hold all its differences.
+def retried(failed: DataFrame) -> DataFrame:
+    """Recover the differing digests of pairs whose first comparison failed, with larger tables.
+
+    ``failed`` has ``pair``, ``old`` and ``new`` (arrays of distinct digests).
+    Returns ``pair`` and ``found`` (see ``recovered``); a pair has several
+    rows, which together hold all its differences.
     """
-    done, level = None, 0
-    while True:
-        found = recovered(sketch(F.col("old")), sketch(F.col("new")))
-        kept = lambda side: F.when(F.col("found").isNull(), F.col(side)).alias(side)
-        tried = stored(pairs.withColumn("found", found).select("pair", "found", kept("old"), kept("new")), "differences")
-        solved = tried.where("found is not null").select("pair", "found")
-        done = solved if done is None else done.unionByName(solved)
-        failed = tried.where("found is null")
-        if failed.isEmpty():
-            return done
+    solved, level = failed.select("pair", F.expr("cast(array() as array<struct<n:int,digest:bigint>>)").alias("found")), 0
+    while not failed.isEmpty():
         level += 1
-        share = lambda side, s: F.filter(F.col(side), lambda d: F.pmod(F.xxhash64(d, F.lit(100 + level)), F.lit(SPLIT)) == s)
-        split = F.transform(F.sequence(F.lit(0), F.lit(SPLIT - 1)), lambda s: F.struct(share("old", s).alias("old"), share("new", s).alias("new")))
-        pairs = failed.select("pair", F.explode(split).alias("s")).select("pair", "s.old", "s.new")
+        # Few digests that fail together share all their cells: deal those out widely.
+        tables = F.greatest(F.ceil((F.size("old") + F.size("new")) / SHARE), F.lit((1, 3, 8)[min(level, 3) - 1]))
+        counted = failed.select("pair", "old", "new", F.least(tables, F.lit(MOST_TABLES)).cast("int").alias("tables"))
+        mine = lambda side, t: F.filter(F.col(side), lambda d: F.pmod(F.xxhash64(d, F.lit(100 + level)), F.col("tables")) == t)
+        small = (
+            counted.select("*", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)).alias("t"))
+            .select("pair", mine("old", F.col("t")).alias("old"), mine("new", F.col("t")).alias("new"))
+        )
+        tried = small.select("pair", _tried(recovered(sketch(F.col("old")), sketch(F.col("new"))), F.col("old"), F.col("new")).alias("t"))
+        tried = stored(tried.select("pair", "t.*"), "differences")
+        solved = solved.unionByName(tried.where("found is not null").select("pair", "found"))
+        failed = tried.where("found is null").select("pair", "old", "new")
+    return solved
 
 
 def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFrame:
@@ -136,13 +152,19 @@ def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFram
     names = [base, *others]
     plain = [F.col(f"`{c}`") for c in texts.columns if c not in names]
     digested = texts.select(F.struct(*plain).alias("row"), *(passage_digests(F.col(f"`{n}`")).alias(n) for n in names))
+    sketched = digested.select("*", *(sketch(F.col(n)).alias(f"{n}_cells") for n in names))
+    compared = sketched.select(
+        F.monotonically_increasing_id().alias("id"), "row",
+        *(as_text(F.col(f"{n}_cells")).alias(f"{n}_fingerprint") for n in names),
+        *((F.size(base) + F.size(o)).alias(f"both_{o}") for o in others),
+        *(_tried(recovered(F.col(f"{base}_cells"), F.col(f"{o}_cells")), F.col(base), F.col(o)).alias(f"first_{o}") for o in others),
+    )
     # Stored, so that the number given to a row stays the same.
-    rows = stored(digested.withColumn("id", F.monotonically_increasing_id()), "versions")
-    sides = F.array(*(F.struct(F.struct("id", F.lit(i).alias("other")).alias("pair"), F.col(base).alias("old"), F.col(o).alias("new")) for i, o in enumerate(others)))
-    found = differences(rows.select(F.explode(sides).alias("p")).select("p.*"))
-    differ = [F.sum(F.when(F.col("pair.other") == i, F.size("found")).otherwise(0)).alias(f"_{i}") for i in range(len(others))]
-    counts = found.groupBy(F.col("pair.id").alias("id")).agg(*differ)
-    prints = rows.select("id", "row", *(as_text(sketch(F.col(n))).alias(f"{n}_fingerprint") for n in names), *(F.size(n).alias(f"_n_{n}") for n in names))
-    both = lambda o: F.col(f"_n_{base}") + F.col(f"_n_{o}")
-    likeness = [((both(o) - F.col(f"_{i}")) / (both(o) + F.col(f"_{i}"))).alias(f"near_{o}") for i, o in enumerate(others)]
-    return prints.join(counts, "id").select("row", *(f"{n}_fingerprint" for n in names), *likeness)
+    rows = stored(compared, "versions")
+    sides = F.array(*(F.struct(F.struct("id", F.lit(o).alias("other")).alias("pair"), F.col(f"first_{o}").alias("first")) for o in others))
+    failed = rows.select(F.explode(sides).alias("p")).where("p.first.found is null").select("p.pair", "p.first.old", "p.first.new")
+    differ = [F.sum(F.when(F.col("pair.other") == o, F.size("found")).otherwise(0)).alias(f"more_{o}") for o in others]
+    later = retried(failed).groupBy(F.col("pair.id").alias("id")).agg(*differ)
+    gap = lambda o: F.when(F.col(f"first_{o}.found").isNull(), F.col(f"more_{o}")).otherwise(F.size(F.col(f"first_{o}.found")))
+    likeness = [((F.col(f"both_{o}") - gap(o)) / (F.col(f"both_{o}") + gap(o))).alias(f"near_{o}") for o in others]
+    return rows.join(later, "id", "left").select("row", *(f"{n}_fingerprint" for n in names), *likeness)
