@@ -36,9 +36,10 @@ def dense_index(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # Rows tied on every order key may take their indexes in any order, so a
-    # random last key spreads a large tie over several ranges instead of one task.
-    keyed = df.withColumn("_tie", F.rand(seed=17))
+    # Rows tied on every order key may take their indexes in any order; a last key
+    # from the row's own columns spreads a large tie over several ranges, and stays
+    # the same when a task is retried.
+    keyed = df.withColumn("_tie", F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)))
     full_order = [*order, F.col("_tie")]
     ranged = keyed.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     # monotonically_increasing_id holds the partition id in its upper bits and

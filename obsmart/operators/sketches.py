@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct locations per day, quantiles, heavy hitters.
 
 All three aggregate map-side: each task folds its rows into a small summary
-(an HLL sketch, a quantile summary, a count per id) and only those summaries
+(distinct pairs, a quantile summary, a count per id) and only those summaries
 cross the shuffle, so a location holding a third of the rows costs no more
 than any other.
 """
@@ -12,43 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.time import column_utc_date
-from obsmart.session import broadcast_if_bounded, ensure_checkpoint_dir
 
-# HLL sketch precision: 2^14 buckets, relative standard error about 0.8 %,
-# so the 5 % bound sits some six standard errors out; sketches stay small
-# (at most 16 KB) when each task ships one per day.
-HLL_LG_K = 14
-# Days whose sketch estimate is at most this are counted exactly.
-EXACT_UP_TO = 1000
 
+def approx_daily_locations(fact: DataFrame) -> DataFrame:
+    """Distinct reporting locations per UTC day.
 
-def approx_daily_locations(fact: DataFrame, lg_k: int = HLL_LG_K, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
-    """Distinct reporting locations per UTC day, estimated with an HLL sketch.
-
-    Each task builds one sketch per day and sketches merge in the final
-    aggregate. Days whose estimate is small are recounted exactly from the
-    distinct (day, location) pairs of just those days, so a day with few
-    locations gets its exact count.
+    Each task folds its readings to distinct (day, location) pairs before the
+    shuffle, which leaves so few rows that counting them exactly costs no more
+    than merging sketches, for a day of any size.
     """
     dated = fact.select(column_utc_date(fact, "validdate").alias("observation_date"), "location_id")
-    per_day = dated.groupBy("observation_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("location_id", lg_k)).alias("est"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    # One row per day; stored once because the size check and the result both read it.
-    ensure_checkpoint_dir(fact.sparkSession)
-    per_day = per_day.checkpoint(eager=True)
-    small_days = per_day.where(F.col("est") <= exact_up_to).select("observation_date")
-    exact = (
-        dated.where(F.col("location_id").isNotNull())
-        .join(broadcast_if_bounded(small_days), "observation_date", "left_semi")
-        .distinct()
-        .groupBy("observation_date")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    est = F.when(F.col("est") <= exact_up_to, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("est"))
-    return per_day.join(exact, "observation_date", "left").select(
-        "observation_date", est.cast("double").alias("est_locations"), F.col("rows").cast("long")
+    pairs = dated.groupBy("observation_date", "location_id").agg(F.count(F.lit(1)).alias("rows"))
+    return pairs.groupBy("observation_date").agg(
+        F.count("location_id").cast("double").alias("est_locations"), F.sum("rows").cast("long").alias("rows")
     )
 
 

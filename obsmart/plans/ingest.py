@@ -24,7 +24,7 @@ from obsmart.functions.conform import (
     validate_keys,
 )
 from obsmart.schemas import FACT_COLUMNS, POINT_PARAMETERS, REQUIRED_LANDED_COLUMNS
-from obsmart.sinks.tables import append_by_name, append_fact, read_fact
+from obsmart.sinks.tables import LOAD_PARTITION, append_by_name, append_fact
 from obsmart.sources.fetch import (
     DEFAULT_MODEL,
     HOUR,
@@ -109,9 +109,10 @@ def ingest_observations(
         return IngestResult(None, rejects, metrics, batch_path)
     rows = conform_fetched(readings)
     validate_keys(rows)
-    append_fact(spark, rows, fact_path)
-    metrics["rows_loaded"] = metrics["rows_fetched"]
-    appended = read_fact(spark, fact_path).select(*FACT_COLUMNS)
+    load = f"fetch-{uuid.uuid4().hex}"
+    append_fact(spark, rows, fact_path, load)
+    appended = spark.read.parquet(fact_path).where(F.col(LOAD_PARTITION) == load).select(*FACT_COLUMNS)
+    metrics["rows_loaded"] = appended.count()
     return IngestResult(appended, rejects, metrics, batch_path)
 
 

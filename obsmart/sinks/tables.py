@@ -7,6 +7,7 @@ reading so that date filters prune whole folders.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -82,12 +83,26 @@ def by_date_ranges(df: DataFrame, date_col: str, *then: str) -> DataFrame:
     return df.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in then])
 
 
-def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str) -> None:
-    """Append readings to the fact table, partitioned by UTC date of ``validdate``."""
+# Second partition level of the fact: one value for each load.
+LOAD_PARTITION = "load"
+
+
+def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str, load: str | None = None) -> None:
+    """Append readings to the fact table, partitioned by UTC date of ``validdate`` and by load.
+
+    A load that is named can be repeated: it replaces its own folders and
+    touches no other rows. Without a name, every call adds its rows.
+    """
     with_day = fact_rows.withColumn(FACT_PARTITION, column_utc_date(fact_rows, "validdate"))
-    ranged = by_date_ranges(with_day, FACT_PARTITION, "location_id", "validdate")
-    declared = T.StructType(FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.DateType())])
-    append_by_name(spark, ranged, path, partition_by=(FACT_PARTITION,), schema=declared)
+    rows = _aligned(with_day, T.StructType([*FACT_SCHEMA.fields, T.StructField(FACT_PARTITION, T.DateType())]))
+    rows = by_date_ranges(rows, FACT_PARTITION, "location_id", "validdate")
+    (
+        rows.withColumn(LOAD_PARTITION, F.lit(load or f"batch-{uuid.uuid4().hex}"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FACT_PARTITION, LOAD_PARTITION)
+        .parquet(path)
+    )
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -105,9 +120,8 @@ def create_table(spark: SparkSession, schema: T.StructType, path: str, if_exists
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read the fact table back without its partition column."""
-    df = spark.read.parquet(path)
-    return df.drop(FACT_PARTITION) if FACT_PARTITION in df.columns else df
+    """Read the fact table back without its partition columns."""
+    return spark.read.parquet(path).drop(FACT_PARTITION, LOAD_PARTITION)
 
 
 def upsert_partitions(
@@ -130,7 +144,9 @@ def upsert_partitions(
     if schema is not None:
         touched = updates.select(partition_col).distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
-        kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+        # Null-safe, so that a row without a key value is replaced like any other.
+        changed = updates.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
+        kept = current.join(changed, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
     merged = by_date_ranges(merged, partition_col, *keys)
     if schema is not None:

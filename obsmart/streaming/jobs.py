@@ -3,22 +3,30 @@
 Every job runs with ``trigger(availableNow=True)``: it processes all input
 available at start in bounded micro-batches and stops, and its checkpoint
 records which files are done, so a restart resumes without repeating input.
-Sinks are either Spark's file sink (exactly-once through its own log) or a
-``foreachBatch`` writer whose output folder is keyed by the micro-batch id,
-so a micro-batch that is re-run after a failure overwrites its own output
-instead of adding to it.
+Sinks are ``foreachBatch`` writers that either merge by key or write to folders
+named by the micro-batch, so a micro-batch that is re-run after a failure
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import zlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions.conform import conform_landed, missing_key_filter
 from obsmart.operators.joins import keyed_join
 from obsmart.operators.rollup import DAY_KEYS, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
-from obsmart.sinks.tables import FACT_PARTITION, by_date_ranges, existing_schema, upsert_partitions
+from obsmart.sinks.tables import (
+    FACT_PARTITION,
+    append_fact,
+    existing_schema,
+    merge_into_partitions,
+    read_fact,
+    upsert_partitions,
+)
 from obsmart.session import ensure_checkpoint_dir
 from obsmart.streaming.landing import run_to_completion
 
@@ -36,27 +44,29 @@ def _guard_keys(conformed: DataFrame) -> DataFrame:
 def incremental_ingest(stream: DataFrame, fact_path: str, checkpoint: str) -> None:
     """Conform landed batches and append each exactly once to the fact table.
 
-    The file sink's log makes each micro-batch's files visible exactly once;
-    the checkpoint makes a restart resume after the last committed batch.
+    The table may already have rows, and batch jobs may append to it too. Each
+    micro-batch is a load of its own, named by the checkpoint and the
+    micro-batch's number; if it runs again after a failure, it replaces what
+    it had written.
     """
-    conformed = _guard_keys(conform_landed(stream))
-    out = conformed.withColumn(FACT_PARTITION, F.to_date("validdate"))
-    # A backlog micro-batch can span many dates; date ranges keep files per date few.
-    out = by_date_ranges(out, FACT_PARTITION, "location_id", "validdate")
+    name = f"stream-{zlib.crc32(checkpoint.encode()):08x}"
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        append_fact(batch.sparkSession, batch, fact_path, load=f"{name}-{epoch_id:012d}")
+
     query = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(FACT_PARTITION)
+        _guard_keys(conform_landed(stream))
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(fact_path)
+        .start()
     )
     run_to_completion(query)
 
 
 def read_ingested_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The fact rows written by ``incremental_ingest`` (read through the sink's log)."""
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    """The fact's rows, however they were appended."""
+    return read_fact(spark, fact_path).select(*FACT_COLUMNS)
 
 
 def _summary_aggregates(stream: DataFrame) -> DataFrame:
@@ -105,45 +115,27 @@ DEDUP_COLUMNS = ("location_id", "validdate", "batch_id", "fetched_at") + ALL_MEA
 def streaming_dedup_readings(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Pass each (location, hour) through once, from its earliest landing.
 
-    Within a micro-batch the earliest landing per key is a partial-aggregating
-    minimum over (fetched_at, batch_id); keys already written are removed
-    with an anti-join against the output's partitions for the same dates,
-    which are also the dedup state that survives restarts. A re-run
-    micro-batch rewrites its own folder.
+    The output is one table by date. A micro-batch is merged into the dates it
+    touches, and the smallest (fetched_at, batch_id) stays, so the order in
+    which landings arrive does not matter and a repeated micro-batch changes
+    nothing.
     """
     spark = stream.sparkSession
-    ensure_checkpoint_dir(spark)
-    conformed = conform_landed(stream, keep=("batch_id", "fetched_at")).where(
-        F.col("location_id").isNotNull()
-    )
+    conformed = conform_landed(stream, keep=("batch_id", "fetched_at")).where(F.col("location_id").isNotNull())
 
-    def write_new(batch: DataFrame, epoch_id: int) -> None:
-        first = batch.groupBy("location_id", "validdate").agg(
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = rows.groupBy("location_id", "validdate", FACT_PARTITION).agg(
             F.min(F.struct("fetched_at", "batch_id", *ALL_MEASURES)).alias("r")
         )
-        rows = first.select(
-            "location_id", "validdate", "r.batch_id", "r.fetched_at", *[F.col(f"r.{m}") for m in ALL_MEASURES]
-        ).withColumn(FACT_PARTITION, F.to_date("validdate"))
-        rows = rows.checkpoint(eager=True)
-        if existing_schema(spark, out_path) is not None:
-            # Only the dates this micro-batch touches (a list bounded by its
-            # span of days) are read back, so the check does not grow with history.
-            days = [r[0] for r in rows.select(FACT_PARTITION).distinct().collect()]
-            seen = (
-                spark.read.parquet(out_path)
-                .where((F.col("epoch") != epoch_id) & F.col(FACT_PARTITION).isin(days))
-                .select("location_id", "validdate")
-            )
-            rows = rows.join(seen, ["location_id", "validdate"], "left_anti")
-        (
-            by_date_ranges(rows, FACT_PARTITION, "location_id", "validdate")
-            .write.mode("overwrite")
-            .partitionBy(FACT_PARTITION)
-            .parquet(_epoch_path(out_path, epoch_id))
-        )
+        kept = [F.col(f"r.{c}").alias(c) for c in ("batch_id", "fetched_at", *ALL_MEASURES)]
+        return first.select("location_id", "validdate", *kept, FACT_PARTITION)
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        dated = batch.select(*DEDUP_COLUMNS, F.to_date("validdate").alias(FACT_PARTITION))
+        merge_into_partitions(spark, dated, out_path, FACT_PARTITION, earliest, ("location_id", "validdate"))
 
     query = (
-        conformed.writeStream.foreachBatch(write_new)
+        conformed.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -159,10 +151,12 @@ def read_epoch_table(spark: SparkSession, path: str, columns: tuple[str, ...] |
 LATE_AFTER_HOURS = 48.0
 
 
-def late_rows(batch: DataFrame, prior_progress_us: Column | None = None, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
+def late_rows(batch: DataFrame, known: DataFrame | None = None, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Tag rows with the stream's event-time progress at their landing and lateness.
 
-    progress(f) is the largest validdate among rows landed strictly before f.
+    progress(f) is the largest validdate among rows landed strictly before f,
+    in this batch or among ``known`` landings (``_f`` and ``_m``: a landing's
+    time and largest validdate, in microseconds).
     Landings fold to one row per fetched_at; the running maximum over them is
     taken per landing day (a window over that day's landings) plus the
     maximum of all earlier days (a window over days, one row each), so no
@@ -171,7 +165,11 @@ def late_rows(batch: DataFrame, prior_progress_us: Column | None = None, late_af
     us = batch.withColumns(
         {"_f": F.unix_micros("fetched_at"), "_v": F.unix_micros("validdate")}
     )
-    landings = us.groupBy("_f").agg(F.max("_v").alias("_m"), F.count(F.lit(1)).alias("_n")).withColumn(
+    landings = us.groupBy("_f").agg(F.max("_v").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    if known is not None:
+        landings = landings.unionByName(known.select("_f", "_m", F.lit(0).cast("long").alias("_n")))
+        landings = landings.groupBy("_f").agg(F.max("_m").alias("_m"), F.sum("_n").alias("_n"))
+    landings = landings.withColumn(
         "_day", F.floor(F.col("_f") / F.lit(86_400_000_000)).cast("long")
     )
     days = landings.groupBy("_day").agg(F.max("_m").alias("_dm")).withColumn(
@@ -182,8 +180,6 @@ def late_rows(batch: DataFrame, prior_progress_us: Column | None = None, late_af
         F.max("_m").over(Window.partitionBy("_day").orderBy("_f").rowsBetween(Window.unboundedPreceding, -1)),
     )
     parts = [F.col("_before_day"), F.col("_before_in_day")]
-    if prior_progress_us is not None:
-        parts.append(prior_progress_us)
     progress = within.join(days.select("_day", "_before_day"), "_day").select(
         "_f", F.greatest(*parts).alias("_progress")
     )
@@ -196,31 +192,24 @@ def late_rows(batch: DataFrame, prior_progress_us: Column | None = None, late_af
 def streaming_late_rows(stream: DataFrame, late_path: str, fact_path: str, state_path: str, checkpoint: str) -> None:
     """Route landed rows more than two days behind the stream's progress to a late table.
 
-    On-time rows are conformed and continue to the fact folder. The largest
-    validdate seen so far is kept per micro-batch in a small state table so
-    the next micro-batch starts from it.
+    On-time rows are conformed and continue to the fact folder. A small state
+    table keeps each landing's largest validdate, so progress is that of the
+    earlier landings, not of whatever arrived first.
     """
     spark = stream.sparkSession
 
     def route(batch: DataFrame, epoch_id: int) -> None:
-        prior_us = None
+        known = None
         if existing_schema(spark, state_path) is not None:
-            prior_us = (
-                spark.read.parquet(state_path).where(F.col("epoch") < epoch_id).agg(F.max("max_validdate_us")).first()[0]
-            )
-        prior = None if prior_us is None else F.lit(prior_us)
-        tagged = late_rows(batch, prior).checkpoint(eager=True)
+            known = spark.read.parquet(state_path).where(F.col("epoch") < epoch_id).select("_f", "_m")
+        tagged = late_rows(batch, known).checkpoint(eager=True)
         tagged.where("is_late").select(
             "batch_id", "location_id", "validdate", "fetched_at", "lag_hours"
         ).write.mode("overwrite").parquet(_epoch_path(late_path, epoch_id))
         on_time = tagged.where(~F.col("is_late")).select(*batch.columns)
         conform_landed(on_time).write.mode("overwrite").parquet(_epoch_path(fact_path, epoch_id))
-        high = tagged.agg(F.max("_v").alias("m")).first()["m"]
-        if prior_us is not None:
-            high = prior_us if high is None else max(high, prior_us)
-        spark.createDataFrame([(high,)], "max_validdate_us long").write.mode("overwrite").parquet(
-            _epoch_path(state_path, epoch_id)
-        )
+        landings = tagged.groupBy("_f").agg(F.max("_v").alias("_m"))
+        landings.write.mode("overwrite").parquet(_epoch_path(state_path, epoch_id))
 
     query = (
         stream.writeStream.foreachBatch(route)

@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
+from obsmart.sinks.tables import read_fact
 from obsmart.plans.ingest import ingest_observations
 from obsmart.schemas import LOCATION_SCHEMA
 from obsmart.sources.fetch import MAIN_PARAMETERS
@@ -116,6 +117,7 @@ def test_overlapping_daily_runs_keep_the_shared_hour_twice(spark):
     one = _locations(spark).where("location_id = 1")
     for as_of in (AS_OF, AS_OF + dt.timedelta(days=1)):
         result = ingest_observations(spark, one, flaky_provider, as_of, f"{root}/fact", f"{root}/landing")
-    fact = result.appended
+        assert result.appended.count() == result.metrics["rows_loaded"] == 25
+    fact = read_fact(spark, f"{root}/fact")
     assert fact.count() == 50
     assert fact.select("validdate").distinct().count() == 49

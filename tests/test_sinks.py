@@ -28,7 +28,7 @@ def test_append_matches_columns_by_name(spark, sf_small):
     sinks.append_fact(spark, shuffled, path)
     got = sinks.read_fact(spark, path).select(*FACT_COLUMNS)
     assert canon(got.collect()) == canon(fact.unionAll(fact).collect())
-    assert sorted(spark.read.parquet(path).columns) == sorted(FACT_COLUMNS + ("observation_date",))
+    assert sorted(spark.read.parquet(path).columns) == sorted(FACT_COLUMNS + ("observation_date", "load"))
 
 
 def test_overwrite_twice_keeps_one_copy(spark, sf_small):

@@ -78,7 +78,7 @@ def test_heavy_hitters(spark, folder):
         assert r.share == pytest.approx(r.est_rows / total)
 
 
-def test_sketch_estimate_alone_meets_the_bound(spark):
+def test_daily_locations_are_exact_on_every_day(spark):
     from obsmart.operators.sketches import approx_daily_locations
 
     path = _path("sf0.1")
@@ -89,6 +89,5 @@ def test_sketch_estimate_alone_meets_the_bound(spark):
         ).fetchall()
     )
     fact = spark.read.parquet(f"{path}/weather_fact.parquet")
-    got = {r.observation_date: r.est_locations for r in approx_daily_locations(fact, exact_up_to=-1).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
+    got = {r.observation_date: r.est_locations for r in approx_daily_locations(fact).collect()}
+    assert got == exact

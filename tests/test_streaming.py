@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.conform import conform_landed
 from obsmart.operators import rollup
+from obsmart.sinks.tables import append_fact
 from obsmart.streaming import jobs as streams
 from obsmart.streaming.landing import landed_stream
 
@@ -104,3 +106,63 @@ def test_streaming_summary_rerun_without_input_changes_nothing(spark, sf_small):
     first = canon(spark.read.parquet(out).collect())
     streams.streaming_daily_summary(landed_stream(spark, landing), locs, out, ckpt)
     assert canon(spark.read.parquet(out).collect()) == first
+
+
+def _landings(landed):
+    """The landed rows as one frame for each landing time, in order of landing."""
+    times = [r[0] for r in landed.select("fetched_at").distinct().orderBy("fetched_at").limit(4).collect()]
+    return [landed.where(F.col("fetched_at") == F.lit(t)) for t in times]
+
+
+def test_incremental_ingest_joins_rows_that_are_there(spark, sf_small):
+    root, landed, parts = _split_landing(spark, os.path.join(sf_small, "landed_readings.parquet"))
+    landing, fact, ckpt = f"{root}/landing", f"{root}/fact", f"{root}/ckpt"
+    batch = conform_landed(landed.limit(50))
+    append_fact(spark, batch, fact)
+    for name, part in zip("ab", parts):
+        _drop(part, landing, name)
+        streams.incremental_ingest(landed_stream(spark, landing), fact, ckpt)
+    append_fact(spark, batch, fact)
+    expected = conform_landed(landed).unionByName(batch).unionByName(batch)
+    assert canon(streams.read_ingested_fact(spark, fact).collect()) == canon(expected.collect())
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_dedup_takes_earliest_landing_in_any_order(spark, odd_dir, backwards):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = _landings(spark.read.parquet(os.path.join(odd_dir, "landed_readings.parquet")))
+    # Made up: the last landing repeats the first one's hours with a later time.
+    parts.append(parts[0].withColumn("fetched_at", F.expr("fetched_at + interval 900 days")))
+    for part in reversed(parts) if backwards else parts:
+        _drop(part, f"{root}/landing", "a")
+        streams.streaming_dedup_readings(landed_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt")
+    rows = [conform_landed(p, keep=("batch_id", "fetched_at")).where("location_id is not null") for p in parts]
+    first = {}
+    for r in (x for part in rows for x in part.collect()):
+        key = (r.location_id, r.validdate)
+        first[key] = min(first.get(key, (r.fetched_at, r.batch_id)), (r.fetched_at, r.batch_id))
+    got = streams.read_epoch_table(spark, f"{root}/out", streams.DEDUP_COLUMNS).collect()
+    assert {(r.location_id, r.validdate): (r.fetched_at, r.batch_id) for r in got} == first and len(got) == len(first)
+
+
+def test_summary_replaces_the_group_without_location(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = spark.read.parquet(os.path.join(sf_small, "landed_readings.parquet")).limit(6)
+    nameless = landed.withColumn("location_id", F.lit(None).cast("long")).coalesce(1)
+    locs = spark.read.parquet(os.path.join(sf_small, "location_dim.parquet"))
+    for _ in range(2):
+        _drop(nameless, f"{root}/landing", "a")
+        streams.streaming_daily_summary(landed_stream(spark, f"{root}/landing"), locs, f"{root}/out", f"{root}/ckpt")
+    got = spark.read.parquet(f"{root}/out")
+    assert got.count() == got.select("observation_date").distinct().count()
+
+
+def test_late_rows_compare_with_earlier_landings_only(spark):
+    # Made-up landings: the one fetched last arrives first.
+    schema = "batch_id long, fetched_at timestamp, validdate timestamp"
+    late = spark.createDataFrame([(2, dt.datetime(2025, 1, 20), dt.datetime(2025, 1, 19))], schema)
+    early = spark.createDataFrame([(1, dt.datetime(2025, 1, 10), dt.datetime(2025, 1, 9))], schema)
+    known = streams.late_rows(late).groupBy("_f").agg(F.max("_v").alias("_m"))
+    assert [r.is_late for r in streams.late_rows(early, known).collect()] == [False]
+    old = late.withColumn("fetched_at", F.expr("fetched_at + interval 1 day")).withColumn("validdate", F.expr("validdate - interval 5 days"))
+    assert [r.lag_hours for r in streams.late_rows(old, known).collect()] == [120.0]
