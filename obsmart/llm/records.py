@@ -4,7 +4,9 @@ A data file is a run of records in the framing that TFRecord readers know:
 
     length    8 bytes, little-endian
     checksum  4 bytes: masked CRC-32C of the length
-    payload   the ids, little-endian unsigned 32-bit
+    payload   the ids, little-endian, in 2 bytes each if the vocabulary has at
+              most 65,536 entries, else in 4; filled up with zeros to whole
+              4 bytes
     checksum  4 bytes: masked CRC-32C of the payload
 
 Its index file has 24 bytes a record, in the same order: document id, place of
@@ -35,37 +37,48 @@ from obsmart.llm.tokens import WordEncoder, chunks, read_tokenizer
 NO_ID = -(2**63)
 # Bytes of a data file read at once.
 READ_BYTES = 8_000_000
-MANIFEST = "part int, data_file string, index_file string, n_records long, n_tokens long"
-
-
-def frame(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Records of consecutive texts' ids as 32-bit words, and each record's length in words."""
-    sizes = counts + 4
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    out = np.empty(int(sizes.sum()), "<u4")
-    lengths = np.stack([counts * 4 & 0xFFFFFFFF, counts * 4 >> 32], axis=1).astype("<u4")
+MANIFEST = "part int, id_bytes int, data_file string, index_file string, n_records long, n_tokens long"
+
+
+def _widened(counts: np.ndarray, id_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's length in 32-bit words, and each id's place in a payload without gaps between texts."""
+    words = -(-counts * id_bytes // 4)
+    starts = (np.cumsum(words) - words) * (4 // id_bytes)
+    return words, np.arange(int(counts.sum())) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def frame(ids: np.ndarray, counts: np.ndarray, id_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Records of consecutive texts' ids (one at least each) as 32-bit words, and each record's length in words."""
+    n, at = _widened(counts, id_bytes)
+    payload = np.zeros(int(n.sum()) * 4 // id_bytes, f"<u{id_bytes}")
+    payload[at] = ids
+    payload = payload.view("<u4")
+    ends = np.cumsum(n + 4)
+    starts = ends - n - 4
+    out = np.empty(int((n + 4).sum()), "<u4")
+    lengths = np.stack([n * 4 & 0xFFFFFFFF, n * 4 >> 32], axis=1).astype("<u4")
     out[starts], out[starts + 1] = lengths[:, 0], lengths[:, 1]
-    out[starts + 2] = masked(crc32c(lengths.ravel(), np.full(len(counts), 2)))
-    out[np.arange(len(ids)) + np.repeat(starts + 3 - (np.cumsum(counts) - counts), counts)] = ids
-    out[ends - 1] = masked(crc32c(ids, counts))
-    return out, sizes
+    out[starts + 2] = masked(crc32c(lengths.ravel(), np.full(len(n), 2)))
+    out[np.arange(len(payload)) + np.repeat(starts + 3 - (np.cumsum(n) - n), n)] = payload
+    out[ends - 1] = masked(crc32c(payload, n))
+    return out, n + 4
 
 
-def unframe(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def unframe(words: np.ndarray, counts: np.ndarray, id_bytes: int) -> np.ndarray:
     """The ids of consecutive records; fails if a length or a checksum doesn't hold."""
-    ends = np.cumsum(counts + 4)
-    starts = ends - counts - 4
+    n, at = _widened(counts, id_bytes)
+    ends = np.cumsum(n + 4)
+    starts = ends - n - 4
     lengths = np.stack([words[starts], words[starts + 1]], axis=1)
-    ids = words[np.arange(int(counts.sum())) + np.repeat(starts + 3 - (np.cumsum(counts) - counts), counts)]
+    payload = words[np.arange(int(n.sum())) + np.repeat(starts + 3 - (np.cumsum(n) - n), n)]
     sound = (
-        np.array_equal(lengths[:, 0] + (lengths[:, 1].astype(np.int64) << 32), counts * 4)
-        and np.array_equal(words[starts + 2], masked(crc32c(lengths.ravel(), np.full(len(counts), 2))))
-        and np.array_equal(words[ends - 1], masked(crc32c(ids, counts)))
+        np.array_equal(lengths[:, 0] + (lengths[:, 1].astype(np.int64) << 32), n * 4)
+        and np.array_equal(words[starts + 2], masked(crc32c(lengths.ravel(), np.full(len(n), 2))))
+        and np.array_equal(words[ends - 1], masked(crc32c(payload, n)))
     )
     if not sound:
         raise ValueError("a record's length or checksum does not match its content")
-    return ids
+    return payload.view(f"<u{id_bytes}")[at].astype("<u4")
 
 
 def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
@@ -87,11 +100,12 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str) ->
         fs, path = pafs.FileSystem.from_uri(folder)
         name = f"{path}/part-{part:05d}-{uuid.uuid4().hex}"
         encoder, at, tokens, records = WordEncoder(spec.value), 0, 0, 0
+        id_bytes = encoder.id_bytes
         fs.create_dir(path, recursive=True)
         with fs.open_output_stream(f"{name}.records") as data, fs.open_output_stream(f"{name}.index") as index:
             while rows is not None:
                 ids, counts = encoder.encode_with_end(rows.column("text").to_pylist(), end_id)
-                words, sizes = frame(ids, counts)
+                words, sizes = frame(ids, counts, id_bytes)
                 doc_ids = rows.column("doc_id").fill_null(NO_ID).to_numpy()
                 places = at + (np.cumsum(sizes) - sizes) * 4
                 data.write(words.tobytes())
@@ -99,8 +113,8 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str) ->
                 at, tokens, records = at + len(words) * 4, tokens + len(ids), records + len(counts)
                 rows = next(batches, None)
         yield pa.RecordBatch.from_pylist(
-            [{"part": part, "data_file": f"{name}.records", "index_file": f"{name}.index", "n_records": records, "n_tokens": tokens}],
-            schema=pa.schema([("part", pa.int32()), ("data_file", pa.string()), ("index_file", pa.string()), ("n_records", pa.int64()), ("n_tokens", pa.int64())]),
+            [{"part": part, "id_bytes": id_bytes, "data_file": f"{name}.records", "index_file": f"{name}.index", "n_records": records, "n_tokens": tokens}],
+            schema=pa.schema([("part", pa.int32()), ("id_bytes", pa.int32()), ("data_file", pa.string()), ("index_file", pa.string()), ("n_records", pa.int64()), ("n_tokens", pa.int64())]),
         )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -125,8 +139,8 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
             with fs.open_input_stream(file["data_file"]) as f:
                 for a, b in zip(cuts, cuts[1:]):
                     counts = index[a:b, 2]
-                    words = np.frombuffer(f.read(int((counts + 4).sum()) * 4), "<u4")
-                    ids = unframe(words, counts)
+                    size = int((_widened(counts, file["id_bytes"])[0] + 4).sum()) * 4
+                    ids = unframe(np.frombuffer(f.read(size), "<u4"), counts, file["id_bytes"])
                     offsets = np.concatenate(([0], np.cumsum(counts) * 4)).astype("<i4")
                     data = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                     doc_ids = pa.array(index[a:b, 0], mask=index[a:b, 0] == NO_ID)

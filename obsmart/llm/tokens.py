@@ -77,6 +77,11 @@ class WordEncoder:
         self._words_kept = words_kept
         self._forget()
 
+    @property
+    def id_bytes(self) -> int:
+        """Bytes that any id fits in: 2 or 4."""
+        return 2 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 65536 else 4
+
     @staticmethod
     def _word_pattern(spec: dict) -> regex.Pattern | None:
         """Cuts lines of words as a lower-casing, byte-level tokenizer does; None for any other kind."""
