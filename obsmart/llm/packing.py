@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.llm.storage import stored, with_base
-from obsmart.llm.tokens import WordEncoder, chunks, read_tokenizer
+from obsmart.llm.tokens import chunks, read_tokenizer, shared_encoder
 
 ID_BYTES = 4
 
@@ -34,7 +34,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     spec = read_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = WordEncoder(spec.value), TaskContext.get().partitionId(), 0
+        encoder, part, seen = shared_encoder(spec.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in chunks(batch):
                 ids, counts = encoder.encode_with_end(rows.column("text").to_pylist(), end_id)

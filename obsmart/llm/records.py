@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from obsmart.llm.checksums import crc32c, masked
 from obsmart.llm.storage import stored, with_base
-from obsmart.llm.tokens import WordEncoder, chunks, read_tokenizer
+from obsmart.llm.tokens import chunks, read_tokenizer, shared_encoder
 
 # Stands for a missing document id in an index file.
 NO_ID = -(2**63)
@@ -99,7 +99,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str) ->
             return
         fs, path = pafs.FileSystem.from_uri(folder)
         name = f"{path}/part-{part:05d}-{uuid.uuid4().hex}"
-        encoder, at, tokens, records = WordEncoder(spec.value), 0, 0, 0
+        encoder, at, tokens, records = shared_encoder(spec.value), 0, 0, 0
         id_bytes = encoder.id_bytes
         fs.create_dir(path, recursive=True)
         with fs.open_output_stream(f"{name}.records") as data, fs.open_output_stream(f"{name}.index") as index:

@@ -13,6 +13,7 @@ import gc
 import json
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +178,12 @@ class WordEncoder:
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """This worker's encoder, which keeps the words of earlier tasks."""
+    return WordEncoder(tokenizer_json)
+
+
 def _grown(a: np.ndarray, needed: int) -> np.ndarray:
     if needed <= len(a):
         return a
