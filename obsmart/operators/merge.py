@@ -1,24 +1,25 @@
 """Keyed merges of landed batches, revision reports and incremental rollups.
 
-Parquet has no MERGE, so keyed tables are stored partitioned by time (the
-current readings by UTC day, the small daily state by month) and a merge
-rewrites only the partitions its new rows touch: it reads those
+Parquet has no MERGE, so the current readings are stored partitioned by UTC day
+and a merge rewrites only the partitions its new rows touch: it reads those
 partitions, reduces them together with the new rows and overwrites just
-them. The reductions are associative and commutative, and the current-readings
-one is also idempotent (latest landing wins, ties broken by batch id,
-per-measure maximum within a landing), so applying batches one by one, all
-at once, or twice gives the same table.
+them. The reduction gives the same table for batches applied one by one, all at
+once, or twice (latest landing wins, ties broken by batch id, per-measure
+maximum within a landing). The daily state needs no merge: each load writes its
+own sums, which add up when read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions.conform import conform_landed
 from obsmart.operators.rollup import DAY_KEYS, MEAN_MEASURES, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, MEASURES
-from obsmart.sinks.tables import merge_into_partitions
+from obsmart.sinks.tables import LOAD_PARTITION, by_date_ranges, merge_into_partitions
 
 CURRENT_KEY = ("location_id", "validdate")
 CURRENT_COLUMNS = ("location_id", "validdate", "lat", "lon") + ALL_MEASURES + ("batch_id", "fetched_at")
@@ -139,8 +140,7 @@ def daily_state(fact_rows: DataFrame) -> DataFrame:
 
     States of disjoint row sets add up, so new rows update the state without
     rereading old ones. Each row also carries its month, the state table's
-    partition: the state has one row per location-day, so rewriting the
-    month a batch touches is cheap and keeps the partition count low.
+    partition, which keeps the number of folders low.
     """
     aggs = []
     for m, (s, n) in _STATE_SUMS.items():
@@ -160,17 +160,28 @@ def summary_from_state(state: DataFrame, locations: DataFrame) -> DataFrame:
     return enrich_location(state.select(*cols), locations).select(*DAILY_SUMMARY_COLUMNS)
 
 
-def apply_changes(spark: SparkSession, state_path: str, new_fact_rows: DataFrame) -> DataFrame:
-    """Fold new fact rows into the stored daily state, rewriting only touched days."""
-    merge_into_partitions(
-        spark,
-        daily_state(new_fact_rows),
-        state_path,
-        STATE_PARTITION,
-        _sum_states,
-        order_keys=DAY_KEYS,
+def apply_changes(spark: SparkSession, state_path: str, new_fact_rows: DataFrame, load: str | None = None) -> DataFrame:
+    """Add new fact rows to the stored daily state and return the whole state.
+
+    Every load keeps its own additive rows, one per location-day, in its own
+    folders. Applying a load again under the same name replaces what it wrote
+    before, so a retried run doesn't count anything twice. Without a name,
+    every call adds its rows.
+    """
+    rows = by_date_ranges(daily_state(new_fact_rows), STATE_PARTITION, *DAY_KEYS)
+    (
+        rows.withColumn(LOAD_PARTITION, F.lit(load or f"changes-{uuid.uuid4().hex}"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(STATE_PARTITION, LOAD_PARTITION)
+        .parquet(state_path)
     )
-    return spark.read.parquet(state_path)
+    return _sum_states(spark.read.schema(f"{_state_columns()}, {LOAD_PARTITION} string").parquet(state_path))
+
+
+def _state_columns() -> str:
+    sums = ", ".join(f"{s} double, {n} long" for s, n in _STATE_SUMS.values())
+    return f"location_id long, observation_date date, {sums}, {STATE_PARTITION} date"
 
 
 def _sum_states(rows: DataFrame) -> DataFrame:

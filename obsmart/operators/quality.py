@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsmart.functions.time import column_utc_date, column_utc_wall_time, hours_between, wall_time_literal
-from obsmart.schemas import INVALID_SENTINEL, MEASURES, SYMBOL
+from obsmart.schemas import FACT_SCHEMA, INVALID_SENTINEL, MEASURES, SYMBOL
 
 # --- not-null checks -------------------------------------------------------
 
@@ -117,12 +118,12 @@ VALUE_COLUMNS = ("lat", "lon") + MEASURES + (SYMBOL,)
 def duplicate_hours_report(fact: DataFrame) -> DataFrame:
     """Location-hours held more than once, and how many distinct versions they have.
 
-    Two aggregates over one shuffle: rows are hashed on (location, hour),
-    collapse to distinct value tuples (NULL equals NULL in grouping), then
-    tuples are counted per location-hour in the same tasks.
+    Rows first collapse to distinct value tuples (NULL equals NULL in
+    grouping), before and after a shuffle on all values; then the tuples of a
+    location-hour are counted. So no hour's copies, nor all readings without
+    an id, are gathered in one task.
     """
-    placed = fact.repartition("location_id", "validdate")
-    versions = placed.groupBy("location_id", "validdate", *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    versions = fact.groupBy("location_id", "validdate", *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_hour = versions.groupBy("location_id", "validdate").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
@@ -248,7 +249,9 @@ def write_quarantine(fact: DataFrame, root: str) -> tuple[str, str]:
 
 def read_quarantine(spark, root: str) -> DataFrame:
     """Quarantined readings with their reason (partition-pruned read of the root)."""
-    rows = spark.read.parquet(root).where(F.col("status") != F.lit(CLEAN))
+    # The declared columns also fit a table without any rows.
+    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("status", T.StringType())])
+    rows = spark.read.schema(schema).parquet(root).where(F.col("status") != F.lit(CLEAN))
     return rows.withColumnRenamed("status", "reason")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.time import column_utc_date
+from obsmart.operators.quality import normalise_text
 from obsmart.schemas import DAILY_SUMMARY_COLUMNS
 from obsmart.session import broadcast_if_bounded
 
@@ -84,18 +85,11 @@ def dedup_daily_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """The daily summary after keeping one copy of each fully repeated fact row.
 
     Rows that share location and hour but differ in any value all stay; only
-    exact copies (a retried run appended twice) collapse. Rows are hashed once
-    on (location, UTC day): that placement already groups every set of copies
-    and every day, so the de-duplication and the daily aggregate share a
-    single shuffle (retried copies sit in different files, so a map-side
-    de-duplication before the shuffle would save little).
+    exact copies (a retried run appended twice) collapse. Copies meet by all
+    their values, so a location with very many readings is spread over all
+    tasks; the daily aggregate then shuffles partial results only.
     """
-    dated = with_observation_date(fact).repartition(*DAY_KEYS)
-    # observation_date is a function of validdate, so adding it keeps the same
-    # rows while letting the (location, day) placement serve this step too.
-    unique = dated.dropDuplicates([*fact.columns, "observation_date"])
-    aggregates = unique.groupBy(*DAY_KEYS).agg(*_daily_measures())
-    return enrich_location(aggregates, locations).select(*DAILY_SUMMARY_COLUMNS)
+    return daily_summary(fact.distinct(), locations)
 
 
 def row_counts_by_day(fact: DataFrame) -> DataFrame:
@@ -153,6 +147,19 @@ def daily_condition_mix(fact: DataFrame, conditions: DataFrame) -> DataFrame:
     )
 
 
+def condition_hours_by_label(fact: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Hours and readings per condition label, whatever the labels' case and surrounding spaces.
+
+    A reading counts once for each distinct label of its code; a code that is
+    NULL or has no label counts under the NULL label. ``hours`` counts distinct
+    (location, hour) pairs, NULL being one location.
+    """
+    labels = conditions.select("symbol_code", normalise_text(F.col("main_condition")).alias("label")).distinct()
+    named = fact.join(broadcast_if_bounded(labels), F.col("weather_symbol_1h_idx") == F.col("symbol_code"), "left")
+    per_hour = named.groupBy("label", "location_id", "validdate").agg(F.count(F.lit(1)).alias("n"))
+    return per_hour.groupBy("label").agg(F.count(F.lit(1)).alias("hours"), F.sum("n").cast("long").alias("readings"))
+
+
 def monthly_country_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Readings, mean temperature and precipitation per country and month, with subtotals.
 
@@ -258,6 +265,13 @@ FROM weather_fact f LEFT JOIN weather_condition_dim c ON f.weather_symbol_1h_idx
 GROUP BY 1, 2, 3
 """
 
+CONDITION_HOURS_BY_LABEL_SQL = """
+WITH l AS (SELECT DISTINCT symbol_code, lower(trim(main_condition)) AS label FROM weather_condition_dim),
+h AS (SELECT l.label, f.location_id, f.validdate, count(*) AS n
+      FROM weather_fact f LEFT JOIN l ON f.weather_symbol_1h_idx = l.symbol_code GROUP BY 1, 2, 3)
+SELECT label, count(*) AS hours, CAST(sum(n) AS BIGINT) AS readings FROM h GROUP BY 1
+"""
+
 MONTHLY_COUNTRY_SUMMARY_SQL = """
 WITH j AS (
   SELECT l.country, CAST(date_trunc('month', f.validdate) AS DATE) AS month, f.location_id,

@@ -13,12 +13,13 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsmart.functions import conform
 from obsmart.functions.time import column_utc_date
 from obsmart.operators import dimensions, merge, quality, rollup, series, sketches, spatial
 from obsmart.operators import runs as runs_ops
-from obsmart.plans import ingest, models
+from obsmart.plans import ingest, models, repair
 from obsmart.schemas import CONDITION_CODES, FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
 from obsmart.session import new_run_dir
 from obsmart.sinks.tables import append_by_name, append_fact, overwrite_table, read_fact
@@ -99,6 +100,12 @@ def daily_condition_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.daily_condition_mix(_fact(spark, data_dir), conditions)
 
 
+def condition_hours_by_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per condition label, whatever its case and surrounding spaces."""
+    conditions = scan_table(spark, data_dir, "weather_condition_dim")
+    return rollup.condition_hours_by_label(_fact(spark, data_dir), conditions)
+
+
 def monthly_country_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly country figures with per-country and overall subtotals."""
     return rollup.monthly_country_summary(_fact(spark, data_dir), _locations(spark, data_dir))
@@ -260,6 +267,15 @@ def load_store_seed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/stores")
 
 
+def store_seed_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the seed and of later store files that a store load rejects, with the reason."""
+    found = [
+        seed.seed_faults(read_table(spark, data_dir, name)).select(F.lit(name).alias("source"), "line_no", "line", "reason")
+        for name in ("store_seed", "store_files")
+    ]
+    return found[0].unionByName(found[1])
+
+
 def _location_copy(spark: SparkSession, data_dir: str, label: str) -> str:
     path = new_run_dir(spark, label) + "/location_dim"
     overwrite_table(_locations(spark, data_dir), path)
@@ -304,6 +320,16 @@ def fetch_request_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs_ops.fetch_request_plan(_runs(spark, data_dir), _locations(spark, data_dir))
 
 
+def latest_request_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider requests of the newest hourly fetch run."""
+    return runs_ops.latest_request_plan(_runs(spark, data_dir), _locations(spark, data_dir))
+
+
+def run_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hourly fetch run's window the fact table holds."""
+    return runs_ops.run_outcomes(_runs(spark, data_dir), _fact(spark, data_dir))
+
+
 def missed_run_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days without a successful run per job and target."""
     return runs_ops.missed_run_days(_runs(spark, data_dir))
@@ -383,6 +409,29 @@ def refresh_models_job(spark: SparkSession, data_dir: str, namespace: str = "sta
     return spark.read.parquet(models.model_path(root, namespace, "ops_staging_weather_daily"))
 
 
+# Repairs
+
+
+def recover_unloaded_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append landed readings that never reached the fact; return the appended rows.
+
+    They go to the fact table at ``target`` (a fresh one by default), whose
+    rows count as loaded too. Readings without a location id are set aside in
+    a table beside it.
+    """
+    target = target or new_run_dir(spark, "recovered") + "/weather_fact"
+    result = repair.recover_unloaded(spark, _landed(spark, data_dir), _fact(spark, data_dir), target)
+    overwrite_table(result.left_out, f"{target.rstrip('/')}_without_location")
+    return result.appended
+
+
+def merge_duplicate_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write fact and location tables with one id for each place; return the fact."""
+    root = new_run_dir(spark, "merged_locations")
+    fact_path, _ = repair.merge_duplicate_locations(spark, _fact(spark, data_dir), _locations(spark, data_dir), root)
+    return spark.read.parquet(fact_path)
+
+
 # Sketches
 
 
@@ -433,6 +482,12 @@ def stores_nearest_location_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spatial.nearest_location(stores, _locations(spark, data_dir))
 
 
+def store_daily_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather at each store of the seed, from the nearest location with readings."""
+    stores = seed.seed_rows(read_table(spark, data_dir, "store_seed"))
+    return spatial.store_daily_weather(stores, _locations(spark, data_dir), _fact(spark, data_dir))
+
+
 # Merges
 
 

@@ -39,6 +39,8 @@ MAIN_PARAMETERS = (
 )
 DEFAULT_MODEL = "mix"
 HOUR = dt.timedelta(hours=1)
+# Fetched rows that a task gathers before it passes them on.
+ROWS_AT_ONCE = 50_000
 
 
 def fetch_window(as_of: dt.datetime, hours: int = 24) -> tuple[dt.datetime, dt.datetime]:
@@ -62,8 +64,8 @@ def fetched_schema(parameters: Sequence[str]) -> T.StructType:
 
 def _fetch_partition(
     provider: Provider,
-    start: dt.datetime,
-    end: dt.datetime,
+    start: dt.datetime | None,
+    end: dt.datetime | None,
     step: dt.timedelta,
     parameters: Sequence[str],
     model: str,
@@ -80,9 +82,14 @@ def _fetch_partition(
             out = []
             failures = []
             for row in batch.itertuples(index=False):
+                if sum(map(len, out)) >= ROWS_AT_ONCE:
+                    yield pd.concat(out, ignore_index=True)
+                    out = []
                 point = pd.DataFrame({"location_id": [row.location_id], "lat": [row.lat], "lon": [row.lon]})
+                # A row may bring its own window.
+                first, last = getattr(row, "start", start), getattr(row, "end", end)
                 try:
-                    got = provider(point, start, end, step, parameters, model)
+                    got = provider(point, first, last, step, parameters, model)
                     got = got.reset_index() if "validdate" not in got.columns else got
                     got = got.assign(location_id=row.location_id, error=None)
                     missing = [c for c in columns if c not in got.columns]
@@ -130,6 +137,24 @@ def fetch_per_location(
     return points.mapInPandas(fn, fetched_schema(parameters))
 
 
+def fetch_spans(
+    spans: DataFrame,
+    provider: Provider,
+    step: dt.timedelta = HOUR,
+    parameters: Sequence[str] = MAIN_PARAMETERS,
+    model: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """One provider call per row, each for its own window from ``start`` to ``end``.
+
+    ``spans`` has ``location_id``, ``latitude``, ``longitude``, ``start`` and
+    ``end``; the result is that of ``fetch_per_location``.
+    """
+    asked = spans.select("location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "start", "end")
+    # Spread by content, so that a repeated task gets the same rows again.
+    asked = asked.repartition(spans.sparkSession.sparkContext.defaultParallelism, "location_id", "start")
+    return asked.mapInPandas(_fetch_partition(provider, None, None, step, list(parameters), model), fetched_schema(parameters))
+
+
 def fetch_points(
     points: DataFrame,
     provider: Provider,
@@ -138,18 +163,24 @@ def fetch_points(
     step: dt.timedelta = HOUR,
     parameters: Sequence[str] = ("t_2m:C", "precip_1h:mm", "wind_speed_10m:ms"),
     model: str = DEFAULT_MODEL,
+    points_per_call: int = 100,
 ) -> DataFrame:
-    """Readings for a list of points, all or nothing: any failed call fails the job."""
-    fetched = fetch_per_location(
-        points.withColumn("location_id", F.lit(None).cast("long")),
-        provider,
-        start,
-        end,
-        step,
-        parameters,
-        model,
-    )
-    guarded = fetched.withColumn(
-        "lat", F.when(F.col("error").isNotNull(), F.raise_error(F.col("error"))).otherwise(F.col("lat"))
+    """Readings for a list of points, all or nothing: any failed call fails the job.
+
+    ``points`` has ``latitude`` and ``longitude``. Each task asks for up to
+    ``points_per_call`` of its points in one call.
+    """
+    columns = [f.name for f in fetched_schema(parameters).fields if f.name not in ("location_id", "error")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), points_per_call):
+                got = provider(batch.iloc[at : at + points_per_call].reset_index(drop=True), start, end, step, list(parameters), model)
+                yield (got if "validdate" in got.columns else got.reset_index())[columns]
+
+    asked = points.select(
+        F.lit(None).cast("long").alias("location_id"), F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon")
     )
-    return guarded.drop("location_id", "error")
+    asked = asked.repartition(points.sparkSession.sparkContext.defaultParallelism, "lat", "lon")
+    schema = T.StructType([f for f in fetched_schema(parameters).fields if f.name in columns])
+    return asked.mapInPandas(run, schema)

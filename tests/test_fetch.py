@@ -88,10 +88,10 @@ def test_point_fetch_is_all_or_nothing(spark):
 
 def flaky_provider_points(points, start, end, step, parameters, model):
     """Made-up point readings; a negative latitude stands for a point the provider rejects."""
-    if points.lat.iloc[0] < 0:
+    if (points.lat < 0).any():
         raise ValueError("no data for this point")
-    hours = pd.date_range(start, end, freq="1h")
-    frame = pd.DataFrame({"validdate": hours, "lat": points.lat.iloc[0], "lon": points.lon.iloc[0]})
+    hours = pd.DataFrame({"validdate": pd.date_range(start, end, freq="1h")})
+    frame = points[["lat", "lon"]].merge(hours, how="cross")
     for p in parameters:
         frame[p] = 0.5
     return frame

@@ -36,12 +36,18 @@ def test_location_scan_reads_three_columns(spark, sf_small):
     assert "ReadSchema: struct<location_id:bigint,latitude:double,longitude:double>" in plan
 
 
-def test_dedup_summary_shuffles_once(spark, sf_small):
+def test_no_raw_readings_are_placed_by_location(spark, sf_small):
+    """Raw rows meet by all their values; only partial results are placed by location."""
+    from obsmart.operators import quality
+
     fact = spark.read.parquet(f"{sf_small}/weather_fact.parquet")
     locs = spark.read.parquet(f"{sf_small}/location_dim.parquet")
-    plan = _plan(rollup.dedup_daily_summary(fact, locs))
-    assert plan.count("Arguments: hashpartitioning(") == 1
-    assert "BroadcastHashJoin" in plan
+    for df in (rollup.dedup_daily_summary(fact, locs), quality.duplicate_hours_report(fact)):
+        plan = _plan(df)
+        placed = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+        assert len(placed) == 2
+        assert any("wind_dir_10m_d" in line for line in placed)
+        assert plan.count("partial_") >= 1 and "REPARTITION" not in plan
 
 
 def test_series_windows_run_on_collapsed_hours(spark, sf_small):
