@@ -5,6 +5,10 @@ links and sentences says what it would cost to call it text or boilerplate;
 these costs are capacities to the two terminals of a graph. Blocks that follow
 each other, or share a parent, are tied by edges, since text and boilerplate
 come in runs. The minimum cut is the labelling of least total cost.
+
+An element that looks like boilerplate (a sidebar, a form) is a node of its own,
+with a price for keeping any text in it. Enough running text outweighs that, so
+an article survives a wrapper with a misleading name.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections import deque
 from collections.abc import Iterator
 from html import unescape
 from math import exp
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,50 +46,87 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose end tag may be left out, and what closes them.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 # What an element says about the text in it.
-TAG_COST = {"article": 3.0, "main": 3.0, "p": 0.7, "blockquote": 0.5, "pre": 0.5, "h1": 0.5, "h2": 0.3, "h3": 0.3} | dict.fromkeys(
-    ("nav", "footer", "aside", "form", "button", "menu", "dialog"), -12.0
-)
+TAG_COST = {"article": 3.0, "main": 3.0, "p": 0.7, "blockquote": 0.5, "pre": 0.5, "h1": 0.5, "h2": 0.3, "h3": 0.3}
 # Words in an element's class, id or role, likewise.
-NAME_COST = dict.fromkeys(("article", "content", "post", "entry", "story", "main", "body"), 1.0) | dict.fromkeys(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
-    "related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split(),
-    -12.0,
-)
+NAME_COST = dict.fromkeys(("article", "content", "post", "entry", "story", "main", "body"), 1.0)
+# Price of keeping text in an element with such a tag or word: nearly always boilerplate, or often also around articles.
+ALWAYS, OFTEN = 6.0, 0.5
+# It rises with the running text elsewhere on the page: for the first kind three times as fast, for the second only if
+# there is more text elsewhere than inside, and by so much at most.
+MOST_FOR_OTHERS = 12.0
+# What an article or main element takes off the price of the second kind; in the first kind, it counts as the second.
+INNER_ARTICLE = 3.0
+PRICE = dict.fromkeys(
+    "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
+    "footer gdpr masthead menu modal nav navbar navigation newsletter popup related reply replies respond sponsor sponsored subscribe".split(),
+    ALWAYS,
+) | dict.fromkeys("banner complementary header notice notices promo search share sharing sidebar social toolbar widget".split(), OFTEN)
+TAG_PRICE = dict.fromkeys(("nav", "footer", "aside", "button", "menu", "dialog"), ALWAYS) | {"form": OFTEN}
+# Names of a state, such as has-sidebar, and of an article's topics, such as tag-social, don't say what the element is.
+_STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+_TOPIC = re.compile(r"(?<!\S)(?:tag|category)-\S+")
 # Ties between neighbours: next on the page, and children of one parent.
 NEXT, SIBLINGS = 0.6, 1.0
+# More than any block is worth.
+NEVER = 100.0
 
 
 class _Block:
-    __slots__ = ("parts", "links", "context", "parent")
+    __slots__ = ("parts", "links", "context", "wrapper", "parent")
 
-    def __init__(self, context: float, parent: int):
+    def __init__(self, context: float, wrapper: int, parent: int):
         self.parts: list[str] = []
         self.links = 0
         self.context = context
+        self.wrapper = wrapper
         self.parent = parent
 
 
-def _context(tag: str, attributes: str, outer: float, inside_text: bool) -> float:
-    """What an element adds to what its parents say; once boilerplate, always boilerplate."""
-    own = TAG_COST.get(tag, 0.0)
+class Block(NamedTuple):
+    text: str
+    # What its own text says; above 0: rather main text.
+    form: float
+    # What the markup around it says.
+    context: float
+    # The boilerplate-like element around it, or -1.
+    wrapper: int
+    parent: int
+
+
+class _Wrapper(NamedTuple):
+    price: float
+    # Whether something around it is nearly always boilerplate, and whether it is an article in a boilerplate-like element.
+    always: bool
+    article: bool
+
+
+def _markup(tag: str, attributes: str, outer: float, inside_text: bool) -> tuple[float, str, float]:
+    """What an element and its parents say about its text; if it looks like boilerplate, by which word, and the price."""
+    own, word, price = TAG_COST.get(tag, 0.0), tag, TAG_PRICE.get(tag, 0.0)
     if tag == "header" and not inside_text:
-        own = -12.0
+        price = ALWAYS
     if attributes and tag not in ("body", "html"):
         for found in _NAMES.findall(attributes):
-            words = _WORD.findall("".join(found).lower())
-            costs = [NAME_COST[w] for w in words if w in NAME_COST]
-            if costs:
+            names = _STATE.sub(" ", "".join(found).lower())
+            words = _WORD.findall(_TOPIC.sub(" ", names) if tag == "article" else names)
+            own += max((NAME_COST.get(w, 0.0) for w in words), default=0.0)
+            for w in words:
                 # An article's own header holds its title.
-                if not (inside_text and tag in ("header", "h1", "h2") and "header" in words and len(costs) == 1):
-                    own += min(costs)
-    return min(outer, own) if outer <= -6 or own <= -6 else max(outer, own) if abs(own) >= 1 else outer + own / 4
+                if PRICE.get(w, 0.0) > price and not (w == "header" and inside_text and tag in ("header", "h1", "h2")):
+                    word, price = w, PRICE[w]
+    if price:
+        # What is around it says nothing about what it holds.
+        outer = 0.0
+    return max(outer, own) if own >= 1 else outer + own / 4, word, price
 
 
-def blocks(html: str) -> list[tuple[str, float, float, int]]:
-    """The page's text blocks in order: text, score (above 0: rather main text), the markup's share of it, parent element."""
-    # Open elements: tag, context, number.
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+def blocks(html: str) -> tuple[list[Block], list[float]]:
+    """The page's text blocks in order, and the prices of the boilerplate-like elements."""
+    # Open elements: tag, context, number, boilerplate-like element around.
+    stack: list[tuple[str, float, int, int]] = [("", 0.0, 0, -1)]
+    wrappers: list[_Wrapper] = []
+    # Of what often wraps articles, all with one word count together: an article may be spread over several.
+    alike: dict[tuple[int, str], int] = {}
     found: list[_Block] = []
     block: _Block | None = None
     numbers, anchors, at = 0, 0, 0
@@ -97,7 +139,7 @@ def blocks(html: str) -> list[tuple[str, float, float, int]]:
             if piece.isspace():
                 return
             holder = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
-            block = _Block(stack[-1][1], stack[max(0, holder - 1)][2])
+            block = _Block(stack[-1][1], stack[-1][3], stack[max(0, holder - 1)][2])
             found.append(block)
         piece = unescape(piece)
         block.parts.append(piece)
@@ -130,29 +172,68 @@ def blocks(html: str) -> list[tuple[str, float, float, int]]:
             while len(stack) > 1 and (stack[-1][0] in INLINE or stack[-1][0] == "p" or tag in (CLOSED_BY.get(stack[-1][0]) or ())):
                 anchors -= stack.pop()[0] == "a"
         numbers += 1
-        outer = stack[-1][1]
+        _, outer, _, wrapper = stack[-1]
         inside = any(entry[0] in ("article", "main") for entry in stack)
-        stack.append((tag, _context(tag, token[4], outer, inside), numbers))
+        context, word, price = _markup(tag, token[4], outer, inside)
+        around = wrappers[wrapper] if wrapper >= 0 else _Wrapper(0.0, False, False)
+        made = None
+        if price:
+            always = price == ALWAYS or (around.always and not around.article)
+            made = _Wrapper(ALWAYS if always else OFTEN, always, False)
+        elif wrapper >= 0 and tag in ("article", "main") and not around.article:
+            made, word = _Wrapper(OFTEN if around.always else OFTEN - INNER_ARTICLE, around.always, True), "article"
+        if made:
+            wrapper = alike.setdefault((wrapper, str(numbers) if made.always else word), len(wrappers))
+            if wrapper == len(wrappers):
+                wrappers.append(made)
+        stack.append((tag, context, numbers, wrapper))
         anchors += tag == "a"
     text(html[at:])
 
     out = []
+    # What speaks for the text in each boilerplate-like element (last: outside of them), without and with the markup.
+    running, marked = [0.0] * (len(wrappers) + 1), [0.0] * (len(wrappers) + 1)
     for b in found:
         whole = " ".join("".join(b.parts).split())
         if whole:
             linked = min(1.0, b.links / len(whole))
-            form = min(len(whole), 400) / 200 + min(len(_SENTENCE.findall(whole)), 3) * 0.4 - 0.8
-            out.append((whole, b.context + form - 3.0 * linked, b.context, b.parent))
-    return out
+            form = min(len(whole), 400) / 200 + min(len(_SENTENCE.findall(whole)), 3) * 0.4 - 0.8 - 3.0 * linked
+            out.append(Block(whole, form, b.context, b.wrapper, b.parent))
+            running[b.wrapper] += max(0.0, form)
+            marked[b.wrapper] += max(0.0, form + b.context)
+    total = marked[-1] + sum(m for w, m in zip(wrappers, marked) if not w.always)
+    prices = []
+    for w, own, with_markup in zip(wrappers, running, marked):
+        elsewhere = total if w.always else total - with_markup
+        if w.always and not w.article:
+            prices.append(w.price + 3 * elsewhere)
+        else:
+            prices.append(w.price + (min(MOST_FOR_OTHERS, elsewhere) if elsewhere > own else 0.0))
+    return out, prices
 
 
-def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """True for the nodes on the side of the source, which feeds positive scores; negative ones drain into the sink."""
+def minimum_cut(
+    scores: list[float], edges: list[tuple[int, int, float]], one_way: list[tuple[int, int, float]] | None = None
+) -> list[bool]:
+    """True for the nodes on the side of the source, which feeds positive scores; negative ones drain into the sink.
+
+    An edge costs its weight if it is cut; one in ``one_way`` only if its first
+    node is on the side of the source.
+    """
     left = list(scores)
     room: list[dict[int, float]] = [{} for _ in scores]
     for a, b, c in edges:
         room[a][b] = room[a].get(b, 0.0) + c
         room[b][a] = room[b].get(a, 0.0) + c
+    for a, b, c in one_way or ():
+        room[a][b] = room[a].get(b, 0.0) + c
+        room[b].setdefault(a, 0.0)
+        # Most flow has a single edge to go: no search for that.
+        flow = max(0.0, min(left[a], -left[b], room[a][b]))
+        left[a] -= flow
+        left[b] += flow
+        room[a][b] -= flow
+        room[b][a] += flow
     tiny = 1e-9
     while True:
         # Breadth first from all nodes that still have something to give.
@@ -183,21 +264,30 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 def main_text(html: str | None) -> str:
     """The page's main text, one block a line; empty if there is none."""
-    found = blocks(html or "")
-    edges, last = [], {}
+    found, prices = blocks(html or "")
+    edges, one_way, scores, last = [], [], [], {}
 
     def tie(a: int, b: int, weight: float) -> None:
         # Markup that says different things about two blocks is a border between them.
-        edges.append((a, b, weight * exp(-abs(found[a][2] - found[b][2]))))
+        if found[a].wrapper == found[b].wrapper:
+            edges.append((a, b, weight * exp(-abs(found[a].context - found[b].context))))
 
-    for i, (_, _, _, parent) in enumerate(found):
+    for i, block in enumerate(found):
         if i:
             tie(i - 1, i, NEXT)
-        if parent in last:
-            tie(last[parent], i, SIBLINGS)
-        last[parent] = i
-    kept = minimum_cut([block[1] for block in found], edges)
-    return "\n".join(block[0] for block, keep in zip(found, kept) if keep)
+        if block.parent in last:
+            tie(last[block.parent], i, SIBLINGS)
+        last[block.parent] = i
+        worth = block.form + block.context
+        if block.wrapper >= 0:
+            # No text without its wrapper. Towards its price, only running text counts; once it is paid, the markup inside does too.
+            alone = min(worth, max(0.0, block.form))
+            one_way.append((i, len(found) + block.wrapper, NEVER))
+            one_way.append((len(found) + block.wrapper, i, worth - alone))
+            worth = alone
+        scores.append(worth)
+    kept = minimum_cut(scores + [-price for price in prices], edges, one_way)
+    return "\n".join(block.text for block, keep in zip(found, kept) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -207,6 +207,33 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+# Made-up pages.
+STORY = (
+    "The council met on Tuesday to talk about the new bridge. It will cost four million and open in May.",
+    "Not everyone agrees. Some would rather have the old ferry back, which ran for ninety years.",
+    "A vote is due next week, and the mayor expects it to be close, as the last three were.",
+)
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="elementor-widget elementor-widget-theme-post-content">@</div>', '<article class="post tag-social">@</article>',
+    '<div class="content has-sidebar">@</div>', '<form id="aspnetForm" action="/"><div>@</div></form>', '<div class="footer-fixed"><main>@</main></div>',
+])
+def test_article_in_a_wrapper_that_looks_like_boilerplate(wrapper):
+    around = '<nav><a href="/">Home</a></nav>', '<div class="comment"><p>I like it. I will cross it every day. It is a good bridge.</p></div><footer>All rights reserved.</footer>'
+    article = "".join(f"<p>{p}</p>" for p in STORY)
+    assert html_text.main_text(wrapper.replace("@", article).join(around)) == "\n".join(STORY)
+    assert html_text.main_text(wrapper.replace("@", article.join(around))) == "\n".join(STORY)
+
+
+def test_sidebar_and_comments_beside_an_article_go():
+    article = "<article>" + "".join(f"<p>{p}</p>" for p in STORY) + "</article>"
+    others = '<div class="sidebar"><p>About us. We have written about this town for years. Do write to us.</p></div>' + (
+        '<section class="comments">' + "<p>I like it. I will cross it every day. It is a very good bridge.</p>" * 20 + "</section>"
+    )
+    assert html_text.main_text(article + others) == "\n".join(STORY)
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(4)
     for _ in range(30):
