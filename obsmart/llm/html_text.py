@@ -28,7 +28,8 @@ from obsmart.llm.tokens import chunks
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,

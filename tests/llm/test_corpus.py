@@ -234,6 +234,15 @@ def test_sidebar_and_comments_beside_an_article_go():
     assert html_text.main_text(article + others) == "\n".join(STORY)
 
 
+@pytest.mark.parametrize("element", [
+    "<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<template-x></template-x>", "<select-box></select-box>", '<svg class="i" />', "<svg/>",
+    "<svg viewBox='0 0 1 1'><title>Not text.</title><path d=''/></svg>", "<select\n><option>Not text.</select>",
+])
+def test_only_whole_names_of_elements_are_skipped(element):
+    page = f"<article><p>{STORY[0]}</p>{element}<p>{STORY[1]}</p></article>"
+    assert html_text.main_text(page) == "\n".join(STORY[:2])
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(4)
     for _ in range(30):
