@@ -68,6 +68,8 @@ _STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
 _TOPIC = re.compile(r"(?<!\S)(?:tag|category)-\S+")
 # Ties between neighbours: next on the page, and children of one parent.
 NEXT, SIBLINGS = 0.6, 1.0
+# What speaks against a block of links only. In an article or main element, such blocks may well be its sources.
+LINKS, LINKS_IN_ARTICLE = 3.0, 1.0
 # More than any block is worth.
 NEVER = 100.0
 
@@ -198,7 +200,8 @@ def blocks(html: str) -> tuple[list[Block], list[float]]:
         whole = " ".join("".join(b.parts).split())
         if whole:
             linked = min(1.0, b.links / len(whole))
-            form = min(len(whole), 400) / 200 + min(len(_SENTENCE.findall(whole)), 3) * 0.4 - 0.8 - 3.0 * linked
+            form = min(len(whole), 400) / 200 + min(len(_SENTENCE.findall(whole)), 3) * 0.4 - 0.8
+            form -= linked * (LINKS_IN_ARTICLE if b.context >= TAG_COST["article"] else LINKS)
             out.append(Block(whole, form, b.context, b.wrapper, b.parent))
             running[b.wrapper] += max(0.0, form)
             marked[b.wrapper] += max(0.0, form + b.context)

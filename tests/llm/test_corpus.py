@@ -243,6 +243,15 @@ def test_only_whole_names_of_elements_are_skipped(element):
     assert html_text.main_text(page) == "\n".join(STORY[:2])
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_linked_items_in_an_article_stay_and_menus_go(tag):
+    items = ["Report on the old iron bridge", "Ferry", "Minutes of the last council", "The mayor's letter to the town"]
+    linked = "".join(f'<li><a href="/{i}">{item}</a></li>' for i, item in enumerate(items))
+    page = f"<{tag}><p>{STORY[0]}</p><ul>{linked}</ul><p>{STORY[1]}</p><nav><ul>{linked}</ul></nav></{tag}><ul>{linked}</ul>"
+    assert html_text.main_text(page) == "\n".join([STORY[0], *items, STORY[1]])
+    assert html_text.main_text(f"<form>{page}</form>") == "\n".join([STORY[0], *items, STORY[1]])
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(4)
     for _ in range(30):
