@@ -1,8 +1,8 @@
 """Fingerprints of whole texts that show which passages differ between versions.
 
 A fingerprint is an invertible Bloom lookup table over the digests of a text's
-passages (its paragraphs, long ones cut every few words) and of the text as a
-whole. Each digest is added to three of its cells: a count, an exclusive or of
+passages and of the text as a whole. A passage ends with its line, or where a
+hash of the words says so: after an edit, the cuts soon are the same again. Each digest is added to three of its cells: a count, an exclusive or of
 digests, and one of their checksums. Subtracting two fingerprints cancels what
 both texts have. A cell left with a single digest gives it away; taking it out
 of its other cells frees more, until all differing digests are recovered.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from obsmart.llm.storage import stored
 
-PASSAGE_WORDS = 20
+# Words in a passage on average, if its line is long enough.
+PASSAGE_WORDS = 6
 # Cells come in three rows of eight; a digest has one cell in each.
 ROWS, WIDTH = 3, 8
 # Unravelling a table this small takes few rounds or doesn't work at all.
@@ -39,7 +40,13 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def passage_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's passages, and one of the whole text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?:\S++[^\S\n]*+){{1,{PASSAGE_WORDS}}}"), F.lit(0))
+
+    def cut(words: Column) -> Column:
+        # Two words decide, as a single one may be too frequent or too rare.
+        ends = lambda w, i: F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(PASSAGE_WORDS)) == 0
+        return F.split(F.array_join(F.transform(words, lambda w, i: F.when(ends(w, i), F.concat(w, F.lit("\n"))).otherwise(w)), ""), "\n+")
+
+    pieces = F.filter(_let(F.regexp_extract_all(text, F.lit(r"\S++\s*+"), F.lit(0)), cut), lambda p: p != "")
     return F.array_distinct(F.concat(F.array(F.xxhash64(text)), F.transform(pieces, lambda p: F.xxhash64(p, F.lit(0)))))
 
 

@@ -153,6 +153,17 @@ def test_versions_are_likened(spark):
     assert 0.9 < got[3].near_a < 1 and 0.2 < got[3].near_b < 0.6
 
 
+def test_cuts_fall_into_step_after_an_edit(spark):
+    # Made-up words in a single line.
+    words = [f"{random.Random(i).choice('bdfgklmn')}{i * 7919 % 1000}" for i in range(600)]
+    line, short = " ".join(words), words[:25]
+    rows = [(1, line, " ".join([*words[:3], "inserted", *words[3:]]), " ".join(reversed(words)))]
+    rows += [(2 + i, " ".join(short), " ".join([*short[:i], "changed", *short[i + 1 :]]), "Nothing of it.") for i in range(25)]
+    got = {r.row.id: r for r in fingerprints.compare_versions(spark.createDataFrame(rows, "id long, text string, a string, b string"), "text", ["a", "b"]).collect()}
+    assert got[1].near_a > 0.9 and got[1].near_b < 0.1
+    assert all(got[2 + i].near_a > 0 and got[2 + i].near_b == 0 for i in range(25))
+
+
 def test_hilbert_curve_steps_to_neighbours(spark):
     points = spark.range(512).selectExpr("cast(id div 64 as int) x", "cast(id div 8 % 8 as int) y", "cast(id % 8 as int) z")
     rows = sorted(points.withColumn("h", sharding.hilbert_index([F.col(c) for c in "xyz"], 3)).collect(), key=lambda r: r.h)
