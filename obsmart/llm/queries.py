@@ -73,7 +73,7 @@ def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document along a curve through source, language and length."""
     docs = table(spark, sf_dir, "documents")
-    dimensions = [sharding.as_number(F.col("source")), sharding.as_number(F.col("lang")), F.col("n_chars")]
+    dimensions = [F.col("source"), F.col("lang"), F.col("n_chars")]
     placed = sharding.cut_runs(sharding.curve_order(docs, dimensions, "doc_id"), SHARDS)
     text = F.coalesce(F.col("row.text"), F.lit(""))
     return placed.select(

@@ -179,6 +179,15 @@ def test_shards_are_even_and_whole(docs):
     assert sorted(str(r.row.doc_id) for r in got) == sorted(str(i) for i, _ in TEXTS)
 
 
+def test_strings_with_a_common_beginning_are_told_apart(spark):
+    rows = [(i, f"https://example.com/{i % 4}") for i in range(80)] + [(80, None)]
+    ordered = sharding.curve_order(spark.createDataFrame(rows, "doc_id long, source string"), [F.col("source")], "doc_id").orderBy("position").collect()
+    sources = [r.row.source for r in ordered if r.row.source]
+    # Each source is a single run.
+    assert len(sources) == 80 and sum(a != b for a, b in zip(sources, sources[1:])) == 3
+    assert sharding.curve_order(spark.createDataFrame([], "doc_id long, source string"), [F.col("source")], "doc_id").count() == 0
+
+
 def test_raking_meets_its_targets(spark):
     cells = [(s, l, "t", 1000 * (9 if s == "a" else 1) + 10 * i) for i, (s, l) in enumerate((s, l) for s in "abc" for l in ("x", None))]
     temper = {"source": 0.8, "lang": 0.5, "topic": 1.0}
