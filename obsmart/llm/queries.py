@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm import html_text, mixing, near_duplicates, nearest, packing, quality, records, sharding, trees, url_filter
+from obsmart.llm import byte_bpe, html_text, mixing, near_duplicates, nearest, packing, quality, records, sharding, trees, url_filter
 from obsmart.session import new_run_dir
 
 SEQUENCE_LENGTH = 2048
@@ -124,3 +124,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nearest vectors of every twentieth vector, among all others."""
     return nearest.search(table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", NEAREST)
+
+
+def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    spec = byte_bpe.tokenizer_json(byte_bpe.read_ranks(ranks))
+    encoded = byte_bpe.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), spec)
+    ids = F.col("token_ids")
+    digests = encoded.select(
+        "row.doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"), ids
+    )
+    return byte_bpe.decode(digests, spec).select("row.*", F.sha2("data", 256).alias("decoded_sha256"))
