@@ -13,8 +13,10 @@ units in order, and a worker looks up the units that it has met before.
 from __future__ import annotations
 
 import base64
+import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -35,6 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters and digits for certain, and signs for certain; other characters are not told apart.
 _LETTER, _SIGN = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
+_WORD = re.compile(f" ?(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+|[0-9]+)")
 _UNITS = re.compile(
     f"[{WHITE}]*[{_LETTER}]+(?=[{_SIGN}{WHITE}]|\\Z)"
     f"|[{WHITE}]*[^{WHITE}]+?(?:(?=[{WHITE}]|\\Z)|(?<=[{_LETTER}])(?=[{_SIGN}]))"
@@ -80,6 +83,8 @@ class ByteCoder:
 
     def __init__(self, spec: str):
         self._tokenizer = Tokenizer.from_str(spec)
+        self._model = self._tokenizer.model
+        self._letters = "".join(byte_letters())
         byte = {letter: b for b, letter in enumerate(byte_letters())}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         # One more entry than there are ids: ids outside the vocabulary decode to nothing.
@@ -97,9 +102,17 @@ class ByteCoder:
 
     def _encode_part(self, text: str) -> bytes:
         units, known = _UNITS.findall(text), self._known
-        new = list(set(units).difference(known))
-        for unit, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[unit] = np.array(found.ids, np.int32).tobytes()
+        new = set(units).difference(known)
+        others = []
+        for unit in new:
+            if _WORD.fullmatch(unit):
+                # The pattern would leave it whole, so it can go to the model directly.
+                spelled = codecs.charmap_decode(unit.encode(), "strict", self._letters)[0]
+                known[unit] = array("i", [t.id for t in self._model.tokenize(spelled)]).tobytes()
+            else:
+                others.append(unit)
+        for unit, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[unit] = array("i", found.ids).tobytes()
         ids = b"".join(map(known.__getitem__, units))
         for unit in new:
             if len(unit) > UNIT_CHARS:

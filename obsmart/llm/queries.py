@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm import byte_bpe, html_text, mixing, near_duplicates, nearest, packing, quality, records, sharding, trees, url_filter
+from obsmart.llm import byte_bpe, html_text, lexical, mixing, near_duplicates, nearest, packing, quality, records, sharding, trees, url_filter, whitening
 from obsmart.session import new_run_dir
 
 SEQUENCE_LENGTH = 2048
@@ -20,6 +20,8 @@ RECORDS_END_ID = 2
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 NEAREST = 20
+BEST_DOCUMENTS = 10
+COMPONENTS = 8
 SHARDS = 40
 # Large sources, languages and kinds of text give way to smaller ones; a quarter of all tokens goes.
 MIX_TEMPER = {"source": 0.7, "lang": 0.8, "topic": 0.9}
@@ -136,3 +138,28 @@ def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         "row.doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"), ids
     )
     return byte_bpe.decode(digests, spec).select("row.*", F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that score highest for the words of each benchmark item."""
+    found = lexical.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), BEST_DOCUMENTS)
+    return found.select("item.item_id", "rank", "doc_id", "score")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's whitened coordinates, one row for each component, with measures of the fit.
+
+    ``deviation`` is null where it exceeds a long, which takes very many vectors.
+    """
+    embeddings = table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    vectors = whitening.prepare(embeddings, whitening.fixed_point(F.col("embedding")))
+    model = whitening.fit(vectors, COMPONENTS)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    turned = whitening.whiten(vectors, model)
+    return turned.select("row.vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
