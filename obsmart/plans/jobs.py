@@ -22,7 +22,8 @@ from obsmart.operators import runs as runs_ops
 from obsmart.plans import ingest, models, repair
 from obsmart.schemas import CONDITION_CODES, FACT_COLUMNS, LOCATION_COLUMNS, STORE_COLUMNS
 from obsmart.session import new_run_dir
-from obsmart.sinks.tables import append_by_name, append_fact, overwrite_table, read_fact
+from obsmart.sinks import catalog
+from obsmart.sinks.tables import append_by_name, overwrite_table, read_fact
 from obsmart.sources import json_records, seed
 from obsmart.sources.tables import read_table, scan_locations, scan_table, table_path
 from obsmart.streaming import jobs as streams
@@ -61,9 +62,16 @@ def scan_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rollups
 
 
-def daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily summary and overwrite its table with the full result."""
+def daily_summary_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the daily summary and replace its table with the full result.
+
+    ``target`` names the table in the catalog; without it, the table goes to a
+    fresh run folder.
+    """
     summary = rollup.daily_summary(_fact(spark, data_dir), _locations(spark, data_dir))
+    if target:
+        catalog.replace_table(summary, target)
+        return spark.table(target)
     path = new_run_dir(spark, "daily_summary") + "/ops_staging_weather_daily"
     overwrite_table(summary, path)
     return spark.read.parquet(path)
@@ -373,17 +381,10 @@ def to_observation_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sinks
 
 
-def append_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the conformed landed batches to a fact table and return the table.
-
-    The fact table starts as a copy of the source fact in a fresh run
-    folder (the source folder is read-only); the landed rows are then
-    appended by column name into its date partitions.
-    """
-    path = new_run_dir(spark, "append_fact") + "/weather_fact"
-    append_fact(spark, _fact(spark, data_dir), path)
-    append_fact(spark, conform.enforce_schema(_landed(spark, data_dir)), path)
-    return read_fact(spark, path).select(*FACT_COLUMNS)
+def append_landed_job(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Append the conformed landed batches to the named fact table; return the whole table."""
+    catalog.append_fact(conform.enforce_schema(_landed(spark, data_dir)), target)
+    return catalog.read_fact(spark, target).select(*FACT_COLUMNS)
 
 
 def overwrite_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,11 +403,15 @@ def write_json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "json")
 
 
-def refresh_models_job(spark: SparkSession, data_dir: str, namespace: str = "staging") -> DataFrame:
-    """Rebuild both base tables and then the daily summary in ``namespace``."""
-    root = new_run_dir(spark, "models")
-    models.refresh_models(spark, _fact(spark, data_dir), _locations(spark, data_dir), root, namespace)
-    return spark.read.parquet(models.model_path(root, namespace, "ops_staging_weather_daily"))
+def refresh_models_job(spark: SparkSession, data_dir: str, namespace: str = "staging", folder: str | None = None) -> DataFrame:
+    """Rebuild both base tables and then the daily summary as named tables of ``namespace``.
+
+    A namespace that doesn't exist yet is created below ``folder``, by default
+    a fresh run folder; calling the job again replaces the same tables.
+    """
+    catalog.create_namespace(spark, namespace, folder or new_run_dir(spark, "models"))
+    models.refresh_models(_fact(spark, data_dir), _locations(spark, data_dir), namespace)
+    return spark.table(f"{namespace}.{models.DAILY_SUMMARY}")
 
 
 # Repairs
@@ -429,7 +434,7 @@ def merge_duplicate_locations_job(spark: SparkSession, data_dir: str) -> DataFra
     """Write fact and location tables with one id for each place; return the fact."""
     root = new_run_dir(spark, "merged_locations")
     fact_path, _ = repair.merge_duplicate_locations(spark, _fact(spark, data_dir), _locations(spark, data_dir), root)
-    return spark.read.parquet(fact_path)
+    return read_fact(spark, fact_path).select(*FACT_COLUMNS)
 
 
 # Sketches

@@ -1,41 +1,32 @@
 """Model refresh: rebuild the base tables, then the daily summary, in a namespace.
 
-Each model is a full replacement of its table. The summary is built from the
-stored staging base table rather than the source, so it always reflects what
-the base model holds, and no table is overwritten while it is being read.
+Each model is a full replacement of its named table. The summary is built from
+the stored staging base table rather than the source, so it always reflects
+what the base model holds, and no table is overwritten while it is being read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from obsmart.operators.rollup import daily_summary
 from obsmart.schemas import FACT_COLUMNS
-from obsmart.sinks.tables import overwrite_table
+from obsmart.sinks.catalog import replace_table
 
 STAGING_BASE = "staging_weather_fact_base"
 PROD_BASE = "base_prod_weather_fact"
 DAILY_SUMMARY = "ops_staging_weather_daily"
 
 
-def model_path(root: str, namespace: str, model: str) -> str:
-    """Storage location of ``model`` in ``namespace`` below ``root``."""
-    return f"{root.rstrip('/')}/{namespace.strip().lower()}/{model}"
-
-
 def base_model(fact: DataFrame) -> DataFrame:
     """The base model: every fact row with its ten columns, no filter, cast or de-duplication."""
     return fact.select(*FACT_COLUMNS)
 
 
-def refresh_models(
-    spark: SparkSession, fact: DataFrame, locations: DataFrame, root: str, namespace: str = "staging"
-) -> dict[str, str]:
-    """Overwrite both base tables, then the daily summary; return the table paths."""
-    paths = {m: model_path(root, namespace, m) for m in (STAGING_BASE, PROD_BASE, DAILY_SUMMARY)}
+def refresh_models(fact: DataFrame, locations: DataFrame, namespace: str) -> None:
+    """Replace both base tables of an existing namespace, then its daily summary."""
     base = base_model(fact)
-    overwrite_table(base, paths[STAGING_BASE])
-    overwrite_table(base, paths[PROD_BASE])
-    staged = spark.read.parquet(paths[STAGING_BASE])
-    overwrite_table(daily_summary(staged, locations), paths[DAILY_SUMMARY])
-    return paths
+    for name in (STAGING_BASE, PROD_BASE):
+        replace_table(base, f"{namespace}.{name}")
+    staged = fact.sparkSession.table(f"{namespace}.{STAGING_BASE}")
+    replace_table(daily_summary(staged, locations), f"{namespace}.{DAILY_SUMMARY}")

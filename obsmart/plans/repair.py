@@ -12,7 +12,7 @@ from obsmart.functions.conform import CONFORMED_LANDED_SQL, conform_landed
 from obsmart.operators import repair
 from obsmart.plans.ingest import conform_fetched, land_batch
 from obsmart.schemas import FACT_COLUMNS, FACT_SCHEMA
-from obsmart.sinks.tables import LOAD_PARTITION, append_fact, existing_schema, overwrite_table
+from obsmart.sinks.tables import LOAD_PARTITION, append_fact, existing_schema, overwrite_fact, overwrite_table
 from obsmart.sources.fetch import Provider, fetch_spans
 
 
@@ -80,7 +80,7 @@ def merge_duplicate_locations(spark: SparkSession, fact: DataFrame, locations: D
     """
     replaced = repair.place_ids(locations).checkpoint(eager=True)
     fact_path, locations_path = f"{root}/weather_fact", f"{root}/location_dim"
-    overwrite_table(repair.with_place_ids(fact, replaced), fact_path)
+    overwrite_fact(repair.with_place_ids(fact, replaced), fact_path)
     overwrite_table(locations.join(replaced, F.col("location_id") == F.col("id"), "left_anti"), locations_path)
     return fact_path, locations_path
 

@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 
 from obsmart.functions.time import column_utc_date
 from obsmart.schemas import FACT_SCHEMA
-from obsmart.session import ensure_checkpoint_dir
+from obsmart.session import ensure_checkpoint_dir, new_run_dir
 
 FACT_PARTITION = "observation_date"
 
 _CREATE_MODES = {"keep": "ignore", "fail": "errorifexists", "replace": "overwrite"}
 
 
-def _aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
+def aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` taken from ``df`` by name and cast to the declared types."""
     present = {c.lower(): c for c in df.columns}
     cols = []
@@ -65,7 +65,7 @@ def append_by_name(
         schema = existing_schema(spark, path)
     out = df
     if schema is not None:
-        out = _aligned(df, schema)
+        out = aligned(df, schema)
     out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
@@ -87,17 +87,17 @@ def by_date_ranges(df: DataFrame, date_col: str, *then: str) -> DataFrame:
 LOAD_PARTITION = "load"
 
 
-def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str, load: str | None = None) -> None:
-    """Append readings to the fact table, partitioned by UTC date of ``validdate`` and by load.
+def write_load(rows: DataFrame, path: str, load: str | None = None, schema: T.StructType = FACT_SCHEMA) -> None:
+    """Write readings into the fact's layout: by UTC date of ``validdate``, then by load.
 
     A load that is named can be repeated: it replaces its own folders and
     touches no other rows. Without a name, every call adds its rows.
     """
-    with_day = fact_rows.withColumn(FACT_PARTITION, column_utc_date(fact_rows, "validdate"))
-    rows = _aligned(with_day, T.StructType([*FACT_SCHEMA.fields, T.StructField(FACT_PARTITION, T.DateType())]))
-    rows = by_date_ranges(rows, FACT_PARTITION, "location_id", "validdate")
+    with_day = rows.withColumn(FACT_PARTITION, column_utc_date(rows, "validdate"))
+    out = aligned(with_day, T.StructType([*schema.fields, T.StructField(FACT_PARTITION, T.DateType())]))
+    out = by_date_ranges(out, FACT_PARTITION, "location_id", "validdate")
     (
-        rows.withColumn(LOAD_PARTITION, F.lit(load or f"batch-{uuid.uuid4().hex}"))
+        out.withColumn(LOAD_PARTITION, F.lit(load or f"batch-{uuid.uuid4().hex}"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(FACT_PARTITION, LOAD_PARTITION)
@@ -105,6 +105,37 @@ def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str, load: str
     )
 
 
+def partition_fact(spark: SparkSession, path: str) -> None:
+    """Bring a fact table that was written in another layout into the fact's own.
+
+    Spark doesn't see files that lie beside partition folders, so appending to
+    such a table would hide its rows. They are copied to the shared folder
+    first, and then replace the table; the copy stays if that fails.
+    """
+    schema = existing_schema(spark, path)
+    if schema is None or {FACT_PARTITION, LOAD_PARTITION} <= set(schema.names):
+        return
+    copy = new_run_dir(spark, "fact_copy")
+    spark.read.parquet(path).write.parquet(copy)
+    rows = spark.read.schema(schema).parquet(copy).drop(FACT_PARTITION, LOAD_PARTITION)
+    try:
+        overwrite_fact(rows, path)
+    except Exception as exc:
+        raise RuntimeError(f"the fact table at {path} could not be partitioned; its rows are at {copy}") from exc
+
+
+def overwrite_fact(rows: DataFrame, path: str) -> None:
+    """Replace the fact table at ``path``, in the layout that appends expect."""
+    dated = rows.withColumn(FACT_PARTITION, column_utc_date(rows, "validdate")).withColumn(LOAD_PARTITION, F.lit("whole"))
+    overwrite_table(by_date_ranges(dated, FACT_PARTITION, "location_id", "validdate"), path, (FACT_PARTITION, LOAD_PARTITION))
+
+
+def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str, load: str | None = None) -> None:
+    """Append readings to the fact table at ``path``; see ``write_load``. Rows already there stay visible."""
+    partition_fact(spark, path)
+    write_load(fact_rows, path, load)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with the full result of ``df``.
 

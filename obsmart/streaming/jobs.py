@@ -41,6 +41,11 @@ def _guard_keys(conformed: DataFrame) -> DataFrame:
     )
 
 
+def load_name(checkpoint: str, epoch_id: int) -> str:
+    """The name of a micro-batch's load in the fact table, the same whenever it runs again."""
+    return f"stream-{zlib.crc32(checkpoint.encode()):08x}-{epoch_id:012d}"
+
+
 def incremental_ingest(stream: DataFrame, fact_path: str, checkpoint: str) -> None:
     """Conform landed batches and append each exactly once to the fact table.
 
@@ -49,10 +54,8 @@ def incremental_ingest(stream: DataFrame, fact_path: str, checkpoint: str) -> No
     micro-batch's number; if it runs again after a failure, it replaces what
     it had written.
     """
-    name = f"stream-{zlib.crc32(checkpoint.encode()):08x}"
-
     def append(batch: DataFrame, epoch_id: int) -> None:
-        append_fact(batch.sparkSession, batch, fact_path, load=f"{name}-{epoch_id:012d}")
+        append_fact(batch.sparkSession, batch, fact_path, load=load_name(checkpoint, epoch_id))
 
     query = (
         _guard_keys(conform_landed(stream))
@@ -192,7 +195,8 @@ def late_rows(batch: DataFrame, known: DataFrame | None = None, late_after_hours
 def streaming_late_rows(stream: DataFrame, late_path: str, fact_path: str, state_path: str, checkpoint: str) -> None:
     """Route landed rows more than two days behind the stream's progress to a late table.
 
-    On-time rows are conformed and continue to the fact folder. A small state
+    On-time rows are conformed and appended to the fact table, which may already
+    have rows. A small state
     table keeps each landing's largest validdate, so progress is that of the
     earlier landings, not of whatever arrived first.
     """
@@ -207,7 +211,7 @@ def streaming_late_rows(stream: DataFrame, late_path: str, fact_path: str, state
             "batch_id", "location_id", "validdate", "fetched_at", "lag_hours"
         ).write.mode("overwrite").parquet(_epoch_path(late_path, epoch_id))
         on_time = tagged.where(~F.col("is_late")).select(*batch.columns)
-        conform_landed(on_time).write.mode("overwrite").parquet(_epoch_path(fact_path, epoch_id))
+        append_fact(spark, conform_landed(on_time), fact_path, load=load_name(checkpoint, epoch_id))
         landings = tagged.groupBy("_f").agg(F.max("_v").alias("_m"))
         landings.write.mode("overwrite").parquet(_epoch_path(state_path, epoch_id))
 

@@ -15,6 +15,7 @@ TABLES = (
     "weather_condition_dim",
     "point_batches",
     "store_seed",
+    "store_files",
     "ingest_runs",
 )
 

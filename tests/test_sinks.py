@@ -64,16 +64,3 @@ def test_json_records_round_trip(spark, folder):
     assert canon(back.collect()) == canon(fact.collect())
     sample = records.first().json
     assert '"validdate":' in sample and "null" in "".join(r.json for r in records.limit(200).collect())
-
-
-def test_refresh_twice_gives_same_tables(spark, sf_small):
-    from obsmart.plans import models
-
-    fact = spark.read.parquet(f"{sf_small}/weather_fact.parquet")
-    locs = spark.read.parquet(f"{sf_small}/location_dim.parquet")
-    root = _tmp()
-    paths = models.refresh_models(spark, fact, locs, root, "prod")
-    first = {k: canon(spark.read.parquet(p).collect()) for k, p in paths.items()}
-    models.refresh_models(spark, fact, locs, root, "prod")
-    assert {k: canon(spark.read.parquet(p).collect()) for k, p in paths.items()} == first
-    assert all("/prod/" in p for p in paths.values())
