@@ -62,7 +62,7 @@ def fetched_schema(parameters: Sequence[str]) -> T.StructType:
     return T.StructType(fields)
 
 
-def _fetch_partition(
+def call_provider(
     provider: Provider,
     start: dt.datetime | None,
     end: dt.datetime | None,
@@ -70,6 +70,7 @@ def _fetch_partition(
     parameters: Sequence[str],
     model: str,
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from frames of points to their readings: one call for each point, a failed one giving its error."""
     columns = [f.name for f in fetched_schema(parameters).fields]
     dtypes = {c: "float64" for c in columns}
     dtypes.update(location_id="Int64", validdate="datetime64[ns]", error="object")
@@ -133,7 +134,7 @@ def fetch_per_location(
         F.col("longitude").cast("double").alias("lon"),
     )
     points = points.repartition(partitions or points.sparkSession.sparkContext.defaultParallelism)
-    fn = _fetch_partition(provider, start, end, step, list(parameters), model)
+    fn = call_provider(provider, start, end, step, list(parameters), model)
     return points.mapInPandas(fn, fetched_schema(parameters))
 
 
@@ -152,7 +153,7 @@ def fetch_spans(
     asked = spans.select("location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "start", "end")
     # Spread by content, so that a repeated task gets the same rows again.
     asked = asked.repartition(spans.sparkSession.sparkContext.defaultParallelism, "location_id", "start")
-    return asked.mapInPandas(_fetch_partition(provider, None, None, step, list(parameters), model), fetched_schema(parameters))
+    return asked.mapInPandas(call_provider(provider, None, None, step, list(parameters), model), fetched_schema(parameters))
 
 
 def fetch_points(
