@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,6 +111,19 @@ def source_freshness(
     return out.select("source", "newest", age.alias("age_hours"), status.alias("status"))
 
 
+def source_load_times(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """When each source's files were last written, and how many there are.
+
+    A load that stopped shows here even if its last readings look recent. Only
+    file properties are read, no columns. A source without rows has no files.
+    """
+    parts = []
+    for name, df in sources.items():
+        files = df.groupBy("_metadata.file_path").agg(F.max("_metadata.file_modification_time").alias("written"))
+        parts.append(files.agg(F.lit(name).alias("source"), F.max("written").alias("last_written"), F.count("written").alias("files")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- duplicates ------------------------------------------------------------
 
 VALUE_COLUMNS = ("lat", "lon") + MEASURES + (SYMBOL,)

@@ -21,7 +21,9 @@ DAY_KEYS = ("location_id", "observation_date")
 
 
 def with_observation_date(fact: DataFrame) -> DataFrame:
-    """Add ``observation_date``, the UTC calendar date of ``validdate``."""
+    """Add ``observation_date``, the UTC calendar date of ``validdate``, unless the fact stores it."""
+    if "observation_date" in fact.columns:
+        return fact
     return fact.withColumn("observation_date", column_utc_date(fact, "validdate"))
 
 

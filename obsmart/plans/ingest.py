@@ -14,17 +14,18 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.functions.conform import (
     MissingColumnsError,
     conformed_columns,
+    missing_key_filter,
     rename_parameters,
     validate_keys,
 )
 from obsmart.schemas import FACT_COLUMNS, POINT_PARAMETERS, REQUIRED_LANDED_COLUMNS
-from obsmart.sinks.tables import LOAD_PARTITION, append_by_name, append_fact
+from obsmart.sinks.tables import LOAD_PARTITION, append_by_name, append_fact, read_merged
 from obsmart.sources.fetch import (
     DEFAULT_MODEL,
     HOUR,
@@ -88,31 +89,34 @@ def ingest_observations(
     with a NULL time or coordinate is refused before anything is written.
     """
     start, end = fetch_window(as_of)
-    fetched = fetch_per_location(
-        scan_locations(locations), provider, start, end, HOUR, parameters, model, partitions
+    # All counts are taken while the batch and the fact are written.
+    asked, got, loaded = Observation("asked"), Observation("got"), Observation("loaded")
+    points = scan_locations(locations).observe(asked, F.count(F.lit(1)).alias("locations"))
+    fetched = fetch_per_location(points, provider, start, end, HOUR, parameters, model, partitions)
+    fetched = fetched.observe(
+        got,
+        F.count_if(F.col("error").isNull()).alias("rows"),
+        F.count_if(F.col("error").isNotNull()).alias("rejected"),
+        F.count_if(F.col("error").isNull() & missing_key_filter()).alias("keyless"),
     )
     landed, batch_path = land_batch(fetched, landing_root)
     rejects = landed.where(F.col("error").isNotNull()).select("location_id", "lat", "lon", "error")
     readings = landed.where(F.col("error").isNull()).drop("error")
-    counts = landed.agg(
-        F.count_distinct("location_id").alias("locations_fetched"),
-        F.count_if(F.col("error").isNull()).alias("rows_fetched"),
-        F.count_if(F.col("error").isNotNull()).alias("locations_rejected"),
-    ).first()
     metrics = {
-        "locations_found": locations.count(),
-        "rows_fetched": int(counts["rows_fetched"]),
-        "locations_rejected": int(counts["locations_rejected"]),
+        "locations_found": asked.get["locations"],
+        "rows_fetched": got.get["rows"],
+        "locations_rejected": got.get["rejected"],
         "rows_loaded": 0,
     }
-    if readings.isEmpty():
+    if not metrics["rows_fetched"]:
         return IngestResult(None, rejects, metrics, batch_path)
     rows = conform_fetched(readings)
-    validate_keys(rows)
+    if got.get["keyless"]:
+        validate_keys(rows)
     load = f"fetch-{uuid.uuid4().hex}"
-    append_fact(spark, rows, fact_path, load)
+    append_fact(spark, rows, fact_path, load, loaded)
     appended = spark.read.parquet(fact_path).where(F.col(LOAD_PARTITION) == load).select(*FACT_COLUMNS)
-    metrics["rows_loaded"] = appended.count()
+    metrics["rows_loaded"] = loaded.get["rows"]
     return IngestResult(appended, rejects, metrics, batch_path)
 
 
@@ -136,8 +140,8 @@ def ingest_points_via_handoff(
     start, end = fetch_window(as_of)
     rows = fetch_points(points, provider, start, end, HOUR, POINT_PARAMETERS, model)
     point_rows_to_json(rows).write.mode("errorifexists").text(handoff_dir)
-    append_by_name(spark, read_point_json_lines(spark, handoff_dir), raw_table)
-    return spark.read.parquet(raw_table)
+    append_by_name(spark, read_point_json_lines(spark, handoff_dir), raw_table, keep_new=True)
+    return read_merged(spark, raw_table)
 
 
 def read_json_records(batches: DataFrame) -> DataFrame:
@@ -149,11 +153,10 @@ def ingest_raw_points(spark: SparkSession, batches: DataFrame, raw_table: str) -
     """Load parsed point records under their raw names into the raw table.
 
     The table is created from the rows' schema on the first load and
-    appended to (by column name) afterwards.
+    appended to (by column name) afterwards; columns that are new to it are kept.
     """
-    rows = read_json_records(batches)
-    append_by_name(spark, rows, raw_table)
-    return spark.read.parquet(raw_table)
+    append_by_name(spark, read_json_records(batches), raw_table, keep_new=True)
+    return read_merged(spark, raw_table)
 
 
 # Reference SQL (DuckDB) for the point hand-off rows; payloads that are not
@@ -173,6 +176,10 @@ SELECT batch_id, run_at, r.lat AS lat, r.lon AS lon,
 FROM u
 """
 
+INFER_POINT_RECORDS_SQL = f"""
+SELECT batch_id, run_at, lat, lon, "precip_1h:mm", "t_2m:C", validdate, "wind_speed_10m:ms" FROM ({READ_JSON_RECORDS_SQL})
+"""
+
 POINT_BATCH_REJECTS_SQL = """
 SELECT batch_id, run_at FROM point_batches
 WHERE try(from_json(payload, '[{"lat":"DOUBLE","lon":"DOUBLE","validdate":"BIGINT",

@@ -156,6 +156,11 @@ def source_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_load_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the files of the fact and of the landings were last written."""
+    return quality.source_load_times({name: read_table(spark, data_dir, name) for name in ("weather_fact", "landed_readings")})
+
+
 def duplicate_hours_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location-hours held more than once and whether the copies agree."""
     return quality.duplicate_hours_report(_fact(spark, data_dir))
@@ -577,6 +582,11 @@ def read_json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_json_records(read_table(spark, data_dir, "point_batches"))
 
 
+def infer_point_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the JSON point batches with the columns and types that the payloads themselves have."""
+    return json_records.parse_untyped_batches(read_table(spark, data_dir, "point_batches"))
+
+
 def ingest_raw_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the point batches' rows under raw names into a created-or-appended raw table."""
     raw_table = new_run_dir(spark, "raw_points") + "/weather_raw"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from obsmart.operators.rollup import daily_summary
+from obsmart.operators.rollup import DAY_KEYS, daily_summary, with_observation_date
 from obsmart.schemas import FACT_COLUMNS
 from obsmart.sinks.catalog import replace_table
 
@@ -23,6 +23,15 @@ def base_model(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
+def store_daily_input(fact: DataFrame, table: str, buckets: int) -> None:
+    """Store readings with their UTC date, bucketed by location and date.
+
+    ``daily_summary`` of the table then needs no shuffle of the readings, which
+    pays off where several summaries are built from one load.
+    """
+    replace_table(with_observation_date(fact), table, bucket_by=DAY_KEYS, buckets=buckets)
+
+
 def refresh_models(fact: DataFrame, locations: DataFrame, namespace: str) -> None:
     """Replace both base tables of an existing namespace, then its daily summary."""
     base = base_model(fact)

@@ -108,11 +108,20 @@ def append_fact(rows: DataFrame, table: str, load: str | None = None) -> None:
     publish(spark, table)
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a named table, or create it, with the full result of a query that doesn't read it."""
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (), buckets: int = 0
+) -> None:
+    """Replace a named table, or create it, with the full result of a query that doesn't read it.
+
+    With ``buckets``, rows with equal ``bucket_by`` columns lie in one of so many
+    buckets, and later aggregates and joins on these columns need no shuffle.
+    """
     spark = rows.sparkSession
     folder = folder_of(spark, table) if spark.catalog.tableExists(table) else _new_folder(spark, table)
-    rows.write.mode("overwrite").option("path", folder).partitionBy(*partition_by).saveAsTable(table)
+    writer = rows.write.mode("overwrite").option("path", folder).partitionBy(*partition_by)
+    if buckets:
+        writer = writer.bucketBy(buckets, list(bucket_by))
+    writer.saveAsTable(table)
 
 
 def read_fact(spark: SparkSession, table: str, load: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +37,15 @@ def aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def existing_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema of the table at ``path``, or None when there is no table yet."""
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of all its files, which may differ."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def existing_schema(spark: SparkSession, path: str, merged: bool = False) -> T.StructType | None:
+    """Schema of the table at ``path`` (``merged``: of all its files), or None when there is no table yet."""
     try:
-        return spark.read.parquet(path).schema
+        return (read_merged(spark, path) if merged else spark.read.parquet(path)).schema
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -53,19 +58,23 @@ def append_by_name(
     path: str,
     partition_by: Sequence[str] = (),
     schema: T.StructType | None = None,
+    keep_new: bool = False,
 ) -> None:
     """Append ``df`` to the table at ``path``, matching columns by name.
 
-    The table's schema wins: columns are reordered and cast to it, an absent
-    column is written as NULL and an extra column is dropped. The schema is
+    The table's schema wins: columns are reordered and cast to it, and an absent
+    column is written as NULL. An extra column is dropped, or with ``keep_new``
+    written too; ``read_merged`` then shows it for all rows. The schema is
     the declared one when given, else read from the table (which lists its
     files); a table that does not exist yet is created from the frame.
     """
     if schema is None:
-        schema = existing_schema(spark, path)
+        schema = existing_schema(spark, path, merged=keep_new)
     out = df
     if schema is not None:
-        out = aligned(df, schema)
+        known = {name.lower() for name in schema.names}
+        new = [f for f in df.schema.fields if keep_new and f.name.lower() not in known]
+        out = aligned(df, T.StructType([*schema.fields, *new]))
     out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
@@ -87,15 +96,21 @@ def by_date_ranges(df: DataFrame, date_col: str, *then: str) -> DataFrame:
 LOAD_PARTITION = "load"
 
 
-def write_load(rows: DataFrame, path: str, load: str | None = None, schema: T.StructType = FACT_SCHEMA) -> None:
+def write_load(
+    rows: DataFrame, path: str, load: str | None = None, schema: T.StructType = FACT_SCHEMA, counted: Observation | None = None
+) -> None:
     """Write readings into the fact's layout: by UTC date of ``validdate``, then by load.
 
+    ``counted`` learns the number of ``rows`` written, without another look at them.
+
     A load that is named can be repeated: it replaces its own folders and
     touches no other rows. Without a name, every call adds its rows.
     """
     with_day = rows.withColumn(FACT_PARTITION, column_utc_date(rows, "validdate"))
     out = aligned(with_day, T.StructType([*schema.fields, T.StructField(FACT_PARTITION, T.DateType())]))
     out = by_date_ranges(out, FACT_PARTITION, "location_id", "validdate")
+    if counted is not None:
+        out = out.observe(counted, F.count(F.lit(1)).alias("rows"))
     (
         out.withColumn(LOAD_PARTITION, F.lit(load or f"batch-{uuid.uuid4().hex}"))
         .write.mode("overwrite")
@@ -130,10 +145,12 @@ def overwrite_fact(rows: DataFrame, path: str) -> None:
     overwrite_table(by_date_ranges(dated, FACT_PARTITION, "location_id", "validdate"), path, (FACT_PARTITION, LOAD_PARTITION))
 
 
-def append_fact(spark: SparkSession, fact_rows: DataFrame, path: str, load: str | None = None) -> None:
+def append_fact(
+    spark: SparkSession, fact_rows: DataFrame, path: str, load: str | None = None, counted: Observation | None = None
+) -> None:
     """Append readings to the fact table at ``path``; see ``write_load``. Rows already there stay visible."""
     partition_fact(spark, path)
-    write_load(fact_rows, path, load)
+    write_load(fact_rows, path, load, counted=counted)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

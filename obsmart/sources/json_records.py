@@ -7,6 +7,8 @@ one JSON object per line, and one payload per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,36 @@ def parse_point_batches(batches: DataFrame, payload: str = "payload") -> DataFra
     return rows.withColumn("validdate", ntz_from_epoch_millis("validdate"))
 
 
+_DECIMAL = re.compile(r"DECIMAL\(\d+,\d+\)")
+
+
+def infer_record_type(batches: DataFrame, payload: str = "payload") -> str:
+    """The type that holds every valid JSON payload, as Spark's type string.
+
+    Numbers with a fraction are doubles, and a name that only ever holds null
+    is a string. Every payload is read, so a parameter that occurs once counts.
+    Without arrays of objects, there are no columns.
+    """
+    found = batches.agg(F.schema_of_variant_agg(F.try_parse_json(payload))).first()[0] or ""
+    if not found.startswith("ARRAY<OBJECT<"):
+        return "ARRAY<STRUCT<>>"
+    # Names that need it stand in backticks; only what is outside them are types.
+    parts = found.split("`")
+    parts[::2] = [_DECIMAL.sub("DOUBLE", p).replace("OBJECT<", "STRUCT<").replace("VOID", "STRING").replace("VARIANT", "STRING") for p in parts[::2]]
+    return "`".join(parts)
+
+
+def parse_untyped_batches(batches: DataFrame, payload: str = "payload") -> DataFrame:
+    """As ``parse_point_batches``, with the columns and types that the payloads themselves have.
+
+    A parameter that no schema names arrives typed. ``validdate``, where there is
+    one, becomes a UTC wall time.
+    """
+    others = [c for c in batches.columns if c != payload]
+    rows = batches.select(*others, F.inline(F.from_json(F.col(payload), infer_record_type(batches, payload))))
+    return rows.withColumn("validdate", ntz_from_epoch_millis("validdate")) if "validdate" in rows.columns else rows
+
+
 def invalid_point_batches(batches: DataFrame, payload: str = "payload") -> DataFrame:
     """Batches whose payload does not parse as a JSON array of records."""
     arr = F.from_json(F.col(payload), T.ArrayType(POINT_RECORD_SCHEMA))

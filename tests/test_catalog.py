@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from obsmart.operators import rollup
 from obsmart.plans import jobs, models, repair, warehouse
 from obsmart.schemas import FACT_COLUMNS
 from obsmart.sinks import catalog, tables
@@ -115,3 +116,12 @@ def test_warehouse_set_up_twice_keeps_its_rows(spark):
         assert [r.line_no for r in warehouse.load_stores(spark, seed, name).collect()] == [3]
     assert canon(spark.table(f"{name}.location_dim").select("location_id", "city").collect()) == canon([(1, "Ulm"), (2, "Graz")])
     assert [spark.table(f"{name}.{t}").count() for t in (warehouse.CONDITIONS, warehouse.CALENDAR, warehouse.FACT)] == [27, 365, 0]
+
+
+def test_summary_of_bucketed_readings_needs_no_shuffle(spark, namespace, fact, sf_small):
+    table = f"{namespace}.readings_by_day"
+    models.store_daily_input(fact, table, 4)
+    aggregates = rollup.daily_aggregates(spark.table(table))
+    assert "Exchange" not in aggregates._jdf.queryExecution().executedPlan().toString()
+    locations = spark.read.parquet(f"{sf_small}/location_dim.parquet")
+    assert canon(rollup.daily_summary(spark.table(table), locations).collect()) == canon(rollup.daily_summary(fact, locations).collect())
