@@ -2,34 +2,39 @@
 
 A fingerprint is an invertible Bloom lookup table over the digests of a text's
 passages and of the text as a whole. A passage ends with its line, or where a
-hash of the words says so: after an edit, the cuts soon are the same again. Each digest is added to three of its cells: a count, an exclusive or of
-digests, and one of their checksums. Subtracting two fingerprints cancels what
-both texts have. A cell left with a single digest gives it away; taking it out
-of its other cells frees more, until all differing digests are recovered.
-
-That fails when too many differ. The comparison is then repeated with a larger
-table, laid out as many small ones that each take a share of the digests, and
-again for those of them that still fail. All of it is plain column expressions
-on the rows at hand.
+hash of the words says so: after an edit, the cuts soon are the same again. Each
+digest is added to three of its cells: a count, an exclusive or of digests, and
+one of their checksums. Subtracting two fingerprints cancels what both texts
+have. A cell left with a single digest gives it away; taking it out of its other
+cells frees more, until all differing digests are recovered.
+
+That fails when too many differ. So a comparison estimates the difference from a
+sample of the digests and lays out its table as many small ones, which each take
+a share of the digests. Those that fail all the same are repeated with larger
+ones until they succeed. Everything happens in one pass over the texts; nothing
+is stored or shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from obsmart.llm.storage import stored
+from pyspark.sql import types as T
 
 # Words in a passage on average, if its line is long enough.
 PASSAGE_WORDS = 6
 # Cells come in three rows of eight; a digest has one cell in each.
 ROWS, WIDTH = 3, 8
-# Unravelling a table this small takes few rounds or doesn't work at all.
-ROUNDS = 6
-# Digests that a small table should get when a comparison is repeated, and how many tables it has at most.
-SHARE, MOST_TABLES = 12, 32
+CELLS = ROWS * WIDTH
+CELL = np.dtype([("n", "<i4"), ("digest", "<u8"), ("check", "<u8")])
+# Differing digests that a small table should get, and how many digests their number is estimated from: one in four.
+SHARE, SAMPLED = 6, 4
+# Texts that a task compares at once.
+TEXTS_AT_ONCE = 1000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -50,102 +55,91 @@ def passage_digests(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(text)), F.transform(pieces, lambda p: F.xxhash64(p, F.lit(0)))))
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1))
-
-
-def _place(digest: Column, row: int) -> Column:
-    """The digest's cell in one of the rows."""
-    return F.shiftright(digest, 16 * row).bitwiseAND(F.lit(WIDTH - 1).cast("long"))
-
-
-def _changed(cell: Column, n: Column, digest: Column) -> Column:
-    return F.struct(
-        (cell["n"] + n).cast("int").alias("n"),
-        cell["digest"].bitwiseXOR(digest).alias("digest"),
-        cell["check"].bitwiseXOR(_check(digest)).alias("check"),
-    )
-
-
-def _empty() -> Column:
-    return F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"))
-
-
-def _by_row(make: Callable[[int], Column]) -> Column:
-    return F.concat(*(make(row) for row in range(ROWS)))
-
-
-def sketch(digests: Column) -> Column:
-    """The table's cells for an array of distinct digests."""
-    places = F.sequence(F.lit(0).cast("long"), F.lit(WIDTH - 1).cast("long"))
-    filled = lambda own: F.aggregate(own, _empty(), lambda c, d: _changed(c, F.lit(1), d))
-    return _by_row(lambda row: F.transform(places, lambda i: filled(F.filter(digests, lambda d: _place(d, row) == i))))
-
-
-def as_text(cells: Column) -> Column:
-    """A sketch as a string: per cell the count, the digests and the checksums, in base 64."""
-    hexed = F.transform(
-        cells, lambda c: F.concat(F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["digest"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0"))
-    )
-    return F.base64(F.unhex(F.array_join(hexed, "")))
-
-
-def recovered(old: Column, new: Column) -> Column:
-    """Digests that only one of two sketches has, with ``n`` 1 (old) or -1 (new); null if they can't be recovered."""
-    left = F.zip_with(
-        old, new, lambda a, b: F.struct(
-            (a["n"] - b["n"]).alias("n"), a["digest"].bitwiseXOR(b["digest"]).alias("digest"), a["check"].bitwiseXOR(b["check"]).alias("check")
-        )
-    )
-    alone = lambda c: c["n"].isin(1, -1) & (c["check"] == _check(c["digest"]))
-
-    def unravel(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(F.filter(state["cells"], alone), lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
-        taken = lambda cell, own: F.aggregate(own, cell, lambda c, f: _changed(c, -f["n"], f["digest"]))
-        without = lambda free: _by_row(
-            lambda row: F.transform(
-                F.slice(state["cells"], row * WIDTH + 1, WIDTH),
-                lambda c, i: taken(c, F.filter(free, lambda f: _place(f["digest"], row) == i)),
-            )
-        )
-        # Once nothing is free any more, the remaining rounds cost next to nothing.
-        after = lambda free: F.struct(without(free).alias("cells"), F.concat(state["found"], free).alias("found"))
-        return _let(single, lambda free: F.when(F.size(free) == 0, state).otherwise(after(free)))
-
-    start = F.struct(left.alias("cells"), F.expr("cast(array() as array<struct<n:int,digest:bigint>>)").alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, unravel)
-    clean = lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["check"] == 0)
-    return _let(end, lambda e: F.when(F.forall(e["cells"], clean), e["found"]))
-
-
-def _tried(found: Column, old: Column, new: Column) -> Column:
-    """What a comparison recovered, and both sides' digests if it failed."""
-    return _let(found, lambda f: F.struct(f.alias("found"), F.when(f.isNull(), old).alias("old"), F.when(f.isNull(), new).alias("new")))
-
-
-def retried(failed: DataFrame) -> DataFrame:
-    """Recover the differing digests of pairs whose first comparison failed, with larger tables.
-
-    ``failed`` has ``pair``, ``old`` and ``new`` (arrays of distinct digests).
-    Returns ``pair`` and ``found`` (see ``recovered``); a pair has several
-    rows, which together hold all its differences.
+def _mixed(digests: np.ndarray, seed: int) -> np.ndarray:
+    """Another well-spread 64-bit number for each digest and seed."""
+    x = digests + np.uint64((seed * 0x9E3779B97F4A7C15) % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _add(cells: np.ndarray, tables: np.ndarray, digests: np.ndarray, n: np.ndarray | int) -> None:
+    """Add digests to their cells of their tables, or take them out with ``n`` -1."""
+    check = _mixed(digests, 1)
+    for row in range(ROWS):
+        place = (digests >> np.uint64(16 * row)).astype(np.int64) & (WIDTH - 1)
+        at = tables * CELLS + row * WIDTH + place
+        np.add.at(cells["n"], at, n)
+        np.bitwise_xor.at(cells["digest"], at, digests)
+        np.bitwise_xor.at(cells["check"], at, check)
+
+
+def sketches(tables: np.ndarray, digests: np.ndarray, count: int) -> np.ndarray:
+    """The cells of ``count`` lookup tables, given each digest's table."""
+    cells = np.zeros(count * CELLS, CELL)
+    _add(cells, tables, digests, 1)
+    return cells
+
+
+def recovered(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What differs between two sets of tables: table, digest and sign (1: only old has it), and which tables failed."""
+    left = np.empty_like(old)
+    left["n"] = old["n"] - new["n"]
+    for field in ("digest", "check"):
+        left[field] = old[field] ^ new[field]
+    found = []
+    while True:
+        alone = np.flatnonzero((np.abs(left["n"]) == 1) & (left["check"] == _mixed(left["digest"], 1)))
+        # A digest may be alone in several of its cells.
+        tables, digests, signs = alone // CELLS, left["digest"][alone], left["n"][alone]
+        first = np.unique(_mixed(digests, 2) ^ _mixed(tables.astype(np.uint64), 3), return_index=True)[1]
+        if not len(first):
+            break
+        tables, digests, signs = tables[first], digests[first], signs[first]
+        _add(left, tables, digests, -signs)
+        found.append((tables, digests, signs))
+    rest = (left["n"] != 0) | (left["digest"] != 0) | (left["check"] != 0)
+    failed = rest.reshape(-1, CELLS).any(axis=1)
+    tables, digests, signs = (np.concatenate(f) if found else np.zeros(0, t) for f, t in zip(zip(*found) if found else [()] * 3, (np.int64, np.uint64, np.int32)))
+    good = ~failed[tables]
+    return tables[good], digests[good], signs[good], failed
+
+
+def differences(pairs: tuple[np.ndarray, np.ndarray], digests: tuple[np.ndarray, np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All digests that only one side of a pair has: their pair, the digest and 1 (old) or -1 (new).
+
+    ``pairs`` and ``digests`` hold the old and the new side: for each digest the
+    number of its pair, below ``count``. A side has no digest twice.
     """
-    solved, level = failed.select("pair", F.expr("cast(array() as array<struct<n:int,digest:bigint>>)").alias("found")), 0
-    while not failed.isEmpty():
+    # A sampled digest that both sides have occurs twice.
+    some = [(_mixed(d, 4) % np.uint64(SAMPLED)) == 0 for d in digests]
+    owner = np.concatenate([p[s] for p, s in zip(pairs, some)])
+    keys = np.concatenate([_mixed(d[s], 2) for d, s in zip(digests, some)]) ^ _mixed(owner.astype(np.uint64), 3)
+    _, first, times = np.unique(keys, return_index=True, return_counts=True)
+    tables = np.bincount(owner[first[times == 1]], minlength=count) * SAMPLED // SHARE + 1
+    of_pair = np.arange(count)
+    found, level = [], 0
+    while count:
         level += 1
-        # Few digests that fail together share all their cells: deal those out widely.
-        tables = F.greatest(F.ceil((F.size("old") + F.size("new")) / SHARE), F.lit((1, 3, 8)[min(level, 3) - 1]))
-        counted = failed.select("pair", "old", "new", F.least(tables, F.lit(MOST_TABLES)).cast("int").alias("tables"))
-        mine = lambda side, t: F.filter(F.col(side), lambda d: F.pmod(F.xxhash64(d, F.lit(100 + level)), F.col("tables")) == t)
-        small = (
-            counted.select("*", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)).alias("t"))
-            .select("pair", mine("old", F.col("t")).alias("old"), mine("new", F.col("t")).alias("new"))
-        )
-        tried = small.select("pair", _tried(recovered(sketch(F.col("old")), sketch(F.col("new"))), F.col("old"), F.col("new")).alias("t"))
-        tried = stored(tried.select("pair", "t.*"), "differences")
-        solved = solved.unionByName(tried.where("found is not null").select("pair", "found"))
-        failed = tried.where("found is null").select("pair", "old", "new")
-    return solved
+        base = np.cumsum(tables) - tables
+        own = [base[p] + (_mixed(d, 10 + level) % tables[p].astype(np.uint64)).astype(np.int64) for p, d in zip(pairs, digests)]
+        total = int(tables.sum())
+        of_table = np.repeat(of_pair, tables)
+        at, digest, sign, failed = recovered(*(sketches(t, d, total) for t, d in zip(own, digests)))
+        found.append((of_table[at], digest, sign))
+        # Each table that failed is laid out anew as several.
+        again = [failed[t] for t in own]
+        number = np.cumsum(failed) - 1
+        pairs = tuple(number[t[a]] for t, a in zip(own, again))
+        digests = tuple(d[a] for d, a in zip(digests, again))
+        of_pair, count = of_table[failed], int(failed.sum())
+        tables = np.full(count, 1 + 2 * level)
+    return tuple(np.concatenate(f) for f in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))
+
+
+def _sides(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each digest's row, and the digests."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().to_numpy().view(np.uint64)
 
 
 def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFrame:
@@ -154,24 +148,32 @@ def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFram
     Returns ``row`` (all other columns of ``texts``), ``<column>_fingerprint``
     for each text and ``near_<other>``: the share of passages that ``base`` and
     the other text have in common, from 0 to 1, as their fingerprints tell.
-    Equal texts have equal fingerprints and a likeness of 1.
+    Equal texts have equal fingerprints and a likeness of 1; a missing text
+    counts as empty. Repeated rows stay apart, and no rows give no rows.
     """
     names = [base, *others]
-    plain = [F.col(f"`{c}`") for c in texts.columns if c not in names]
-    digested = texts.select(F.struct(*plain).alias("row"), *(passage_digests(F.col(f"`{n}`")).alias(n) for n in names))
-    sketched = digested.select("*", *(sketch(F.col(n)).alias(f"{n}_cells") for n in names))
-    compared = sketched.select(
-        F.monotonically_increasing_id().alias("id"), "row",
-        *(as_text(F.col(f"{n}_cells")).alias(f"{n}_fingerprint") for n in names),
-        *((F.size(base) + F.size(o)).alias(f"both_{o}") for o in others),
-        *(_tried(recovered(F.col(f"{base}_cells"), F.col(f"{o}_cells")), F.col(base), F.col(o)).alias(f"first_{o}") for o in others),
-    )
-    # Stored, so that the number given to a row stays the same.
-    rows = stored(compared, "versions")
-    sides = F.array(*(F.struct(F.struct("id", F.lit(o).alias("other")).alias("pair"), F.col(f"first_{o}").alias("first")) for o in others))
-    failed = rows.select(F.explode(sides).alias("p")).where("p.first.found is null").select("p.pair", "p.first.old", "p.first.new")
-    differ = [F.sum(F.when(F.col("pair.other") == o, F.size("found")).otherwise(0)).alias(f"more_{o}") for o in others]
-    later = retried(failed).groupBy(F.col("pair.id").alias("id")).agg(*differ)
-    gap = lambda o: F.when(F.col(f"first_{o}.found").isNull(), F.col(f"more_{o}")).otherwise(F.size(F.col(f"first_{o}.found")))
-    likeness = [((F.col(f"both_{o}") - gap(o)) / (F.col(f"both_{o}") + gap(o))).alias(f"near_{o}") for o in others]
-    return rows.join(later, "id", "left").select("row", *(f"{n}_fingerprint" for n in names), *likeness)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            sides = [_sides(rows.column(f"text{i}")) for i in range(len(names))]
+            out = [rows.column("row")]
+            for owner, digests in sides:
+                cells = sketches(owner, digests, rows.num_rows).tobytes()
+                size = CELLS * CELL.itemsize
+                out.append(pa.array([cells[at : at + size] for at in range(0, len(cells), size)], pa.binary()))
+            for other in sides[1:]:
+                pairs, digests = zip(sides[0], other)
+                apart = np.bincount(differences(pairs, digests, rows.num_rows)[0], minlength=rows.num_rows)
+                both = np.bincount(np.concatenate(pairs), minlength=rows.num_rows)
+                out.append(pa.array((both - apart) / (both + apart)))
+            yield pa.RecordBatch.from_arrays(out, names=schema.names)
+
+    own = F.struct(*(F.col(f"`{c}`") for c in texts.columns if c not in names)).alias("row")
+    digested = texts.select(own, *(passage_digests(F.col(f"`{n}`")).alias(f"text{i}") for i, n in enumerate(names)))
+    schema = digested.select("row").schema
+    for n in names:
+        schema = schema.add(f"{n}_fingerprint", T.BinaryType())
+    for o in others:
+        schema = schema.add(f"near_{o}", T.DoubleType())
+    found = digested.mapInArrow(compared, schema)
+    return found.withColumns({f"{n}_fingerprint": F.base64(f"`{n}_fingerprint`") for n in names})

@@ -133,16 +133,24 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found[100] == [i for i in range(101, 121)]
 
 
-def test_fingerprints_recover_exactly_what_differs(spark):
-    a, b = [list(range(10**12, 10**12 * 90, 10**12 + 7)), list(range(10**12 * 30, 10**12 * 95, 10**12 + 7))]
-    mixed = spark.createDataFrame([(1, a, a), (2, a, b), (3, [], []), (4, a[:5], a[:7])], "pair long, old array<long>, new array<long>")
-    hashed = lambda c: F.transform(c, lambda v: F.xxhash64(v))
-    pairs = mixed.select("pair", hashed("old").alias("old"), hashed("new").alias("new"))
-    got = {}
-    for r in fingerprints.retried(pairs).collect():
-        got.setdefault(r.pair, set()).update((f.n, f.digest) for f in r.found)
-    for r in pairs.collect():
-        assert got.get(r.pair, set()) == {(1, d) for d in set(r.old) - set(r.new)} | {(-1, d) for d in set(r.new) - set(r.old)}
+def test_fingerprints_recover_exactly_what_differs():
+    rng = np.random.default_rng(6)
+    some = rng.integers(0, 2**63, 5000, dtype=np.uint64)
+    # Equal, disjoint, empty, nearly equal and very different sides, and many that differ a little.
+    sides = [(some[:90], some[:90]), (some[:400], some[300:900]), (some[:0], some[:0]), (some[:5], some[:7]), (some, some[:0]), (some[:1], some[1:2])]
+    sides += [(some[i : i + 20], some[i + 3 : i + 24]) for i in range(300)]
+    owners = tuple(np.repeat(np.arange(len(sides)), [len(s[k]) for s in sides]) for k in (0, 1))
+    pair, digest, sign = fingerprints.differences(owners, tuple(np.concatenate([s[k] for s in sides]) for k in (0, 1)), len(sides))
+    expected = {(p, int(d), n) for p, (a, b) in enumerate(sides) for n, only in ((1, np.setdiff1d(a, b)), (-1, np.setdiff1d(b, a))) for d in only}
+    assert set(zip(pair.tolist(), digest.tolist(), sign.tolist())) == expected and len(pair) == len(expected)
+
+
+def test_no_texts_and_clashing_names(spark):
+    none = spark.createDataFrame([], "id long, text string, a string")
+    assert fingerprints.compare_versions(none, "text", ["a"]).collect() == []
+    one = spark.createDataFrame([("x", 1, None, "")], "row string, near_a int, text string, a string")
+    got = fingerprints.compare_versions(one, "text", ["a"]).first()
+    assert (got.row.row, got.row.near_a, got.near_a) == ("x", 1, 1.0)
 
 
 def test_versions_are_likened(spark):
