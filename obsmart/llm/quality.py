@@ -45,7 +45,8 @@ def statistics(texts: list[str | None]) -> np.ndarray:
     kind = _KIND[np.frombuffer(b"".join(data), np.uint8)]
     counts = np.bincount(owner * 8 + kind, minlength=8 * len(data)).reshape(-1, 8).astype(float)
     marks = (kind == _SIGN) | (kind == _STOP)
-    runs = np.bincount(owner[1:][marks[1:] & marks[:-1]], minlength=len(data))
+    # Both signs of a pair must be in the same text.
+    runs = np.bincount(owner[1:][marks[1:] & marks[:-1] & (owner[1:] == owner[:-1])], minlength=len(data))
     signs = np.maximum(sizes - counts[:, _REST], 1)
     by_kind = counts[:, :_REST] / signs[:, None]
     return np.column_stack([by_kind, runs / signs, np.array([_of_words(t or "") for t in texts]).reshape(len(texts), -1)])
