@@ -169,10 +169,13 @@ def search(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     that makes a row a query. Every row is indexed. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; equal scores are ranked by
     ``vec_id``. Vectors that are null, zero, of unusual length or not finite
-    take no part.
+    take no part, and neither do rows without a ``vec_id``. A query whose most
+    probable parts hold fewer than ``k`` rows looks through all parts.
     """
+    vectors = vectors.where("vec_id is not null")
     valid = _valid(vectors.select(F.col("vec_id").cast("long"), "embedding", F.expr(is_query).alias("asks")))
-    share = min(1.0, SAMPLE_ROWS / max(valid.count(), 1))
+    total = valid.count()
+    share = min(1.0, SAMPLE_ROWS / max(total, 1))
     sample = valid.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("vec_id").select("embedding").toArrow()
     router = learn(_matrix(sample.column("embedding").combine_chunks()) if sample.num_rows else np.zeros((0, 1)))
     router = vectors.sparkSession.sparkContext.broadcast(router)
@@ -186,7 +189,19 @@ def search(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     schema = T.StructType([*valid.schema.fields, T.StructField("parts", T.ArrayType(T.IntegerType()))])
     placed = stored(valid.mapInArrow(place, schema), "placed-vectors")
     rows = placed.select("vec_id", "embedding", F.col("parts")[0].alias("part"))
-    asked = placed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("parts").alias("part"))
+    queries = placed.where("asks").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), "parts")
+    found = stored(_nearest(rows, queries.withColumn("part", F.explode("parts")).drop("parts"), k), "nearest")
+    enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select("query_id")
+    short = queries.drop("parts").join(enough, "query_id", "left_anti")
+    if short.isEmpty():
+        return found
+    # One row for each part.
+    parts = F.array(*(F.lit(p) for p in sorted(r.part for r in rows.select("part").distinct().collect())))
+    return found.join(enough, "query_id", "left_semi").unionByName(_nearest(rows, short.withColumn("part", F.explode(parts)), k))
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest rows in the parts that it asks."""
     # Large parts are dealt into blocks, so that equal vectors, however many, don't meet in one task.
     blocks = lambda df, most, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name))
     grid = blocks(rows, BLOCK_ROWS, "row_blocks").join(blocks(asked, BLOCK_QUERIES, "query_blocks"), "part")
