@@ -58,16 +58,19 @@ def simhash(texts: list[bytes | None], shingle_words: int) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint's bits as a long) of every whole text, stored."""
+def fingerprints(docs: DataFrame, shingle_words: int, keep_hash: bool = False) -> DataFrame:
+    """``doc_id`` and ``fp`` (the fingerprint's bits as a long) of every whole text, stored; on request with its ``text_hash``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (r for batch in batches for r in chunks(batch)):
             fps = simhash(rows.column("text").to_pylist(), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(fps)], names=["doc_id", "fp"])
+            own = rows.select(kept)
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(fps)], names=[*kept, "fp"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
-    return stored(texts.mapInArrow(hashed, "doc_id long, fp long"), "fingerprints")
+    text = F.col("text").cast("string")
+    kept = ["doc_id", "text_hash"] if keep_hash else ["doc_id"]
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text")).select(*kept, "text")
+    return stored(texts.mapInArrow(hashed, ", ".join(f"{c} long" for c in [*kept, "fp"])), "fingerprints")
 
 
 def plan(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[list[int], int]]:
@@ -257,14 +260,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+    """One document of each group of near duplicates, with all its columns.
 
-    All columns of ``docs`` stay. If rows repeat a ``doc_id``, one of them
-    stays. Rows without an id can't be told apart by it; of those, only exact
-    copies of a text go.
+    It is the one with the smallest ``doc_id``; documents without an id come
+    last, and among equal ids a hash of the text decides. Different texts that
+    share an id are documents of their own.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
-    return named.select(docs.columns).unionByName(nameless)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    prints = fingerprints(docs, shingle_words, keep_hash=True)
+    firsts = stored(prints.groupBy("fp").agg(F.min(key).alias("first")), "distinct-fingerprints")
+    labels = connected_components(links(firsts.select("fp"), max_bits)).withColumnRenamed("id", "fp")
+    groups = firsts.join(labels, "fp", "left").groupBy(F.coalesce("label", "fp")).agg(F.min("first").alias("first"))
+    kept = groups.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    rows = docs.select(own, F.col("doc_id").cast("long").alias("kept_id"), F.xxhash64(F.col("text").cast("string")).alias("kept_hash"))
+    same = rows.alias("d").join(kept.alias("k"), F.col("d.kept_id").eqNullSafe(F.col("k.kept_id")) & (F.col("d.kept_hash") == F.col("k.kept_hash")), "left_semi")
+    # Whole copies of a row share both.
+    return same.dropDuplicates(["kept_id", "kept_hash"]).select("row.*")
