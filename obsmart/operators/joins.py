@@ -3,11 +3,11 @@
 ``keyed_join`` joins a large side to a side with one row (or a few) per key.
 A bounded small side is broadcast. Otherwise the keys whose row count on
 the large side exceeds ``hot_rows`` are split: their large-side rows get a
-random salt in [0, buckets) and their small-side rows are repeated once per
+salt in [0, buckets) and their small-side rows are repeated once per
 salt, so each hot key is spread over ``buckets`` tasks. The hot-key list
 holds at most (large-side rows / hot_rows) entries, a proven bound, so it is
-broadcast. A row that a retried task salts differently still meets its
-match, because every salt of a hot key is present on the small side.
+broadcast. The salt is a hash of the row itself: a retried task deals its rows
+out as before, and none is lost or repeated.
 """
 
 from __future__ import annotations
@@ -43,10 +43,10 @@ def keyed_join(
         return large.join(F.broadcast(small), keys, how)
     hot = key_rows.where(F.col("rows") > hot_rows).select(*keys).withColumn("_hot", F.lit(True))
     hot = F.broadcast(hot)
-    salted_large = large.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.floor(F.rand() * buckets).cast("int")).otherwise(F.lit(0)),
-    ).drop("_hot")
+    # Maps and variants have no hash.
+    own = [F.col(f"`{name}`") for name, kind in large.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.xxhash64(*own), F.lit(buckets)).cast("int")
+    salted_large = large.join(hot, keys, "left").withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot")
     spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_small = (
         small.join(hot, keys, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.time import ntz_epoch_micros
 from obsmart.schemas import INVALID_SENTINEL
 from obsmart.operators.joins import HOT_ROWS, keyed_join
-from obsmart.session import BROADCAST_MAX_ROWS
+from obsmart.session import BROADCAST_MAX_ROWS, ensure_checkpoint_dir
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -113,6 +113,9 @@ def temperature_anomalies(
     stats = used.groupBy("location_id", "_m").agg(
         F.avg("t_2m_c").alias("_mean"), F.stddev_pop("t_2m_c").alias("_sd"), F.count(F.lit(1)).alias("rows")
     ).where(F.col("_sd") > 0)
+    # Stored, as the join looks at their number, at the large groups and at the statistics themselves.
+    ensure_checkpoint_dir(fact.sparkSession)
+    stats = stats.checkpoint(eager=True)
     z = (F.col("t_2m_c") - F.col("_mean")) / F.col("_sd")
     return (
         keyed_join(
