@@ -44,6 +44,18 @@ def missing_spans(fact: DataFrame) -> DataFrame:
     return spans.where(F.col("start") <= F.col("end"))
 
 
+def neighbouring_spans(spans: DataFrame, apart_hours: int = 24) -> DataFrame:
+    """Spans of a location that lie no further apart than ``apart_hours``, joined into one.
+
+    A request costs more than a few hours too many, so one request covers them all.
+    """
+    own = Window.partitionBy("location_id").orderBy("start")
+    begins = F.col("start") > F.lag("end").over(own) + F.expr(f"INTERVAL {int(apart_hours)} HOURS")
+    numbered = spans.withColumn("begins", F.coalesce(begins.cast("int"), F.lit(0)))
+    joined = numbered.withColumn("part", F.sum("begins").over(own)).groupBy("location_id", "part")
+    return joined.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("part")
+
+
 def fetch_points_of(locations: DataFrame) -> DataFrame:
     """One valid coordinate pair per location id: the smallest latitude, then longitude."""
     valid = locations.where(valid_coordinates(F.col("latitude"), F.col("longitude")))

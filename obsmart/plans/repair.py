@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.functions.conform import CONFORMED_LANDED_SQL, conform_landed
+from obsmart.functions.time import hourly_grid
 from obsmart.operators import repair
 from obsmart.plans.ingest import conform_fetched, land_batch
 from obsmart.schemas import FACT_COLUMNS, FACT_SCHEMA
+from obsmart.session import ensure_checkpoint_dir
 from obsmart.sinks.tables import LOAD_PARTITION, append_fact, existing_schema, overwrite_fact, overwrite_table
 from obsmart.sources.fetch import Provider, fetch_spans
 
@@ -59,15 +61,21 @@ def backfill_missing_hours(
     """Fetch the hours that each location's history lacks and append them to the fact at ``path``.
 
     Rows already at ``path`` count as present, so a second run appends
-    nothing. Locations with missing hours but no valid coordinates, and calls
-    that failed, are returned apart with the reason.
+    nothing. One call asks for neighbouring gaps of a location together; of its
+    readings, only the missing hours are appended. Locations with missing hours
+    but no valid coordinates, and calls that failed, are returned apart with the
+    reason.
     """
+    ensure_checkpoint_dir(spark)
     present = fact.select(*FACT_COLUMNS).unionByName(stored_fact(spark, path))
-    spans = repair.missing_spans(present).join(repair.fetch_points_of(locations), "location_id", "left")
+    gaps = repair.missing_spans(present).checkpoint(eager=True)
+    asked = repair.neighbouring_spans(gaps).join(repair.fetch_points_of(locations), "location_id", "left")
     fetchable = F.col("latitude").isNotNull()
-    landed, _ = land_batch(fetch_spans(spans.where(fetchable), provider), landing_root)
-    readings = conform_fetched(landed.where("error is null").drop("error"))
-    unknown = spans.where(~fetchable).select("location_id", F.lit("no valid coordinates").alias("error")).distinct()
+    landed, _ = land_batch(fetch_spans(asked.where(fetchable), provider), landing_root)
+    missing = gaps.select("location_id", F.explode(hourly_grid(F.col("start"), F.col("end"))).alias("validdate"))
+    fetched = conform_fetched(landed.where("error is null").drop("error"))
+    readings = fetched.join(missing, list(repair.HOUR_KEYS), "left_semi").select(*fetched.columns)
+    unknown = asked.where(~fetchable).select("location_id", F.lit("no valid coordinates").alias("error")).distinct()
     failed = landed.where("error is not null").select("location_id", "error").distinct()
     return RepairResult(append_and_read(spark, readings, path, "backfill"), unknown.unionByName(failed))
 

@@ -52,6 +52,21 @@ def test_backfill_fetches_only_missing_hours_and_only_once(spark):
     assert run().appended.count() == 0
 
 
+def test_neighbouring_gaps_share_a_call(spark):
+    gaps = [(1, _hour(1, 2), _hour(1, 4)), (1, _hour(1, 9), _hour(1, 9)), (1, _hour(3, 9), _hour(3, 10)), (2, _hour(1, 5), _hour(1, 5))]
+    spans = spark.createDataFrame(gaps, "location_id long, start timestamp_ntz, end timestamp_ntz")
+    joined = {tuple(r) for r in repair.neighbouring_spans(spans).select("location_id", "start", "end").collect()}
+    assert joined == {(1, _hour(1, 2), _hour(1, 9)), *gaps[2:]}
+
+
+def test_hours_between_gaps_are_not_appended_again(spark):
+    fact = _fact(spark, [(1, _hour(1, h)) for h in (0, 2, 3, 6)])
+    places = spark.createDataFrame([(1, "a", "a", 52.0, 6.0, "x")], LOCATION_SCHEMA)
+    root = _folder()
+    done = plans.backfill_missing_hours(spark, fact, places, steady_provider, f"{root}/fact", f"{root}/landing")
+    assert sorted(r.validdate for r in done.appended.collect()) == [_hour(1, h) for h in (1, 4, 5)]
+
+
 def test_recovery_appends_once(spark, sf_small):
     target = _folder() + "/weather_fact"
     assert jobs.recover_unloaded_job(spark, sf_small, target).count() > 0
