@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.conform import conform_landed
 from obsmart.operators.rollup import DAY_KEYS, MEAN_MEASURES, enrich_location, with_observation_date
 from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, MEASURES
-from obsmart.sinks.tables import LOAD_PARTITION, by_date_ranges, merge_into_partitions
+from obsmart.sinks.tables import LOAD_PARTITION, by_date, merge_into_partitions
 
 CURRENT_KEY = ("location_id", "validdate")
 CURRENT_COLUMNS = ("location_id", "validdate", "lat", "lon") + ALL_MEASURES + ("batch_id", "fetched_at")
@@ -168,15 +168,34 @@ def apply_changes(spark: SparkSession, state_path: str, new_fact_rows: DataFrame
     before, so a retried run doesn't count anything twice. Without a name,
     every call adds its rows.
     """
-    rows = by_date_ranges(daily_state(new_fact_rows), STATE_PARTITION, *DAY_KEYS)
+    write_changes(new_fact_rows, state_path, load or f"changes-{uuid.uuid4().hex}")
+    return _sum_states(_stored_states(spark, state_path))
+
+
+def write_changes(new_fact_rows: DataFrame, state_path: str, load: str) -> None:
+    """Store the additive state of new fact rows as one load, which replaces an earlier one of that name."""
+    rows = by_date(daily_state(new_fact_rows), STATE_PARTITION)
     (
-        rows.withColumn(LOAD_PARTITION, F.lit(load or f"changes-{uuid.uuid4().hex}"))
+        rows.withColumn(LOAD_PARTITION, F.lit(load))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(STATE_PARTITION, LOAD_PARTITION)
         .parquet(state_path)
     )
-    return _sum_states(spark.read.schema(f"{_state_columns()}, {LOAD_PARTITION} string").parquet(state_path))
+
+
+def changed_state(spark: SparkSession, state_path: str, load: str) -> DataFrame:
+    """The whole state of the location-days that a load touched; other months are not read."""
+    stored = _stored_states(spark, state_path)
+    touched = stored.where(F.col(LOAD_PARTITION) == load)
+    months = [r[0] for r in touched.select(STATE_PARTITION).distinct().collect()]
+    days = touched.select(*(F.col(k).alias(f"_{k}") for k in DAY_KEYS))
+    same_day = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DAY_KEYS]
+    return _sum_states(stored.where(F.col(STATE_PARTITION).isin(months)).join(days, same_day, "left_semi"))
+
+
+def _stored_states(spark: SparkSession, state_path: str) -> DataFrame:
+    return spark.read.schema(f"{_state_columns()}, {LOAD_PARTITION} string").parquet(state_path)
 
 
 def _state_columns() -> str:

@@ -78,18 +78,15 @@ def append_by_name(
     out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def by_date_ranges(df: DataFrame, date_col: str, *then: str) -> DataFrame:
-    """Range-partition rows by date (then the given keys) before a partitioned write.
-
-    Each task then holds a contiguous run of dates, so it writes one file per
-    date it covers instead of one per date in the whole batch, while a large
-    date still spreads over several tasks by the following keys. The range
-    count is the session's shuffle-partition setting, stated explicitly so
-    adaptive execution does not fold the ranges into a few tasks that would
-    each write hundreds of date folders one after another.
+def by_date(df: DataFrame, date_col: str) -> DataFrame:
+    """Bring the rows of each date together before a write that is partitioned by date.
+
+    Each task then writes one file per date it has, not one per date in the
+    whole batch. Spark sizes the tasks once it has seen the rows: a date larger
+    than ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is spread over
+    several tasks, and small dates share one, however large the batch is.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in then])
+    return df.hint("rebalance", date_col)
 
 
 # Second partition level of the fact: one value for each load.
@@ -108,7 +105,7 @@ def write_load(
     """
     with_day = rows.withColumn(FACT_PARTITION, column_utc_date(rows, "validdate"))
     out = aligned(with_day, T.StructType([*schema.fields, T.StructField(FACT_PARTITION, T.DateType())]))
-    out = by_date_ranges(out, FACT_PARTITION, "location_id", "validdate")
+    out = by_date(out, FACT_PARTITION)
     if counted is not None:
         out = out.observe(counted, F.count(F.lit(1)).alias("rows"))
     (
@@ -142,7 +139,7 @@ def partition_fact(spark: SparkSession, path: str) -> None:
 def overwrite_fact(rows: DataFrame, path: str) -> None:
     """Replace the fact table at ``path``, in the layout that appends expect."""
     dated = rows.withColumn(FACT_PARTITION, column_utc_date(rows, "validdate")).withColumn(LOAD_PARTITION, F.lit("whole"))
-    overwrite_table(by_date_ranges(dated, FACT_PARTITION, "location_id", "validdate"), path, (FACT_PARTITION, LOAD_PARTITION))
+    overwrite_table(by_date(dated, FACT_PARTITION), path, (FACT_PARTITION, LOAD_PARTITION))
 
 
 def append_fact(
@@ -196,7 +193,7 @@ def upsert_partitions(
         changed = updates.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
         kept = current.join(changed, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    merged = by_date_ranges(merged, partition_col, *keys)
+    merged = by_date(merged, partition_col)
     if schema is not None:
         merged = merged.checkpoint(eager=True)
     (
@@ -244,7 +241,7 @@ def merge_into_partitions(
         touched = new_rows.select(partition_col).distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
         rows = current.unionByName(new_rows.select(*current.columns))
-    merged = by_date_ranges(combine(rows), partition_col, *order_keys)
+    merged = by_date(combine(rows), partition_col)
     if exists:
         merged = merged.checkpoint(eager=True)
     (

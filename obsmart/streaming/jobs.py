@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.conform import conform_landed, missing_key_filter
 from obsmart.operators.joins import keyed_join
-from obsmart.operators.rollup import DAY_KEYS, enrich_location, with_observation_date
-from obsmart.schemas import ALL_MEASURES, DAILY_SUMMARY_COLUMNS, FACT_COLUMNS
+from obsmart.operators.merge import STATE_PARTITION, changed_state, summary_from_state, write_changes
+from obsmart.operators.rollup import DAY_KEYS
+from obsmart.schemas import ALL_MEASURES, FACT_COLUMNS
 from obsmart.sinks.tables import (
     FACT_PARTITION,
     append_fact,
@@ -72,35 +73,32 @@ def read_ingested_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return read_fact(spark, fact_path).select(*FACT_COLUMNS)
 
 
-def _summary_aggregates(stream: DataFrame) -> DataFrame:
-    conformed = conform_landed(stream)
-    return with_observation_date(conformed).groupBy(*DAY_KEYS).agg(
-        F.avg("t_2m_c").alias("avg_t_2m_c"),
-        F.avg("msl_pressure_hpa").alias("avg_msl_pressure_hpa"),
-        F.sum("precip_1h_mm").alias("total_precip_1h_mm"),
-        F.avg("wind_speed_10m_ms").alias("avg_wind_speed_10m_ms"),
-        F.avg("wind_dir_10m_d").alias("avg_wind_dir_10m_d"),
-    )
-
-
-def streaming_daily_summary(stream: DataFrame, locations: DataFrame, summary_path: str, checkpoint: str) -> None:
+def streaming_daily_summary(
+    stream: DataFrame, locations: DataFrame, summary_path: str, checkpoint: str, sums_path: str | None = None
+) -> None:
     """Keep the daily summary table up to date as batches land.
 
-    The stateful aggregate holds running sums and counts per location-day
-    (no watermark: late rows must still count, so state lives as long as
-    the day does). In update mode each micro-batch emits only the days it
-    changed; they are labelled and upserted into their date partitions.
+    Late rows must count however old their day is, so the sums and counts
+    behind the means are kept in a table (``sums_path``, by default beside the
+    summary) and not in the stream's memory. Each micro-batch adds its own
+    sums there, under a name that it has again if it is repeated, and then
+    renews the location-days it touched. Both tables are partitioned by month.
     """
     spark = stream.sparkSession
+    sums_path = sums_path or f"{summary_path.rstrip('/')}_sums"
 
-    def upsert(updated: DataFrame, epoch_id: int) -> None:
-        labelled = enrich_location(updated, locations).select(*DAILY_SUMMARY_COLUMNS)
-        upsert_partitions(spark, labelled, summary_path, DAY_KEYS, "observation_date")
+    def renew(batch: DataFrame, epoch_id: int) -> None:
+        load = load_name(checkpoint, epoch_id)
+        write_changes(batch, sums_path, load)
+        if existing_schema(spark, sums_path) is None:
+            return
+        labelled = summary_from_state(changed_state(spark, sums_path, load), locations)
+        dated = labelled.withColumn(STATE_PARTITION, F.trunc("observation_date", "month"))
+        upsert_partitions(spark, dated, summary_path, DAY_KEYS, STATE_PARTITION)
 
     query = (
-        _summary_aggregates(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        conform_landed(stream)
+        .writeStream.foreachBatch(renew)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
