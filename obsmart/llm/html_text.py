@@ -240,31 +240,45 @@ def minimum_cut(
         room[a][b] -= flow
         room[b][a] += flow
     tiny = 1e-9
+    near = [list(r) for r in room]
     while True:
-        # Breadth first from all nodes that still have something to give.
-        came: dict[int, int] = {i: -1 for i, s in enumerate(left) if s > tiny}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        # How far each node is from those that still have something to give.
+        far = [0 if s > tiny else -1 for s in left]
+        givers = [i for i, f in enumerate(far) if f == 0]
+        queue, open_end = deque(givers), False
+        while queue:
             a = queue.popleft()
+            open_end = open_end or left[a] < -tiny
             for b, c in room[a].items():
-                if c > tiny and b not in came:
-                    came[b] = a
-                    if left[b] < -tiny:
-                        end = b
-                        break
+                if c > tiny and far[b] < 0:
+                    far[b] = far[a] + 1
                     queue.append(b)
-        if end < 0:
-            return [i in came for i in range(len(left))]
-        path, node = [], end
-        while came[node] >= 0:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(left[node], -left[end], *(room[a][b] for a, b in path))
-        left[node] -= flow
-        left[end] += flow
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not open_end:
+            return [f >= 0 for f in far]
+        # Send all that fits along shortest ways; an edge that led nowhere is not tried again.
+        tried = [0] * len(left)
+        for giver in givers:
+            while left[giver] > tiny:
+                path = [giver]
+                while path and left[path[-1]] >= -tiny:
+                    a = path[-1]
+                    while tried[a] < len(near[a]) and not (far[near[a][tried[a]]] == far[a] + 1 and room[a][near[a][tried[a]]] > tiny):
+                        tried[a] += 1
+                    if tried[a] < len(near[a]):
+                        path.append(near[a][tried[a]])
+                    else:
+                        path.pop()
+                        if path:
+                            tried[path[-1]] += 1
+                if not path:
+                    break
+                steps = list(zip(path, path[1:]))
+                flow = min(left[giver], -left[path[-1]], *(room[a][b] for a, b in steps))
+                left[giver] -= flow
+                left[path[-1]] += flow
+                for a, b in steps:
+                    room[a][b] -= flow
+                    room[b][a] += flow
 
 
 def main_text(html: str | None) -> str:
