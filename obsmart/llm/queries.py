@@ -76,7 +76,8 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document along a curve through source, language and length."""
     docs = table(spark, sf_dir, "documents")
     dimensions = [F.col("source"), F.col("lang"), F.col("n_chars")]
-    placed = sharding.cut_runs(sharding.curve_order(docs, dimensions, "doc_id"), SHARDS)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    placed = sharding.cut_runs(sharding.curve_order(docs, dimensions, "doc_id", weight=size), SHARDS)
     text = F.coalesce(F.col("row.text"), F.lit(""))
     return placed.select(
         "row.doc_id",

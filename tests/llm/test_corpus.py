@@ -180,7 +180,7 @@ def test_hilbert_curve_steps_to_neighbours(spark):
 
 
 def test_shards_are_even_and_whole(docs):
-    ordered = sharding.curve_order(docs, [sharding.as_number(F.col("source")), F.length("text")], "doc_id")
+    ordered = sharding.curve_order(docs, [F.col("source"), F.length("text")], "doc_id")
     got = sharding.cut_runs(ordered, 3).collect()
     slots = [sorted(r.slot for r in got if r.shard == s) for s in range(3)]
     assert sorted(map(len, slots)) == [2, 3, 3] and all(s == list(range(len(s))) for s in slots)
