@@ -273,15 +273,25 @@ def read_quarantine(spark, root: str) -> DataFrame:
 
 
 def hourly_coverage(fact: DataFrame) -> DataFrame:
-    """Hours present and missing out of 24 per location and UTC day, with row counts."""
-    per_hour = (
-        fact.where(F.col("location_id").isNotNull())
-        .groupBy("location_id", "validdate")
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Hours present and missing out of 24 per location and UTC day, with row counts.
+
+    The hours of a day are bits of one number, so that tasks hold a group for
+    each day and not for each hour. Readings off the full hour have a number for
+    each minute and second they fall on, as every distinct time counts.
+    """
+    time = column_utc_wall_time(fact, "validdate")
+    hour = F.call_function("shiftleft", F.lit(1), F.coalesce(F.hour(time), F.lit(0)))
+    times = fact.where(F.col("location_id").isNotNull()).select(
+        "location_id",
+        F.to_date(time).alias("observation_date"),
+        F.minute(time).alias("minute"),
+        F.extract(F.lit("SECOND"), time).alias("second"),
+        hour.alias("hour"),
+    )
+    per_time = times.groupBy("location_id", "observation_date", "minute", "second").agg(
+        F.bit_count(F.bit_or("hour")).alias("hours"), F.count(F.lit(1)).alias("rows")
     )
-    per_day = per_hour.groupBy(
-        "location_id", column_utc_date(per_hour, "validdate").alias("observation_date")
-    ).agg(F.count(F.lit(1)).alias("hours"), F.sum("n").alias("rows"))
+    per_day = per_time.groupBy("location_id", "observation_date").agg(F.sum("hours").alias("hours"), F.sum("rows").alias("rows"))
     return per_day.select(
         "location_id",
         "observation_date",

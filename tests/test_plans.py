@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import re
 from contextlib import redirect_stdout
 
-from obsmart.operators import rollup
+from obsmart.operators import quality, rollup
 from obsmart.plans import jobs
 
 
@@ -58,3 +60,11 @@ def test_series_windows_run_on_collapsed_hours(spark, sf_small):
     window_at = plan.index("Window")
     assert "HashAggregate" in plan[window_at:]
     assert "Python" not in plan
+
+
+def test_coverage_groups_days_not_hours(spark):
+    times = [dt.datetime(2024, 5, 1, 0), dt.datetime(2024, 5, 1, 0), dt.datetime(2024, 5, 1, 0, 30), dt.datetime(2024, 5, 1, 23), dt.datetime(2024, 5, 2, 7)]
+    fact = spark.createDataFrame([(1, t) for t in times] + [(None, times[0])], "location_id long, validdate timestamp_ntz")
+    found = quality.hourly_coverage(fact)
+    assert sorted(map(tuple, found.collect())) == [(1, dt.date(2024, 5, 1), 3, 21, 4), (1, dt.date(2024, 5, 2), 1, 23, 1)]
+    assert not re.search(r"Keys.*validdate#", _plan(found))
