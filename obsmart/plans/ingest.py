@@ -35,7 +35,7 @@ from obsmart.sources.fetch import (
     fetch_points,
     fetch_window,
 )
-from obsmart.sources.json_records import parse_point_batches, point_rows_to_json, read_point_json_lines
+from obsmart.sources.json_records import parse_point_batches, point_rows_to_json, read_point_json_lines, write_json_lines
 from obsmart.sources.tables import scan_locations
 
 
@@ -132,14 +132,14 @@ def ingest_points_via_handoff(
     """Fetch points (all or nothing), hand the rows over as JSON lines, load them raw.
 
     The fetch fails as a whole if any point fails, so nothing is handed over
-    or loaded. The hand-off folder holds one JSON object per line, so later
-    readers split it across tasks; it is read back with the declared record
-    schema, restoring the timestamp, and appended to the raw table (created on
-    first load) under the raw parameter names.
+    or loaded. The hand-off folder holds one JSON object per line, in gzipped
+    files that later readers share out; it is read back with the declared
+    record schema, restoring the timestamp, and appended to the raw table
+    (created on first load) under the raw parameter names.
     """
     start, end = fetch_window(as_of)
     rows = fetch_points(points, provider, start, end, HOUR, POINT_PARAMETERS, model)
-    point_rows_to_json(rows).write.mode("errorifexists").text(handoff_dir)
+    write_json_lines(point_rows_to_json(rows), handoff_dir, "errorifexists")
     append_by_name(spark, read_point_json_lines(spark, handoff_dir), raw_table, keep_new=True)
     return read_merged(spark, raw_table)
 

@@ -17,6 +17,8 @@ from obsmart.functions.time import ntz_epoch_millis, ntz_from_epoch_millis
 from obsmart.schemas import FACT_COLUMNS, FACT_SCHEMA, POINT_RECORD_SCHEMA
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
+# Lines in a file at most.
+FILE_RECORDS = 1_000_000
 
 
 def fact_to_json_records(fact: DataFrame) -> DataFrame:
@@ -32,6 +34,15 @@ def fact_to_json_records(fact: DataFrame) -> DataFrame:
     return fact.select(F.to_json(F.struct(*fields), _JSON_OPTIONS).alias("json"))
 
 
+def write_json_lines(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a column of JSON objects to ``path`` as gzipped lines.
+
+    Field names make up most of each line, and compress well. As a gzipped file
+    can only be read from its start, large ones are split.
+    """
+    records.write.mode(mode).option("maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip")
+
+
 def json_records_to_fact(records: DataFrame, column: str = "json") -> DataFrame:
     """Parse fact JSON lines back into typed fact rows, restoring ``validdate``."""
     wire = T.StructType(

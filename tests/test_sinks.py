@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -64,3 +66,9 @@ def test_json_records_round_trip(spark, folder):
     assert canon(back.collect()) == canon(fact.collect())
     sample = records.first().json
     assert '"validdate":' in sample and "null" in "".join(r.json for r in records.limit(200).collect())
+
+
+def test_json_records_are_stored_compressed(spark, sf_small):
+    records = jobs.write_json_records_job(spark, sf_small)
+    stored = sum(os.path.getsize(unquote(urlparse(f).path)) for f in records.inputFiles())
+    assert stored < records.agg(F.sum(F.octet_length("json"))).first()[0] / 4
