@@ -7,7 +7,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from obsmart.operators import quality, rollup
+from obsmart.operators import quality, rollup, runs
 from obsmart.plans import jobs
 
 
@@ -68,3 +68,12 @@ def test_coverage_groups_days_not_hours(spark):
     found = quality.hourly_coverage(fact)
     assert sorted(map(tuple, found.collect())) == [(1, dt.date(2024, 5, 1), 3, 21, 4), (1, dt.date(2024, 5, 2), 1, 23, 1)]
     assert not re.search(r"Keys.*validdate#", _plan(found))
+
+
+def test_request_plan_is_whole_and_keeps_a_run_together(spark):
+    asked = spark.range(20).selectExpr("id as run_id", "'hourly_fetch' as job", "timestamp_ntz'2024-05-01 06:10:00' + id * interval 1 day as as_of")
+    # Every place is there twice.
+    places = spark.range(400).selectExpr("id div 2 as location_id", "(id div 2) / 7 as latitude", "(id div 2) / 11 as longitude")
+    plan = [(r.run_id, r.location_id) for r in runs.fetch_request_plan(asked, places).collect()]
+    assert sorted(plan) == sorted((run, place // 2) for run in range(20) for place in range(400))
+    assert sum(a[0] != b[0] for a, b in zip(plan, plan[1:])) < len(plan) / 20
