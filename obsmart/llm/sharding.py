@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from obsmart.llm.storage import stored, with_base
 
-# Rows looked at for the steps of strings.
-SAMPLE_ROWS = 20_000
 # Each cube's rows are dealt into so many lots, so that a crowded cube can be spread over several tasks.
 LOTS = 64
 # What a task should get, in units of the rows' weight.
@@ -72,6 +70,35 @@ def even_parts(keyed: DataFrame, parts: int) -> DataFrame:
     return keyed.join(F.broadcast(sums.select("curve", "lot", part.alias("part"))), ["curve", "lot"])
 
 
+def even_steps(docs: DataFrame, dimensions: list[Column], rows: int, steps: int) -> list[list]:
+    """For each dimension, the last values of all but one of ``steps`` runs that hold equally many of the ``rows``.
+
+    Every row counts. The dimensions' distinct values are put in order together,
+    one dimension after the other, in as many tasks as they need.
+    """
+    types = [t for _, t in docs.select(*(d.alias(f"_{i}") for i, d in enumerate(dimensions))).dtypes]
+    number = lambda d, t: F.lit(None).cast("double") if t == "string" else d.cast("double")
+    text = lambda d, t: d if t == "string" else F.lit(None).cast("string")
+    values = F.array(*(
+        F.struct(F.lit(i).alias("dimension"), number(d, t).alias("number"), text(d, t).alias("text"))
+        for i, (d, t) in enumerate(zip(dimensions, types))
+    ))
+    order = ["dimension", "number", "text"]
+    counts = docs.select(F.inline(values)).groupBy(*order).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(*order)
+    # Stored, so that the parts stay the same.
+    counts = with_base(stored(counts.withColumn("part", F.spark_partition_id()), "curve-steps"), "part", F.col("n"))
+    along = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("base") - F.col("dimension") * F.lit(rows).cast("long") + F.sum("n").over(along)
+    lasts = F.array(*(F.lit(-(-i * rows // steps)).cast("long") for i in range(1, steps)))
+    inside = F.filter(lasts, lambda last: (last > F.col("end") - F.col("n")) & (last <= F.col("end")))
+    ended = counts.withColumn("end", end).withColumn("runs", F.size(inside))
+    found = [[] for _ in dimensions]
+    for row in ended.where("runs > 0").collect():
+        # A frequent value may end several runs.
+        found[row.dimension] += [row.number if row.text is None else row.text] * row.runs
+    return found
+
+
 def curve_order(docs: DataFrame, dimensions: list[Column], tie: str, bits: int = 4, weight: Column | None = None) -> DataFrame:
     """All rows and columns of ``docs``, stored in the order of the curve, with their ``position`` from 0.
 
@@ -85,18 +112,9 @@ def curve_order(docs: DataFrame, dimensions: list[Column], tie: str, bits: int =
     dims = [
         F.coalesce(d, F.lit("")) if t == "string" else F.coalesce(d.cast("double"), F.lit(float("-inf"))) for d, t in zip(dimensions, types)
     ]
-    shares = [i / 2**bits for i in range(1, 2**bits)]
-    numbers = [F.percentile_approx(d, shares, 10_000).alias(f"_{i}") for i, d in enumerate(dims) if types[i] != "string"]
-    known = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(weight).alias("weight"), *numbers).first().asDict()
-    texts = [d.alias(f"_{i}") for i, d in enumerate(dims) if types[i] == "string"]
-    if texts and known["rows"]:
-        seen = docs.select(*texts).sample(min(1.0, SAMPLE_ROWS / known["rows"]), seed=1).collect()
-        for name in seen[0].__fields__ if seen else ():
-            # Spark orders strings by their bytes.
-            values = sorted((row[name] for row in seen), key=lambda v: v.encode())
-            known[name] = [values[int(share * len(values))] for share in shares]
-    below = lambda d, bounds: F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < d))
-    steps = [below(d, known.get(f"_{i}") or ["" if types[i] == "string" else 0.0]) for i, d in enumerate(dims)]
+    known = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(weight).alias("weight")).first()
+    below = lambda d, bounds: F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < d)) if bounds else F.lit(0)
+    steps = [below(d, bounds) for d, bounds in zip(dims, even_steps(docs, dims, known["rows"], 2**bits))]
     columns = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     lot = F.pmod(F.xxhash64(tie), F.lit(LOTS))
     keyed = docs.select(columns, hilbert_index(steps, bits).alias("curve"), lot.alias("lot"), F.col(tie).alias("tie"), weight.alias("weight"))

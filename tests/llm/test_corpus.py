@@ -187,6 +187,13 @@ def test_shards_are_even_and_whole(docs):
     assert sorted(str(r.row.doc_id) for r in got) == sorted(str(i) for i, _ in TEXTS)
 
 
+def test_every_row_counts_for_the_steps_of_strings(spark):
+    # Distinct strings, so that 16 steps hold 2,000 rows each.
+    rows = spark.range(32_000).selectExpr("id as doc_id", "lpad(id, 5, '0') as source")
+    ordered = sharding.curve_order(rows, [F.col("source")], "doc_id")
+    assert ordered.where("position div 2000 != row.doc_id div 2000").count() == 0
+
+
 def test_strings_with_a_common_beginning_are_told_apart(spark):
     rows = [(i, f"https://example.com/{i % 4}") for i in range(80)] + [(80, None)]
     ordered = sharding.curve_order(spark.createDataFrame(rows, "doc_id long, source string"), [F.col("source")], "doc_id").orderBy("position").collect()
