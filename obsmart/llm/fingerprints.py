@@ -3,38 +3,32 @@
 A fingerprint is an invertible Bloom lookup table over the digests of a text's
 passages and of the text as a whole. A passage ends with its line, or where a
 hash of the words says so: after an edit, the cuts soon are the same again. Each
-digest is added to three of its cells: a count, an exclusive or of digests, and
-one of their checksums. Subtracting two fingerprints cancels what both texts
-have. A cell left with a single digest gives it away; taking it out of its other
-cells frees more, until all differing digests are recovered.
-
-That fails when too many differ. So a comparison estimates the difference from a
-sample of the digests and lays out its table as many small ones, which each take
-a share of the digests. Those that fail all the same are repeated with larger
-ones until they succeed. Everything happens in one pass over the texts; nothing
-is stored or shuffled.
+row of the table has one cell for each digest: a count, an exclusive or of
+digests, and one of their checksums. In a table of two texts, what both have
+cancels. A cell left with a single digest gives it away; taking it out of the
+other rows frees more, until all differing digests are recovered.
+
+That fails when too many differ. So a comparison uses a table as wide as its
+texts need, and makes its rows one after the other until nothing is left. All
+of it is plain column expressions on the row at hand, in time about linear in
+the texts' length; nothing is stored or shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Words in a passage on average, if its line is long enough.
 PASSAGE_WORDS = 6
-# Cells come in three rows of eight; a digest has one cell in each.
-ROWS, WIDTH = 3, 8
-CELLS = ROWS * WIDTH
-CELL = np.dtype([("n", "<i4"), ("digest", "<u8"), ("check", "<u8")])
-# Differing digests that a small table should get, and how many digests their number is estimated from: one in four.
-SHARE, SAMPLED = 6, 4
-# Texts that a task compares at once.
-TEXTS_AT_ONCE = 1000
+# A fingerprint has three rows of 2**3 cells.
+ROWS, WIDTH_BITS = 3, 3
+# A comparison's rows have 2**2 cells or more for each digest: most differing ones are alone in the first row.
+SPARE_BITS = 2
+# Each row looks at other bits of the digests. After 64 rows, all bits have led: no two digests share all their cells.
+DIGEST_BITS, TURN = 64, 17
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,91 +49,80 @@ def passage_digests(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(text)), F.transform(pieces, lambda p: F.xxhash64(p, F.lit(0)))))
 
 
-def _mixed(digests: np.ndarray, seed: int) -> np.ndarray:
-    """Another well-spread 64-bit number for each digest and seed."""
-    x = digests + np.uint64((seed * 0x9E3779B97F4A7C15) % 2**64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _add(cells: np.ndarray, tables: np.ndarray, digests: np.ndarray, n: np.ndarray | int) -> None:
-    """Add digests to their cells of their tables, or take them out with ``n`` -1."""
-    check = _mixed(digests, 1)
-    for row in range(ROWS):
-        place = (digests >> np.uint64(16 * row)).astype(np.int64) & (WIDTH - 1)
-        at = tables * CELLS + row * WIDTH + place
-        np.add.at(cells["n"], at, n)
-        np.bitwise_xor.at(cells["digest"], at, digests)
-        np.bitwise_xor.at(cells["check"], at, check)
-
-
-def sketches(tables: np.ndarray, digests: np.ndarray, count: int) -> np.ndarray:
-    """The cells of ``count`` lookup tables, given each digest's table."""
-    cells = np.zeros(count * CELLS, CELL)
-    _add(cells, tables, digests, 1)
-    return cells
-
-
-def recovered(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """What differs between two sets of tables: table, digest and sign (1: only old has it), and which tables failed."""
-    left = np.empty_like(old)
-    left["n"] = old["n"] - new["n"]
-    for field in ("digest", "check"):
-        left[field] = old[field] ^ new[field]
-    found = []
-    while True:
-        alone = np.flatnonzero((np.abs(left["n"]) == 1) & (left["check"] == _mixed(left["digest"], 1)))
-        # A digest may be alone in several of its cells.
-        tables, digests, signs = alone // CELLS, left["digest"][alone], left["n"][alone]
-        first = np.unique(_mixed(digests, 2) ^ _mixed(tables.astype(np.uint64), 3), return_index=True)[1]
-        if not len(first):
-            break
-        tables, digests, signs = tables[first], digests[first], signs[first]
-        _add(left, tables, digests, -signs)
-        found.append((tables, digests, signs))
-    rest = (left["n"] != 0) | (left["digest"] != 0) | (left["check"] != 0)
-    failed = rest.reshape(-1, CELLS).any(axis=1)
-    tables, digests, signs = (np.concatenate(f) if found else np.zeros(0, t) for f, t in zip(zip(*found) if found else [()] * 3, (np.int64, np.uint64, np.int32)))
-    good = ~failed[tables]
-    return tables[good], digests[good], signs[good], failed
-
-
-def differences(pairs: tuple[np.ndarray, np.ndarray], digests: tuple[np.ndarray, np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All digests that only one side of a pair has: their pair, the digest and 1 (old) or -1 (new).
-
-    ``pairs`` and ``digests`` hold the old and the new side: for each digest the
-    number of its pair, below ``count``. A side has no digest twice.
+def _turned(digest: Column, by: Column) -> Column:
+    """The digest with its first ``by`` bits moved to its end."""
+    return F.call_function("shiftleft", digest, by).bitwiseOR(F.call_function("shiftrightunsigned", digest, DIGEST_BITS - by))
+
+
+def _check(digest: Column) -> Column:
+    return F.xxhash64(digest)
+
+
+def _xor(values: Column, of: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda x, v: x.bitwiseXOR(of(v)))
+
+
+def filled_cells(digests: Column, row: Column, bits: Column) -> Column:
+    """The filled cells of a row of ``2**bits``: ``cell``, ``n``, ``digest`` and ``check``.
+
+    A digest's cell is given by its first bits, after turning it by the row's
+    share. It is kept as turned.
     """
-    # A sampled digest that both sides have occurs twice.
-    some = [(_mixed(d, 4) % np.uint64(SAMPLED)) == 0 for d in digests]
-    owner = np.concatenate([p[s] for p, s in zip(pairs, some)])
-    keys = np.concatenate([_mixed(d[s], 2) for d, s in zip(digests, some)]) ^ _mixed(owner.astype(np.uint64), 3)
-    _, first, times = np.unique(keys, return_index=True, return_counts=True)
-    tables = np.bincount(owner[first[times == 1]], minlength=count) * SAMPLED // SHARE + 1
-    of_pair = np.arange(count)
-    found, level = [], 0
-    while count:
-        level += 1
-        base = np.cumsum(tables) - tables
-        own = [base[p] + (_mixed(d, 10 + level) % tables[p].astype(np.uint64)).astype(np.int64) for p, d in zip(pairs, digests)]
-        total = int(tables.sum())
-        of_table = np.repeat(of_pair, tables)
-        at, digest, sign, failed = recovered(*(sketches(t, d, total) for t, d in zip(own, digests)))
-        found.append((of_table[at], digest, sign))
-        # Each table that failed is laid out anew as several.
-        again = [failed[t] for t in own]
-        number = np.cumsum(failed) - 1
-        pairs = tuple(number[t[a]] for t, a in zip(own, again))
-        digests = tuple(d[a] for d, a in zip(digests, again))
-        of_pair, count = of_table[failed], int(failed.sum())
-        tables = np.full(count, 1 + 2 * level)
-    return tuple(np.concatenate(f) for f in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))
-
-
-def _sides(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each digest's row, and the digests."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().to_numpy().view(np.uint64)
+
+    def cut(ordered: Column, unused: Column) -> Column:
+        number = lambda digest: F.call_function("shiftrightunsigned", digest, unused)
+        # Once sorted, the digests of a cell lie together.
+        first = lambda i: F.coalesce(number(F.get(ordered, i).bitwiseXOR(F.get(ordered, i - 1))) != 0, F.lit(True))
+        cell = lambda at, n, digest, check: F.struct(number(at).alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"))
+        several = lambda own: cell(F.get(own, F.lit(0)), F.size(own), _xor(own, lambda d: d), _xor(own, _check))
+
+        def made(starts: Column) -> Column:
+            def between(start: Column, k: Column) -> Column:
+                n, digest = F.coalesce(F.get(starts, k + 1), F.size(ordered)) - start, F.get(ordered, start)
+                # Most cells have a single digest, which needs no sums.
+                return F.when(n == 1, cell(digest, F.lit(1), digest, _check(digest))).otherwise(_let(F.slice(ordered, start + 1, n), several))
+
+            return F.transform(starts, between)
+
+        places = F.when(F.size(ordered) > 0, F.sequence(F.lit(0), F.size(ordered) - 1)).otherwise(F.expr("cast(array() as array<int>)"))
+        return _let(F.filter(places, first), made)
+
+    turned = _let(F.pmod(row * TURN, F.lit(DIGEST_BITS)), lambda by: F.transform(digests, lambda d: _turned(d, by)))
+    return _let(DIGEST_BITS - bits, lambda unused: _let(F.sort_array(turned), lambda ordered: cut(ordered, unused)))
+
+
+def fingerprint(digests: Column) -> Column:
+    """A text's table as a string: row, cell, count, digests and checksums of each filled cell, in base 64."""
+    padded = lambda value, digits: F.lpad(F.hex(value), digits, "0")
+    row = lambda r: F.transform(
+        filled_cells(digests, F.lit(r), F.lit(WIDTH_BITS)),
+        lambda c: F.concat(padded(F.lit(r), 2), padded(c["cell"], 2), padded(c["n"], 8), padded(c["digest"], 16), padded(c["check"], 16)),
+    )
+    return F.base64(F.unhex(F.array_join(F.concat(*(row(r) for r in range(ROWS))), "")))
+
+
+def differences(old: Column, new: Column) -> Column:
+    """All digests that only one of two arrays has, as ``old`` and ``new``. Neither array has a digest twice."""
+
+    def next_row(state: Column, row: Column) -> Column:
+        bits = F.ceil(F.log2(F.size(state["old"]) + F.size(state["new"]) + 1)).cast("int") + SPARE_BITS
+        cells = filled_cells(F.concat(state["old"], state["new"]), row, bits)
+        back = DIGEST_BITS - F.pmod(row * TURN, F.lit(DIGEST_BITS))
+
+        def recover(left: Column) -> Column:
+            alone = F.transform(F.filter(left, lambda c: c["check"] == _check(c["digest"])), lambda c: _turned(c["digest"], back))
+            return _let(alone, lambda free: F.struct(
+                F.array_except(state["old"], free).alias("old"), F.array_except(state["new"], free).alias("new"),
+                F.concat(state["found"], free).alias("found"), (F.size(free) == F.size(left)).alias("done"),
+            ))
+
+        rest = F.filter(cells, lambda c: (c["digest"] != 0) | (c["check"] != 0))
+        # Once all is found, the remaining rows cost next to nothing.
+        return F.when(state["done"], state).otherwise(_let(rest, recover))
+
+    start = F.struct(old.alias("old"), new.alias("new"), F.expr("cast(array() as array<bigint>)").alias("found"), F.lit(False).alias("done"))
+    end = F.aggregate(F.sequence(F.lit(0), F.lit(DIGEST_BITS - 1)), start, next_row, lambda state: state["found"])
+    return _let(end, lambda found: F.struct(F.array_intersect(old, found).alias("old"), F.array_intersect(new, found).alias("new")))
 
 
 def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFrame:
@@ -147,33 +130,20 @@ def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFram
 
     Returns ``row`` (all other columns of ``texts``), ``<column>_fingerprint``
     for each text and ``near_<other>``: the share of passages that ``base`` and
-    the other text have in common, from 0 to 1, as their fingerprints tell.
+    the other text have in common, from 0 to 1, as their tables tell.
     Equal texts have equal fingerprints and a likeness of 1; a missing text
     counts as empty. Repeated rows stay apart, and no rows give no rows.
     """
     names = [base, *others]
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            sides = [_sides(rows.column(f"text{i}")) for i in range(len(names))]
-            out = [rows.column("row")]
-            for owner, digests in sides:
-                cells = sketches(owner, digests, rows.num_rows).tobytes()
-                size = CELLS * CELL.itemsize
-                out.append(pa.array([cells[at : at + size] for at in range(0, len(cells), size)], pa.binary()))
-            for other in sides[1:]:
-                pairs, digests = zip(sides[0], other)
-                apart = np.bincount(differences(pairs, digests, rows.num_rows)[0], minlength=rows.num_rows)
-                both = np.bincount(np.concatenate(pairs), minlength=rows.num_rows)
-                out.append(pa.array((both - apart) / (both + apart)))
-            yield pa.RecordBatch.from_arrays(out, names=schema.names)
-
     own = F.struct(*(F.col(f"`{c}`") for c in texts.columns if c not in names)).alias("row")
     digested = texts.select(own, *(passage_digests(F.col(f"`{n}`")).alias(f"text{i}") for i, n in enumerate(names)))
-    schema = digested.select("row").schema
-    for n in names:
-        schema = schema.add(f"{n}_fingerprint", T.BinaryType())
-    for o in others:
-        schema = schema.add(f"near_{o}", T.DoubleType())
-    found = digested.mapInArrow(compared, schema)
-    return found.withColumns({f"{n}_fingerprint": F.base64(f"`{n}_fingerprint`") for n in names})
+
+    def likeness(other: str) -> Column:
+        both = F.size("text0") + F.size(other)
+        apart = _let(differences(F.col("text0"), F.col(other)), lambda d: F.size(d["old"]) + F.size(d["new"]))
+        return _let(apart, lambda n: (both - n) / (both + n))
+
+    return digested.select(
+        "row", *(fingerprint(F.col(f"text{i}")).alias(f"{n}_fingerprint") for i, n in enumerate(names)),
+        *(likeness(f"text{i}").alias(f"near_{o}") for i, o in enumerate(others, 1)),
+    )

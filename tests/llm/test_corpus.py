@@ -133,16 +133,24 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found[100] == [i for i in range(101, 121)]
 
 
-def test_fingerprints_recover_exactly_what_differs():
+def test_fingerprints_recover_exactly_what_differs(spark):
     rng = np.random.default_rng(6)
     some = rng.integers(0, 2**63, 5000, dtype=np.uint64)
     # Equal, disjoint, empty, nearly equal and very different sides, and many that differ a little.
     sides = [(some[:90], some[:90]), (some[:400], some[300:900]), (some[:0], some[:0]), (some[:5], some[:7]), (some, some[:0]), (some[:1], some[1:2])]
     sides += [(some[i : i + 20], some[i + 3 : i + 24]) for i in range(300)]
-    owners = tuple(np.repeat(np.arange(len(sides)), [len(s[k]) for s in sides]) for k in (0, 1))
-    pair, digest, sign = fingerprints.differences(owners, tuple(np.concatenate([s[k] for s in sides]) for k in (0, 1)), len(sides))
-    expected = {(p, int(d), n) for p, (a, b) in enumerate(sides) for n, only in ((1, np.setdiff1d(a, b)), (-1, np.setdiff1d(b, a))) for d in only}
-    assert set(zip(pair.tolist(), digest.tolist(), sign.tolist())) == expected and len(pair) == len(expected)
+    sides = [tuple(s.astype(np.int64).tolist() for s in pair) for pair in sides]
+    pairs = spark.createDataFrame([(p, *pair) for p, pair in enumerate(sides)], "pair int, old array<long>, new array<long>")
+    got = pairs.select("pair", fingerprints.differences(F.col("old"), F.col("new")).alias("d")).collect()
+    found = [(r.pair, d, n) for r in got for n, only in ((1, r.d.old), (-1, r.d.new)) for d in only]
+    expected = {(p, d, n) for p, (a, b) in enumerate(sides) for n, only in ((1, set(a) - set(b)), (-1, set(b) - set(a))) for d in only}
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_versions_are_compared_without_python_workers(spark):
+    texts = spark.createDataFrame([(1, "One text.", "Another text.")], "id long, text string, a string")
+    plan = fingerprints.compare_versions(texts, "text", ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert not any(kind in plan for kind in ("Python", "Pandas", "Arrow"))
 
 
 def test_no_texts_and_clashing_names(spark):
